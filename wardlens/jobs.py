@@ -11,8 +11,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wardlens.plans import finance, operations, satisfaction, volume
+from wardlens.plans import analysis, estimates, finance, models, operations, patients, quality, satisfaction, volume
 from wardlens.schema import DEFAULT_BED_CAPACITY, DEFAULT_PERIOD, DEFAULT_TARGET_PCT, DEFAULT_TOP_N, Period
+from wardlens.session import output_dir
 from wardlens.sources.tables import read_encounters
 
 
@@ -154,3 +155,108 @@ def revenue_by_payer(spark: SparkSession, data_dir: str, period: Period = DEFAUL
 
 def revenue_by_age_group(spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
     return finance.revenue_by_age_group(_enc(spark, data_dir), period)
+
+
+# Data quality.
+
+
+def clean_encounters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the cleaned encounter table and return it as stored."""
+    return quality.write_clean_encounters(spark, _enc(spark, data_dir), output_dir(spark, "clean_encounters", data_dir))
+
+
+def cleaning_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.cleaning_rejects(_enc(spark, data_dir))
+
+
+def column_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.column_quality_profile(_enc(spark, data_dir))
+
+
+def duplicate_encounter_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.duplicate_encounter_rows(_enc(spark, data_dir))
+
+
+# Period analyses.
+
+
+def monthly_operations_summary(spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
+    return analysis.monthly_operations_summary(_enc(spark, data_dir), period)
+
+
+def department_scorecard(spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
+    return analysis.department_scorecard(_enc(spark, data_dir), period)
+
+
+def payer_department_revenue_matrix(spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
+    return analysis.payer_department_revenue_matrix(_enc(spark, data_dir), period)
+
+
+def year_over_year_monthly_revenue(spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
+    return analysis.year_over_year_monthly_revenue(_enc(spark, data_dir), period)
+
+
+def daily_inpatient_census(
+    spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD, bed_capacity: int = DEFAULT_BED_CAPACITY
+) -> DataFrame:
+    return analysis.daily_inpatient_census(_enc(spark, data_dir), period, bed_capacity)
+
+
+def distinct_patients_per_month(spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
+    return analysis.distinct_patients_per_month(_enc(spark, data_dir), period)
+
+
+def waiting_time_outliers(spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
+    return analysis.waiting_time_outliers(_enc(spark, data_dir), period)
+
+
+def department_revenue_per_inpatient_day(
+    spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD
+) -> DataFrame:
+    return analysis.department_revenue_per_inpatient_day(_enc(spark, data_dir), period)
+
+
+def length_of_stay_distribution(spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
+    return analysis.length_of_stay_distribution(_enc(spark, data_dir), period)
+
+
+# Patient histories.
+
+
+def patient_visit_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return patients.patient_visit_summary(_enc(spark, data_dir))
+
+
+def repeat_admission_within_30_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    return patients.repeat_admission_within_30_days(_enc(spark, data_dir))
+
+
+def episode_grouping(spark: SparkSession, data_dir: str) -> DataFrame:
+    return patients.episode_grouping(_enc(spark, data_dir))
+
+
+# Estimates and fits.
+
+
+def approx_distinct_patients_by_department(spark: SparkSession, data_dir: str) -> DataFrame:
+    return estimates.approx_distinct_patients_by_department(_enc(spark, data_dir))
+
+
+def approx_length_of_stay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return estimates.approx_length_of_stay_quantiles(_enc(spark, data_dir))
+
+
+def approx_charge_quantiles_by_payer(spark: SparkSession, data_dir: str) -> DataFrame:
+    return estimates.approx_charge_quantiles_by_payer(_enc(spark, data_dir))
+
+
+def approx_waiting_time_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return estimates.approx_waiting_time_quantiles(_enc(spark, data_dir))
+
+
+def charges_stay_regression(spark: SparkSession, data_dir: str) -> DataFrame:
+    return models.charges_stay_regression(_enc(spark, data_dir))
+
+
+def satisfaction_wait_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    return models.satisfaction_wait_model(_enc(spark, data_dir))
