@@ -11,10 +11,22 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wardlens.plans import analysis, estimates, finance, models, operations, patients, quality, satisfaction, volume
+from wardlens.plans import (
+    analysis,
+    display,
+    estimates,
+    finance,
+    models,
+    operations,
+    patients,
+    quality,
+    requests,
+    satisfaction,
+    volume,
+)
 from wardlens.schema import DEFAULT_BED_CAPACITY, DEFAULT_PERIOD, DEFAULT_TARGET_PCT, DEFAULT_TOP_N, Period
 from wardlens.session import output_dir
-from wardlens.sources.tables import read_encounters
+from wardlens.sources.tables import read_encounters, read_report_requests
 
 
 def _enc(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -260,3 +272,34 @@ def charges_stay_regression(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def satisfaction_wait_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return models.satisfaction_wait_model(_enc(spark, data_dir))
+
+
+# Periods, requests and display.
+
+
+def validate_period(spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
+    return requests.validate_period(_enc(spark, data_dir), period)
+
+
+def kpi_tiles_text(spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
+    return display.kpi_tiles_text(_enc(spark, data_dir), period)
+
+
+def validate_report_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    return requests.validate_report_requests(read_report_requests(spark, data_dir), _enc(spark, data_dir))
+
+
+def request_patient_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    return requests.request_patient_kpis(read_report_requests(spark, data_dir), _enc(spark, data_dir))
+
+
+def request_bed_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
+    return requests.request_bed_occupancy(read_report_requests(spark, data_dir), _enc(spark, data_dir))
+
+
+def request_top_departments(spark: SparkSession, data_dir: str) -> DataFrame:
+    return requests.request_top_departments(read_report_requests(spark, data_dir), _enc(spark, data_dir))
+
+
+def request_satisfaction_by_department(spark: SparkSession, data_dir: str) -> DataFrame:
+    return requests.request_satisfaction_by_department(read_report_requests(spark, data_dir), _enc(spark, data_dir))
