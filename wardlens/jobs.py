@@ -26,7 +26,8 @@ from wardlens.plans import (
 )
 from wardlens.schema import DEFAULT_BED_CAPACITY, DEFAULT_PERIOD, DEFAULT_TARGET_PCT, DEFAULT_TOP_N, Period
 from wardlens.session import output_dir
-from wardlens.sources.tables import read_encounters, read_report_requests
+from wardlens.sources import intake
+from wardlens.sources.tables import read_encounters, read_intake_lines, read_report_requests
 
 
 def _enc(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -303,3 +304,29 @@ def request_top_departments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def request_satisfaction_by_department(spark: SparkSession, data_dir: str) -> DataFrame:
     return requests.request_satisfaction_by_department(read_report_requests(spark, data_dir), _enc(spark, data_dir))
+
+
+# Intake of landed CSV lines.
+
+
+def _intake_paths(spark: SparkSession, data_dir: str) -> tuple[str, str]:
+    base = output_dir(spark, "intake", data_dir)
+    return f"{base}/encounters", f"{base}/quarantine"
+
+
+def ingest_encounter_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load every landed file into the typed table (and the quarantine); return the typed table."""
+    table, quarantine = _intake_paths(spark, data_dir)
+    intake.write_intake(intake.parse_intake_lines(read_intake_lines(spark, data_dir)), table, quarantine)
+    return spark.read.parquet(table)
+
+
+def quarantined_intake_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load every landed file (and the quarantine); return the quarantined lines."""
+    table, quarantine = _intake_paths(spark, data_dir)
+    intake.write_intake(intake.parse_intake_lines(read_intake_lines(spark, data_dir)), table, quarantine)
+    return spark.read.parquet(quarantine)
+
+
+def intake_file_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return intake.intake_file_summary(read_intake_lines(spark, data_dir))
