@@ -21,6 +21,7 @@ from wardlens.plans import (
     patients,
     quality,
     requests,
+    sections,
     satisfaction,
     volume,
 )
@@ -330,3 +331,33 @@ def quarantined_intake_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def intake_file_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return intake.intake_file_summary(read_intake_lines(spark, data_dir))
+
+
+# Dashboard sections.
+
+
+def _section(spark: SparkSession, data_dir: str, section: str, period: Period, **params) -> DataFrame:
+    out = output_dir(spark, "sections/" + section.lower().replace(" ", "_"), data_dir)
+    return sections.run_section(_enc(spark, data_dir), section, f"{out}/{period.start}_{period.end}", period, **params)
+
+
+def patients_trend_section(spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
+    return _section(spark, data_dir, "Patients Trend", period)
+
+
+def operating_performance_section(
+    spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD, bed_capacity: int = DEFAULT_BED_CAPACITY
+) -> DataFrame:
+    return _section(spark, data_dir, "Operating Performance", period, bed_capacity=bed_capacity)
+
+
+def patient_satisfaction_section(
+    spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD, target: float = DEFAULT_TARGET_PCT
+) -> DataFrame:
+    return _section(spark, data_dir, "Patient Satisfaction", period, target=target)
+
+
+def financial_performance_section(
+    spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD, top_n: int = DEFAULT_TOP_N
+) -> DataFrame:
+    return _section(spark, data_dir, "Financial Performance", period, top_n=top_n)
