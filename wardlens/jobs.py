@@ -28,7 +28,9 @@ from wardlens.plans import (
 from wardlens.schema import DEFAULT_BED_CAPACITY, DEFAULT_PERIOD, DEFAULT_TARGET_PCT, DEFAULT_TOP_N, Period
 from wardlens.session import output_dir
 from wardlens.sources import intake
-from wardlens.sources.tables import read_encounters, read_intake_lines, read_report_requests
+from wardlens.sources.tables import read_encounters, read_intake_lines, read_report_requests, table_path
+from wardlens.streaming import encounters as stream_enc
+from wardlens.streaming import intake as stream_intake
 
 
 def _enc(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -361,3 +363,41 @@ def financial_performance_section(
     spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD, top_n: int = DEFAULT_TOP_N
 ) -> DataFrame:
     return _section(spark, data_dir, "Financial Performance", period, top_n=top_n)
+
+
+# Continuous jobs: each call processes what has landed since the last call.
+
+
+def stream_monthly_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+    state = output_dir(spark, "streams/monthly_volume", data_dir)
+    return stream_enc.run_to_completion(spark, table_path(data_dir, "encounters"), state, stream_enc.monthly_volume)
+
+
+def stream_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    state = output_dir(spark, "streams/daily_revenue", data_dir)
+    return stream_enc.run_to_completion(spark, table_path(data_dir, "encounters"), state, stream_enc.daily_revenue)
+
+
+def stream_department_satisfaction(spark: SparkSession, data_dir: str) -> DataFrame:
+    state = output_dir(spark, "streams/department_satisfaction", data_dir)
+    return stream_enc.run_to_completion(
+        spark, table_path(data_dir, "encounters"), state, stream_enc.department_satisfaction
+    )
+
+
+def _intake_stream(spark: SparkSession, data_dir: str) -> stream_intake.IntakeState:
+    return stream_intake.run_intake(
+        spark, table_path(data_dir, "intake_lines"), output_dir(spark, "streams/intake", data_dir)
+    )
+
+
+def ingest_encounter_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _intake_stream(spark, data_dir).encounters()
+
+
+def stream_intake_file_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _intake_stream(spark, data_dir).file_status()
+
+
+def stream_late_intake_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return intake.late_lines_by_delivery_day(_intake_stream(spark, data_dir).parsed())

@@ -37,3 +37,18 @@ def output_dir(spark: SparkSession, job: str, source: str) -> str:
     """
     tag = hashlib.sha1(source.encode("utf-8")).hexdigest()[:12]
     return f"{shared_dir(spark)}/wardlens/{job}/{tag}"
+
+
+def stream_location(spark: SparkSession, path: str) -> tuple[str, str | None]:
+    """Folder and file-name filter for streaming a table stored at ``path``.
+
+    A file stream reads a folder. A table that is a folder of part files is
+    streamed as is; a table stored as a single file is streamed from its
+    parent folder, keeping only files with its name.
+    """
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.getFileStatus(hpath).isFile():
+        return str(hpath.getParent().toString()), hpath.getName()
+    return path, None

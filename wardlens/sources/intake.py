@@ -62,9 +62,10 @@ def _text(line: Column) -> Column:
 def parse_intake_lines(lines: DataFrame) -> DataFrame:
     """Every data line of every file's earliest delivery, typed or rejected.
 
-    Returns ``file_name, line_no, line`` (as stored), ``reason`` (null when
-    accepted, else ``field_count`` or ``bad_date``) and the 13 typed encounter
-    columns, null for rejected lines. Blank lines are left out.
+    Returns ``file_name, line_no, line`` (as stored), the ``received_ts`` of
+    the delivery taken, ``reason`` (null when accepted, else ``field_count``
+    or ``bad_date``) and the 13 typed encounter columns, null for rejected
+    lines. Blank lines are left out.
     """
     taken = earliest_delivery(lines).withColumn("text", _text(F.col("line")))
     headers = taken.where(F.col("line_no") == 1).select(
@@ -100,12 +101,15 @@ def parse_intake_lines(lines: DataFrame) -> DataFrame:
         F.when(~shape_ok, F.lit(FIELD_COUNT))
         .when(bad_dates[0] | bad_dates[1], F.lit(BAD_DATE))
     )
-    parsed = data.select("file_name", "line_no", "line", reason.alias("reason"), *[v.alias(k) for k, v in typed.items()])
+    parsed = data.select(
+        "file_name", "line_no", "line", "received_ts", reason.alias("reason"), *[v.alias(k) for k, v in typed.items()]
+    )
     keep = F.col("reason").isNull()
     return parsed.select(
         "file_name",
         "line_no",
         "line",
+        "received_ts",
         "reason",
         *[F.when(keep, F.col(k)).alias(k) for k in typed],
     )
@@ -116,6 +120,23 @@ def accepted_encounters(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col("reason").isNull()).select(*TYPED_COLUMNS)
 
 
+def late_lines_by_delivery_day(parsed: DataFrame, late_after_days: int = 7) -> DataFrame:
+    """Per delivery day: loaded lines with an admission date, how many came late, the longest lag.
+
+    A line is late when its admission date is more than ``late_after_days``
+    before the day its file was received.
+    """
+    loaded = parsed.where(F.col("reason").isNull() & F.col("admission_ts").isNotNull()).select(
+        F.to_date("received_ts").alias("received_date"),
+        F.datediff(F.to_date("received_ts"), F.to_date("admission_ts")).alias("lag"),
+    )
+    return loaded.groupBy("received_date").agg(
+        F.count(F.lit(1)).alias("loaded_lines"),
+        F.count_if(F.col("lag") > late_after_days).alias("late_lines"),
+        F.max("lag").cast("int").alias("max_lag_days"),
+    )
+
+
 def quarantined_lines(parsed: DataFrame) -> DataFrame:
     """Rejected data lines with their stored text and the reason."""
     return parsed.where(F.col("reason").isNotNull()).select("file_name", "line_no", "line", "reason")
@@ -126,13 +147,17 @@ def ingest_encounter_csv(lines: DataFrame) -> DataFrame:
     return accepted_encounters(parse_intake_lines(lines))
 
 
-def intake_file_summary(lines: DataFrame) -> DataFrame:
-    """Per landed file: first arrival, deliveries, and data lines loaded or rejected."""
+def intake_file_summary(lines: DataFrame, parsed: DataFrame | None = None) -> DataFrame:
+    """Per landed file: first arrival, deliveries, and data lines loaded or rejected.
+
+    ``parsed`` may pass in ``parse_intake_lines(lines)`` when already computed.
+    """
     deliveries = lines.groupBy("file_name").agg(
         F.min("received_ts").alias("first_received_ts"),
         F.count_distinct("received_ts").alias("deliveries"),
     )
-    outcome = parse_intake_lines(lines).groupBy("file_name").agg(
+    parsed = parse_intake_lines(lines) if parsed is None else parsed
+    outcome = parsed.groupBy("file_name").agg(
         F.count(F.lit(1)).alias("data_lines"),
         F.count_if(F.col("reason").isNull()).alias("accepted"),
         F.count_if(F.col("reason").isNotNull()).alias("rejected"),
