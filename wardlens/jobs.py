@@ -22,6 +22,7 @@ from wardlens.plans import (
     quality,
     requests,
     sections,
+    serving,
     satisfaction,
     volume,
 )
@@ -401,3 +402,9 @@ def stream_intake_file_status(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_late_intake_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return intake.late_lines_by_delivery_day(_intake_stream(spark, data_dir).parsed())
+
+
+def serve_report_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Serve every valid request of the folder's request table; resumable."""
+    out = output_dir(spark, "served_requests", data_dir)
+    return serving.serve_report_requests(read_report_requests(spark, data_dir), _enc(spark, data_dir), out)
