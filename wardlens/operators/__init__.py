@@ -8,6 +8,10 @@ They take column names and know nothing about hospitals; the reports in
 from wardlens.operators.filters import filter_equals, filter_in, filter_period, validate_period
 from wardlens.operators.aggregate import (
     aggregate_by,
+    aggregate_where,
+    per_period_rate,
+    rate_by,
+    ratio_of_totals,
     column_totals,
     complete_domain,
     count_by,
@@ -21,10 +25,30 @@ from wardlens.operators.aggregate import (
     value_counts,
 )
 from wardlens.operators.ranking import arg_max, flag_top_n, order_by_domain, share_of_total, sort_by, top_k
+from wardlens.operators.prepare import (
+    clean_amount,
+    clean_flag,
+    label_by_edges,
+    label_by_ranges,
+    normalize_labels,
+    parse_timestamps,
+    with_calendar,
+)
 from wardlens.operators.present import compare_to_target, format_measures, scale_measures, shape_report
 
 __all__ = [
     "aggregate_by",
+    "aggregate_where",
+    "clean_amount",
+    "clean_flag",
+    "label_by_edges",
+    "label_by_ranges",
+    "normalize_labels",
+    "parse_timestamps",
+    "per_period_rate",
+    "rate_by",
+    "ratio_of_totals",
+    "with_calendar",
     "arg_max",
     "column_totals",
     "compare_to_target",

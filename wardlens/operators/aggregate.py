@@ -131,3 +131,41 @@ def complete_domain(spark, agg: DataFrame, key: str, domain: Sequence[str], fill
         measures = [c for c in agg.columns if c != key]
         out = out.na.fill({c: fill for c in measures})
     return out.select("position", key, *[c for c in agg.columns if c != key])
+
+
+def aggregate_where(df: DataFrame, keys: Sequence[str], **measures: tuple[str, Column, str | None]) -> DataFrame:
+    """Count or sum only the rows meeting a condition, overall or per group.
+
+    Each measure is ``name=(kind, condition, column)`` with kind ``count`` or
+    ``sum``; all are computed in one aggregate.
+    """
+    cols = []
+    for name, (kind, cond, col) in measures.items():
+        if kind == "count":
+            cols.append(F.count_if(cond).alias(name))
+        elif kind == "sum":
+            cols.append(F.sum(F.when(cond, F.col(col))).alias(name))
+        else:
+            raise ValueError(f"unknown measure kind {kind!r}")
+    return aggregate_by(df, keys, *cols) if keys else df.agg(*cols)
+
+
+def rate_by(df: DataFrame, keys: Sequence[str], cond: Column, denominator: Column | None = None, name: str = "rate_pct") -> DataFrame:
+    """Percentage of rows meeting ``cond`` per group; out of all rows unless ``denominator`` is given."""
+    denom = denominator if denominator is not None else F.count(F.lit(1))
+    measure = rate(cond, denom).alias(name)
+    return aggregate_by(df, keys, measure) if keys else df.agg(measure)
+
+
+def ratio_of_totals(df: DataFrame, numerator: Column, denominator: Column, where: Column | None = None, name: str = "ratio") -> DataFrame:
+    """Total of ``numerator`` over total of ``denominator`` for the rows in ``where``.
+
+    A ratio of totals, not a mean of row ratios; null when the divisor is 0.
+    """
+    cond = where if where is not None else F.lit(True)
+    return df.agg(ratio(F.sum(F.when(cond, numerator)), F.sum(F.when(cond, denominator))).alias(name))
+
+
+def per_period_rate(df: DataFrame, col: str, days: int, capacity: float = 1.0, name: str | None = None) -> DataFrame:
+    """A total per calendar day, or per capacity-day: ``col / (capacity * days)``."""
+    return df.withColumn(name or f"{col}_per_day", F.col(col) / F.lit(float(capacity) * days))
