@@ -9,8 +9,7 @@ from wardlens.schema import MONEY_TYPE
 
 # White space stripped from the ends of a value: space, tab, newline,
 # carriage return, form feed and vertical tab.
-_SPACE = "[ \\t\\n\\r\\f\\x0B]"
-_OUTER_SPACE = f"\\A{_SPACE}+|{_SPACE}+\\z"
+OUTER_SPACE_CHARS = " \t\n\r\f\x0b"
 
 # A plain decimal number: optional sign, digits with an optional point (or a
 # point and digits), optional exponent. Nothing else - no currency sign,
@@ -50,9 +49,10 @@ def _col(c: str | Column) -> Column:
 def strip_outer_space(c: str | Column) -> Column:
     """The value with leading and trailing white space removed.
 
-    Unlike ``F.trim``, this also removes tabs and newlines.
+    Unlike ``F.trim`` with no character set, this also removes tabs and
+    newlines. A character-set trim, not a regular expression.
     """
-    return F.regexp_replace(_col(c), _OUTER_SPACE, "")
+    return F.btrim(_col(c), F.lit(OUTER_SPACE_CHARS))
 
 
 def is_blank(c: str | Column) -> Column:

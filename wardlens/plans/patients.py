@@ -48,16 +48,16 @@ def repeat_admission_within_30_days(encounters: DataFrame, horizon_days: int = H
     """Share of inpatient stays followed by another inpatient admission within 30 days of discharge.
 
     The outcome of a stay depends only on (patient, discharge time), so equal
-    stays are counted once with a multiplicity. Admissions are reduced to the
-    first and last admission time per (patient, day). A discharge at time d is
-    followed within the horizon when the discharge day has an admission after
-    d, when any day strictly inside the horizon has an admission, or when the
-    final day has one at or before d + horizon. Each distinct discharge looks
-    up horizon + 1 day keys by equality, so no patient's stays are paired with
-    each other.
+    stays are counted once with a multiplicity. The next admission after a
+    discharge at time d is either a later admission on d's own day or the
+    first admission on the next later day with one. Both are per-(patient,
+    day) facts: the day's last admission, and - through a window over the
+    patient's days - the first admission of the following admission day. The
+    window sees one row per day on which the patient was admitted or
+    discharged, never the patient's raw rows, and no stays are paired.
     """
     inpatient = encounters.where(is_inpatient() & F.col("patient_id").isNotNull())
-    admits = (
+    admission_days = (
         inpatient.where(F.col("admission_ts").isNotNull())
         .groupBy("patient_id", F.to_date("admission_ts").alias("day"))
         .agg(F.min("admission_ts").alias("first_ts"), F.max("admission_ts").alias("last_ts"))
@@ -69,24 +69,21 @@ def repeat_admission_within_30_days(encounters: DataFrame, horizon_days: int = H
         .groupBy("department", "patient_id", "discharge_ts")
         .agg(F.count(F.lit(1)).alias("stays"))
     )
-    discharges = index.select("patient_id", "discharge_ts").distinct()
-    probes = discharges.select(
-        "patient_id", "discharge_ts", F.explode(F.sequence(F.lit(0), F.lit(horizon_days))).alias("offset")
-    ).withColumn("day", F.date_add(F.to_date("discharge_ts"), F.col("offset")))
+    discharges = index.select("patient_id", "discharge_ts").distinct().withColumn("day", F.to_date("discharge_ts"))
+    discharge_days = discharges.select("patient_id", "day").distinct()
+    days = admission_days.join(discharge_days, ["patient_id", "day"], "full")
+    later = Window.partitionBy("patient_id").orderBy("day").rowsBetween(1, Window.unboundedFollowing)
+    days = days.withColumn("next_first_ts", F.min("first_ts").over(later))
     horizon_end = F.col("discharge_ts") + F.make_dt_interval(F.lit(horizon_days))
-    hit = (
-        F.when(F.col("offset") == 0, F.col("last_ts") > F.col("discharge_ts"))
-        .when(F.col("offset") == horizon_days, F.col("first_ts") <= horizon_end)
-        .otherwise(F.lit(True))
+    followed = discharges.join(days, ["patient_id", "day"]).select(
+        "patient_id",
+        "discharge_ts",
+        (
+            F.coalesce(F.col("last_ts") > F.col("discharge_ts"), F.lit(False))
+            | F.coalesce(F.col("next_first_ts") <= horizon_end, F.lit(False))
+        ).alias("readmitted"),
     )
-    followed = (
-        probes.join(admits, ["patient_id", "day"])
-        .where(hit)
-        .select("patient_id", "discharge_ts")
-        .distinct()
-        .withColumn("readmitted", F.lit(True))
-    )
-    scored = index.join(followed, ["patient_id", "discharge_ts"], "left")
+    scored = index.join(followed, ["patient_id", "discharge_ts"])
     agg = scored.groupBy("department").agg(
         F.sum("stays").alias("index_stays"),
         F.coalesce(F.sum(F.when(F.col("readmitted"), F.col("stays"))), F.lit(0)).alias("readmitted"),

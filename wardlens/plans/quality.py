@@ -76,34 +76,41 @@ SELECT 'likert', likert, COUNT(*) FROM e
 def column_quality_profile(encounters: DataFrame) -> DataFrame:
     """Rows, nulls, blank text and exact distinct values for every column.
 
-    All 13 profiles come from a single aggregate over one scan, then become
-    13 rows.
+    Each row is unfolded into one narrow (column, value) pair per column, with
+    the value as text (numbers and times have one text form per value; -0.0
+    is folded into 0.0). Grouping by (column, value) de-duplicates map-side;
+    a second, small grouping by column counts the distinct values. This keeps
+    the exact distinct counts of all 13 columns in one scan without widening
+    every row 13 times.
     """
-    metrics = [F.count(F.lit(1)).alias("row_count")]
+    pairs = []
     for f in ENCOUNTER_SCHEMA.fields:
         c = F.col(f.name)
-        blank = F.count_if(is_blank(c)) if isinstance(f.dataType, T.StringType) else F.lit(0).cast("bigint")
-        metrics += [
-            F.count_if(c.isNull()).alias(f"{f.name}__nulls"),
-            blank.alias(f"{f.name}__blanks"),
-            F.count_distinct(c).alias(f"{f.name}__distinct"),
-        ]
-    wide = encounters.agg(*metrics)
-    return wide.select(
-        F.inline(
-            F.array(
-                *[
-                    F.struct(
-                        F.lit(name).alias("column_name"),
-                        F.col("row_count"),
-                        F.col(f"{name}__nulls").alias("null_count"),
-                        F.col(f"{name}__blanks").alias("blank_count"),
-                        F.col(f"{name}__distinct").alias("distinct_count"),
-                    )
-                    for name in ENCOUNTER_COLUMNS
-                ]
-            )
-        )
+        if isinstance(f.dataType, T.StringType):
+            text, blank = c, is_blank(c)
+        else:
+            value = c + F.lit(0.0) if isinstance(f.dataType, T.DoubleType) else c
+            text, blank = value.cast("string"), F.lit(False)
+        pairs.append(F.struct(F.lit(f.name).alias("column_name"), text.alias("value"), blank.alias("blank")))
+    unfolded = encounters.select(F.inline(F.array(*pairs)))
+    per_value = unfolded.groupBy("column_name", "value").agg(
+        F.count(F.lit(1)).alias("rows"), F.count_if("blank").alias("blanks")
+    )
+    profile = per_value.groupBy("column_name").agg(
+        F.sum("rows").cast("bigint").alias("row_count"),
+        F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("rows"))), F.lit(0)).cast("bigint").alias("null_count"),
+        F.sum("blanks").cast("bigint").alias("blank_count"),
+        F.count("value").alias("distinct_count"),
+    )
+    # Every column appears even for an empty table.
+    names = encounters.sparkSession.createDataFrame([(n,) for n in ENCOUNTER_COLUMNS], "column_name string")
+    zero = F.lit(0).cast("bigint")
+    return names.join(profile, "column_name", "left").select(
+        "column_name",
+        F.coalesce("row_count", zero).alias("row_count"),
+        F.coalesce("null_count", zero).alias("null_count"),
+        F.coalesce("blank_count", zero).alias("blank_count"),
+        F.coalesce("distinct_count", zero).alias("distinct_count"),
     )
 
 
