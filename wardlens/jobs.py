@@ -16,6 +16,7 @@ from wardlens.plans import (
     display,
     estimates,
     finance,
+    learning,
     models,
     operations,
     patients,
@@ -408,3 +409,22 @@ def serve_report_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Serve every valid request of the folder's request table; resumable."""
     out = output_dir(spark, "served_requests", data_dir)
     return serving.serve_report_requests(read_report_requests(spark, data_dir), _enc(spark, data_dir), out)
+
+
+# Learned models.
+
+
+def readmission_risk_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    return learning.readmission_risk_scores(_enc(spark, data_dir))
+
+
+def length_of_stay_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
+    return learning.length_of_stay_prediction(_enc(spark, data_dir))
+
+
+def department_profile_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    return learning.department_profile_clusters(_enc(spark, data_dir))
+
+
+def admissions_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    return learning.admissions_forecast(_enc(spark, data_dir))
