@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from wardlens.operators.aggregate import aggregate_by
 from wardlens.plans.common import answer, charge, is_inpatient
+from wardlens.plans.sql_terms import CHARGE
 from wardlens.session import ensure_checkpoint_dir
 
 
@@ -118,3 +119,17 @@ def satisfaction_wait_model(encounters: DataFrame, max_iterations: int = 50, tol
         F.lit(slope).alias("minutes_coefficient"),
         F.avg(nll).alias("log_loss"),
     )
+
+
+CHARGES_STAY_REGRESSION_SQL = f"""
+WITH r AS (SELECT department, length_of_stay AS x, CAST({CHARGE} AS DOUBLE) AS y FROM encounters
+           WHERE admission_type = 'INPATIENT' AND length_of_stay IS NOT NULL AND department IS NOT NULL),
+s AS (SELECT department, COUNT(*) AS n, COVAR_POP(x, y) AS sxy, VAR_POP(x) AS sxx, VAR_POP(y) AS syy,
+             AVG(x) AS mx, AVG(y) AS my
+      FROM r WHERE y IS NOT NULL GROUP BY department)
+SELECT department, n,
+       CASE WHEN sxx > 0 THEN sxy / sxx END AS slope,
+       CASE WHEN sxx > 0 THEN my - sxy / sxx * mx END AS intercept,
+       CASE WHEN sxx > 0 AND syy > 0 THEN sxy * sxy / (sxx * syy) END AS r2
+FROM s
+"""

@@ -153,3 +153,42 @@ def run_section(
             df.unpersist()
         counts.append((name, n))
     return spark.createDataFrame(counts, "export_name string, row_count bigint")
+
+
+def _section_sql(section: str) -> str:
+    """DuckDB SQL for a section's (export_name, row_count) at the default period."""
+    vol, ops, sat, fin = volume, operations, satisfaction, finance
+    sql_of = {
+        vol.patients_per_month: vol.PATIENTS_PER_MONTH_SQL,
+        vol.patients_per_department: vol.PATIENTS_PER_DEPARTMENT_SQL,
+        vol.admission_type_trend: vol.ADMISSION_TYPE_TREND_SQL,
+        vol.payer_mix: vol.PAYER_MIX_SQL,
+        vol.department_month_volume: vol.DEPARTMENT_MONTH_VOLUME_SQL,
+        ops.inpatient_by_department: ops.INPATIENT_BY_DEPARTMENT_SQL,
+        ops.avg_stay_per_month: ops.AVG_STAY_PER_MONTH_SQL,
+        ops.inpatient_days_by_payer: ops.INPATIENT_DAYS_BY_PAYER_SQL,
+        ops.avg_cost_by_age_group: ops.AVG_COST_BY_AGE_GROUP_SQL,
+        ops.top_departments_by_revenue: ops.TOP_DEPARTMENTS_BY_REVENUE_SQL,
+        sat.satisfaction_split_by_year: sat.SATISFACTION_SPLIT_BY_YEAR_SQL,
+        sat.satisfaction_rate_by_year: sat.SATISFACTION_RATE_BY_YEAR_SQL,
+        sat.likert_distribution: sat.LIKERT_DISTRIBUTION_SQL,
+        sat.satisfaction_counts: sat.SATISFACTION_COUNTS_SQL,
+        sat.satisfaction_by_department: sat.SATISFACTION_BY_DEPARTMENT_SQL,
+        fin.department_revenue: fin.DEPARTMENT_REVENUE_SQL,
+        fin.revenue_by_admission_type: fin.REVENUE_BY_ADMISSION_TYPE_SQL,
+        fin.revenue_by_month: fin.REVENUE_BY_MONTH_SQL,
+        fin.revenue_by_payer: fin.REVENUE_BY_PAYER_SQL,
+        fin.revenue_by_age_group: fin.REVENUE_BY_AGE_GROUP_SQL,
+    }
+    parts = [
+        f"SELECT '{name}' AS export_name, (SELECT COUNT(*) FROM ({sql_of[report]})) AS row_count"
+        for name, report in SECTION_EXPORTS[section]
+    ]
+    return "\nUNION ALL\n".join(parts)
+
+
+# Export row counts of each section at the default period.
+PATIENTS_TREND_SECTION_SQL = _section_sql("Patients Trend")
+OPERATING_PERFORMANCE_SECTION_SQL = _section_sql("Operating Performance")
+PATIENT_SATISFACTION_SECTION_SQL = _section_sql("Patient Satisfaction")
+FINANCIAL_PERFORMANCE_SECTION_SQL = _section_sql("Financial Performance")
