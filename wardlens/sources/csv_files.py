@@ -50,13 +50,14 @@ def write_report_csv(df: DataFrame, path: str, order_by: Sequence[str | Column]
     """Write a report as one headed CSV file in folder ``path``, replacing it.
 
     Reports are small (one row per group), so a single output file is the
-    convenient export. ``ordinal`` adds a 0-based row number column in
-    ``order_by`` order.
+    convenient export: the rows are gathered into one partition and sorted
+    there, which needs neither a range-partitioning sample nor a shuffle.
+    ``ordinal`` adds a 0-based row number column in ``order_by`` order.
     """
-    out = df
+    out = df.coalesce(1)
     if ordinal:
         w = Window.orderBy(*order_by) if order_by else Window.orderBy(F.monotonically_increasing_id())
         out = out.withColumn(ordinal, F.row_number().over(w) - 1).select(ordinal, *df.columns)
     if order_by:
-        out = out.orderBy(*order_by)
-    out.coalesce(1).write.mode("overwrite").csv(path, header=True, escape='"')
+        out = out.sortWithinPartitions(*order_by)
+    out.write.mode("overwrite").csv(path, header=True, escape='"')
