@@ -22,7 +22,6 @@ from wardlens.functions.bands import band_by_ranges, band_position
 from wardlens.functions.calendar import month_start, year_month
 from wardlens.operators.periods import daily_measures, period_days
 from wardlens.plans.common import answer, charge, is_inpatient, is_outpatient
-from wardlens.plans.operations import occupancy_band
 from wardlens.plans.requests import validate_report_requests
 from wardlens.plans.sections import SECTION_EXPORTS, TEXT_PERCENT_EXPORTS, percent_text
 from wardlens.schema import (
