@@ -11,9 +11,19 @@ from wardlens.functions.calendar import in_period, period_bound
 from wardlens.schema import Period
 
 
-def filter_period(df: DataFrame, period: Period, col: str = "admission_ts") -> DataFrame:
-    """Rows whose timestamp lies in the inclusive period (midnight bounds)."""
-    return df.where(in_period(col, period))
+def filter_period(df: DataFrame, period: Period, col: str = "admission_ts", month_col: str = "admission_month") -> DataFrame:
+    """Rows whose timestamp lies in the inclusive period (midnight bounds).
+
+    When the table carries a month partition column for the timestamp, the
+    same bounds are also stated on it, so Spark prunes whole month folders
+    before reading any file.
+    """
+    rows = df.where(in_period(col, period))
+    if month_col in df.columns:
+        first = period.start.replace(day=1)
+        last = period.end.replace(day=1)
+        rows = rows.where(F.col(month_col).between(F.lit(first), F.lit(last)))
+    return rows
 
 
 def filter_equals(df: DataFrame, col: str, value) -> DataFrame:
