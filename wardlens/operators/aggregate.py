@@ -122,11 +122,14 @@ def complete_domain(spark, agg: DataFrame, key: str, domain: Sequence[str], fill
     """One row per declared category, in domain order, with its 1-based position.
 
     Categories absent from ``agg`` get null measures (or ``fill``); values not
-    in the domain are dropped. The domain is a short literal list, so it is the
-    broadcast side; ``agg`` is already one row per key.
+    in the domain are dropped. ``agg`` must hold one row per key. It is first
+    cut to the domain's values with a semi-join against the (literal, short)
+    domain, so the side that is then broadcast has at most one row per domain
+    value, whatever the size of ``agg``.
     """
     dom = spark.createDataFrame([(i + 1, v) for i, v in enumerate(domain)], f"position int, {key} string")
-    out = dom.join(F.broadcast(agg), on=key, how="left")
+    kept = agg.join(F.broadcast(dom.select(key)), on=key, how="left_semi")
+    out = dom.join(F.broadcast(kept), on=key, how="left")
     if fill is not None:
         measures = [c for c in agg.columns if c != key]
         out = out.na.fill({c: fill for c in measures})
