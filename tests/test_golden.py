@@ -145,7 +145,7 @@ def test_reversed_period_is_refused(enc):
 
 
 def test_csv_round_trip(spark, enc):
-    folder = tempfile.mkdtemp(prefix="wardlens-export-")
+    folder = tempfile.mkdtemp(prefix="wardlens-export-") + "/departmental_revenue.csv"
     report = finance.department_revenue(enc, PERIOD)
     write_report_csv(report, folder, order_by=["revenue_rank"])
     back = spark.read.csv(folder, header=True, inferSchema=True)

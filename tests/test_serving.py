@@ -7,7 +7,7 @@ import tempfile
 
 from conftest import assert_same_rows, rows_of_spark
 from wardlens.plans import sections
-from wardlens.plans.serving import serve_report_requests
+from wardlens.plans.serving import read_manifest, serve_report_requests
 from wardlens.schema import Period
 from wardlens.sources.tables import read_encounters
 
@@ -42,6 +42,7 @@ def test_each_request_gets_its_section_rows(spark, small_dir):
     out = tempfile.mkdtemp(prefix="wardlens-serve-")
     served = serve_report_requests(_requests(spark), enc, out)
     counts = {(r.request_id, r.export_name): r.row_count for r in served.collect()}
+    runs = {r.request_id: r.run for r in read_manifest(spark, out).collect()}
     assert {k[0] for k in counts} <= {1, 2, 3, 4, 5, 6}
     for rid, section, start, end, cap, target, top in REQUESTS:
         if rid not in {k[0] for k in counts}:
@@ -52,7 +53,7 @@ def test_each_request_gets_its_section_rows(spark, small_dir):
         sections.run_section(enc, section, single, period, **params)
         for name, _ in sections.SECTION_EXPORTS[section]:
             expected = spark.read.csv(f"{single}/{name}", header=True, inferSchema=True)
-            got = spark.read.csv(f"{out}/{name}", header=True, inferSchema=True).where(f"request_id = {rid}").drop("request_id")
+            got = spark.read.csv(f"{runs[rid]}/{name}", header=True, inferSchema=True).where(f"request_id = {rid}").drop("request_id")
             assert counts[(rid, name)] == expected.count(), (rid, name)
             assert_same_rows(rows_of_spark(got.select(*expected.columns)), rows_of_spark(expected))
 
@@ -67,3 +68,15 @@ def test_invalid_requests_write_nothing_and_rerun_redoes_nothing(spark, small_di
     assert sorted(map(tuple, second.collect())) == sorted(map(tuple, first.collect()))
     manifest = spark.read.parquet(f"{out}/_manifest")
     assert manifest.count() == manifest.dropDuplicates(["request_id", "export_name"]).count()
+
+
+def test_a_run_never_removes_earlier_files(spark, small_dir):
+    import os
+
+    enc = read_encounters(spark, small_dir)
+    out = tempfile.mkdtemp(prefix="wardlens-serve-")
+    serve_report_requests(_requests(spark), enc, out)
+    before = {os.path.join(d, f) for d, _, fs in os.walk(out) for f in fs}
+    serve_report_requests(_requests(spark), enc, out)
+    after = {os.path.join(d, f) for d, _, fs in os.walk(out) for f in fs}
+    assert before <= after

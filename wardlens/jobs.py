@@ -30,6 +30,7 @@ from wardlens.plans import (
 from wardlens.schema import DEFAULT_BED_CAPACITY, DEFAULT_PERIOD, DEFAULT_TARGET_PCT, DEFAULT_TOP_N, Period
 from wardlens.session import output_dir
 from wardlens.sources import intake
+from wardlens.sources.runs import new_run_folder
 from wardlens.sources.tables import read_encounters, read_intake_lines, read_report_requests, table_path
 from wardlens.streaming import encounters as stream_enc
 from wardlens.streaming import intake as stream_intake
@@ -315,8 +316,8 @@ def request_satisfaction_by_department(spark: SparkSession, data_dir: str) -> Da
 
 
 def _intake_paths(spark: SparkSession, data_dir: str) -> tuple[str, str]:
-    base = output_dir(spark, "intake", data_dir)
-    return f"{base}/encounters", f"{base}/quarantine"
+    run = new_run_folder(output_dir(spark, "intake", data_dir))
+    return f"{run}/encounters", f"{run}/quarantine"
 
 
 def ingest_encounter_csv(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -342,7 +343,8 @@ def intake_file_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _section(spark: SparkSession, data_dir: str, section: str, period: Period, **params) -> DataFrame:
     out = output_dir(spark, "sections/" + section.lower().replace(" ", "_"), data_dir)
-    return sections.run_section(_enc(spark, data_dir), section, f"{out}/{period.start}_{period.end}", period, **params)
+    run = new_run_folder(f"{out}/{period.start}_{period.end}")
+    return sections.run_section(_enc(spark, data_dir), section, run, period, **params)
 
 
 def patients_trend_section(spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD) -> DataFrame:

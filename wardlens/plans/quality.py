@@ -9,6 +9,7 @@ from pyspark.sql import types as T
 from wardlens.functions.cleaning import charge_amount, is_blank, normalized_answer, readmission_flag
 from wardlens.plans.sql_terms import ANSWER, CHARGE, READMISSION_FLAG
 from wardlens.schema import ENCOUNTER_COLUMNS, ENCOUNTER_SCHEMA, LIKERT_LEVELS
+from wardlens.sources.runs import new_run_folder
 
 
 def clean_encounters(encounters: DataFrame) -> DataFrame:
@@ -148,10 +149,12 @@ FROM encounters GROUP BY ALL HAVING COUNT(*) >= 2
 """
 
 
-def write_clean_encounters(spark, encounters: DataFrame, path: str) -> DataFrame:
-    """Write the cleaned table to ``path`` (replacing it) and return it as stored.
+def write_clean_encounters(spark, encounters: DataFrame, base: str) -> DataFrame:
+    """Write the cleaned table to a new run folder under ``base``; return it as stored.
 
-    Overwriting makes a rerun idempotent: it never appends a second copy.
+    Each run writes a complete table of its own, so a rerun never appends a
+    second copy to an earlier one and never removes it either.
     """
-    clean_encounters(encounters).write.mode("overwrite").parquet(path)
+    path = new_run_folder(base)
+    clean_encounters(encounters).write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)

@@ -6,15 +6,14 @@ reduced in one scan to one row per admission day and group (additive
 measures only), each request is expanded into its days, and one equi-join
 plus one aggregation yields that export for every request of the section.
 The exports are written partitioned by ``request_id``, so each request's
-files stay apart, and a manifest records the requests that are done, so a
-rerun after a stop skips them.
+files stay apart, and a manifest records the requests that are done (and
+the run folder holding them), so a rerun after a stop skips them.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -35,6 +34,8 @@ from wardlens.schema import (
     REVENUE_AGE_LABELS,
     REVENUE_AGE_EDGES,
 )
+from wardlens.sources import runs
+from wardlens.sources.runs import new_run_folder
 
 def _one() -> Column:
     return F.lit(1).cast("bigint")
@@ -341,28 +342,32 @@ def section_exports_for_requests(encounters: DataFrame, params: DataFrame, secti
     return out
 
 
-MANIFEST_SCHEMA = "request_id bigint, export_name string, row_count bigint"
+MANIFEST_SCHEMA = "request_id bigint, export_name string, row_count bigint, run string"
 
 
-def _manifest(spark: SparkSession, path: str) -> DataFrame:
-    try:
-        return spark.read.schema(MANIFEST_SCHEMA).parquet(path)
-    except AnalysisException:
+def read_manifest(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Every (request, export) written so far, with the run folder that holds it."""
+    path = f"{out_dir.rstrip('/')}/_manifest"
+    if not runs.exists(spark, path):
         return spark.createDataFrame([], MANIFEST_SCHEMA)
+    return spark.read.schema(MANIFEST_SCHEMA).parquet(path)
 
 
 def serve_report_requests(requests: DataFrame, encounters: DataFrame, out_dir: str) -> DataFrame:
     """Write every valid request's section exports; return (request_id, export_name, row_count).
 
-    Requests are validated first; invalid ones write nothing. Exports land
-    under ``<out_dir>/<export name>/request_id=<id>/``. Requests already in
-    the manifest are not redone; a request stopped half-way is redone and its
-    partitions are replaced, never duplicated.
+    Requests are validated first; invalid ones write nothing. Each run writes
+    into a new folder ``<out_dir>/run-.../<export name>/request_id=<id>/`` and,
+    once a section's exports are written, appends them to the manifest
+    ``<out_dir>/_manifest``. Requests already in the manifest are not redone;
+    a request stopped half-way is redone in the next run's folder. Nothing
+    is ever deleted or replaced: the manifest says which folder to read.
     """
     spark = encounters.sparkSession
-    manifest_path = f"{out_dir}/_manifest"
+    manifest_path = f"{out_dir.rstrip('/')}/_manifest"
+    run = new_run_folder(out_dir)
     valid = validate_report_requests(requests, encounters).where("is_valid").select("request_id")
-    done = _manifest(spark, manifest_path).groupBy("request_id").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= 5)
+    done = read_manifest(spark, out_dir).groupBy("request_id").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= 5)
     todo = request_parameters(requests).join(valid, "request_id", "left_semi").join(done, "request_id", "left_anti")
     todo = todo.persist()
     try:
@@ -376,16 +381,20 @@ def serve_report_requests(requests: DataFrame, encounters: DataFrame, out_dir: s
                 try:
                     (
                         df.repartition("request_id")
-                        .write.mode("overwrite")
-                        .option("partitionOverwriteMode", "dynamic")
+                        .write.mode("errorifexists")
                         .partitionBy("request_id")
-                        .csv(f"{out_dir}/{name}", header=True, escape='"')
+                        .csv(f"{run}/{name}", header=True, escape='"')
                     )
                     n = df.groupBy("request_id").agg(F.count(F.lit(1)).alias("row_count"))
                     counts.append(
                         params.select("request_id")
                         .join(n, "request_id", "left")
-                        .select("request_id", F.lit(name).alias("export_name"), F.coalesce("row_count", F.lit(0)).cast("bigint").alias("row_count"))
+                        .select(
+                            "request_id",
+                            F.lit(name).alias("export_name"),
+                            F.coalesce("row_count", F.lit(0)).cast("bigint").alias("row_count"),
+                            F.lit(run).alias("run"),
+                        )
                         .persist()
                     )
                     counts[-1].count()
@@ -399,5 +408,5 @@ def serve_report_requests(requests: DataFrame, encounters: DataFrame, out_dir: s
                 c.unpersist()
     finally:
         todo.unpersist()
-    served = valid.select("request_id")
-    return _manifest(spark, manifest_path).join(served, "request_id", "left_semi").dropDuplicates(["request_id", "export_name"])
+    served = read_manifest(spark, out_dir).join(valid, "request_id", "left_semi")
+    return served.dropDuplicates(["request_id", "export_name"]).select("request_id", "export_name", "row_count")

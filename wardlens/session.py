@@ -29,14 +29,19 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
         spark.sparkContext.setCheckpointDir(shared_dir(spark) + "/rdd")
 
 
+# Version of the on-disk layout of job outputs and stream state. A new layout
+# gets new folders, so state written by an older layout is never misread.
+LAYOUT_VERSION = 2
+
+
 def output_dir(spark: SparkSession, job: str, source: str) -> str:
     """A stable folder for a job's tables, keyed by the job and its input location.
 
-    Re-running the same job on the same input writes to the same place, so
-    overwrites make the job idempotent.
+    Re-running the same job on the same input uses the same folder; jobs add
+    new run folders inside it and never replace earlier ones.
     """
     tag = hashlib.sha1(source.encode("utf-8")).hexdigest()[:12]
-    return f"{shared_dir(spark)}/wardlens/{job}/{tag}"
+    return f"{shared_dir(spark)}/wardlens/layout-{LAYOUT_VERSION}/{job}/{tag}"
 
 
 def stream_location(spark: SparkSession, path: str) -> tuple[str, str | None]:

@@ -47,7 +47,9 @@ def read_encounters_csv(spark: SparkSession, path: str, date_formats: Sequence[s
 
 
 def write_report_csv(df: DataFrame, path: str, order_by: Sequence[str | Column] = (), ordinal: str | None = None) -> None:
-    """Write a report as one headed CSV file in folder ``path``, replacing it.
+    """Write a report as one headed CSV file in the new folder ``path``.
+
+    The folder must not exist yet; nothing is ever replaced.
 
     Reports are small (one row per group), so a single output file is the
     convenient export: the rows are gathered into one partition and sorted
@@ -60,4 +62,4 @@ def write_report_csv(df: DataFrame, path: str, order_by: Sequence[str | Column]
         out = out.withColumn(ordinal, F.row_number().over(w) - 1).select(ordinal, *df.columns)
     if order_by:
         out = out.sortWithinPartitions(*order_by)
-    out.write.mode("overwrite").csv(path, header=True, escape='"')
+    out.write.mode("errorifexists").csv(path, header=True, escape='"')

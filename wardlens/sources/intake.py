@@ -174,14 +174,15 @@ def intake_file_summary(lines: DataFrame, parsed: DataFrame | None = None) -> Da
 
 
 def write_intake(parsed: DataFrame, table_path: str, quarantine_path: str) -> None:
-    """Write the typed table and the quarantine, replacing earlier runs.
+    """Write the typed table and the quarantine to two new folders.
 
-    The typed table is rebuilt from the landed lines as a whole, so running
-    the job again yields the same rows, never a second copy.
+    The typed table is rebuilt from the landed lines as a whole, so a later
+    run writes the same rows into folders of its own: never a second copy in
+    one table, and nothing earlier is removed.
     """
     parsed = parsed.persist()
     try:
-        accepted_encounters(parsed).write.mode("overwrite").parquet(table_path)
-        quarantined_lines(parsed).write.mode("overwrite").parquet(quarantine_path)
+        accepted_encounters(parsed).write.mode("errorifexists").parquet(table_path)
+        quarantined_lines(parsed).write.mode("errorifexists").parquet(quarantine_path)
     finally:
         parsed.unpersist()

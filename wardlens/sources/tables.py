@@ -53,7 +53,7 @@ def read_encounters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def store_encounters(encounters: DataFrame, path: str) -> None:
-    """Store an encounter table partitioned by admission month, replacing ``path``.
+    """Store an encounter table partitioned by admission month in the new folder ``path``.
 
     Each folder holds one month (rows without an admission time go to the
     null folder), and rows are sorted by admission time within each file, so
@@ -67,7 +67,7 @@ def store_encounters(encounters: DataFrame, path: str) -> None:
         encounters.select(*ENCOUNTER_COLUMNS)
         .withColumn(MONTH_PARTITION, month)
         .sortWithinPartitions(MONTH_PARTITION, "admission_ts")
-        .write.mode("overwrite")
+        .write.mode("errorifexists")
         .partitionBy(MONTH_PARTITION)
         .parquet(path)
     )

@@ -3,24 +3,27 @@
 Rows may arrive in any order and none is dropped for lateness, so the
 aggregations keep state for every group and use no watermark. Each result
 is small (one row per month, day or department), so every micro-batch
-replaces the result table with the complete current aggregate. A replayed
-micro-batch writes the same table again, which makes the sink idempotent.
+writes the complete current aggregate to a new folder named after the
+batch; the result is the latest batch folder whose write committed. A
+replayed micro-batch writes another folder with the same content, so the
+sink is idempotent and never deletes anything.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.errors import AnalysisException
 
 from wardlens.functions.cleaning import charge_amount, normalized_answer
 from wardlens.operators.aggregate import money_total
 from wardlens.plans.sql_terms import ANSWER, CHARGE
 from wardlens.schema import ENCOUNTER_SCHEMA
 from wardlens.session import stream_location
+from wardlens.sources.runs import latest_complete
 
 
 def read_encounter_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -71,15 +74,20 @@ def department_satisfaction(stream: DataFrame) -> DataFrame:
     return agg.withColumn("satisfaction_rate_pct", F.try_divide(F.col("yes_answers"), F.col("rows")) * F.lit(100.0))
 
 
+def batch_folder(sink: str, epoch_id: int) -> str:
+    """A new folder for one micro-batch's output, sorting by batch number."""
+    return f"{sink.rstrip('/')}/batch-{epoch_id:012d}-{uuid.uuid4().hex[:8]}"
+
+
 def run_complete_aggregate(
     aggregate: DataFrame, sink: str, checkpoint: str, available_now: bool = True, name: str | None = None
 ) -> StreamingQuery:
-    """Start a complete-mode query whose every micro-batch rewrites ``sink``."""
+    """Start a complete-mode query whose every micro-batch writes its result under ``sink``."""
 
-    def replace(batch: DataFrame, epoch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(sink)
+    def publish(batch: DataFrame, epoch_id: int) -> None:
+        batch.write.mode("errorifexists").parquet(batch_folder(sink, epoch_id))
 
-    writer = aggregate.writeStream.outputMode("complete").foreachBatch(replace).option("checkpointLocation", checkpoint)
+    writer = aggregate.writeStream.outputMode("complete").foreachBatch(publish).option("checkpointLocation", checkpoint)
     if name:
         writer = writer.queryName(name)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
@@ -95,7 +103,7 @@ def run_to_completion(
 ) -> DataFrame:
     """Process everything available from ``source``, then return the result table.
 
-    Progress lives in ``<state_dir>/checkpoint``; the result in
+    Progress lives in ``<state_dir>/checkpoint``; results in
     ``<state_dir>/result``. Running again only processes input not yet seen.
     """
     stream = read_encounter_stream(spark, source, max_files_per_trigger)
@@ -105,15 +113,15 @@ def run_to_completion(
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
-    return read_result(spark, sink, aggregate.schema)
+    return latest_result(spark, sink, aggregate.schema)
 
 
-def read_result(spark: SparkSession, path: str, schema) -> DataFrame:
-    """A result table, or an empty one when no micro-batch has written it yet."""
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except AnalysisException:
+def latest_result(spark: SparkSession, sink: str, schema) -> DataFrame:
+    """The newest committed micro-batch result under ``sink``; empty before the first."""
+    folder = latest_complete(spark, sink, prefix="batch-")
+    if folder is None:
         return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(folder)
 
 
 STREAM_MONTHLY_VOLUME_SQL = """

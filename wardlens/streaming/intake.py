@@ -6,8 +6,9 @@ rows, the quarantined lines and the file's status - from all staged lines of
 those files, and writes that state under the same epoch. The current table
 is, per file, the rows of the latest epoch that touched it.
 
-This makes every step idempotent: a micro-batch replayed after a crash
-rewrites its own epoch folders with the same content, and nothing from an
+This makes every step idempotent without deleting anything: a micro-batch
+replayed after a crash writes new folders for its epoch with the same
+content, readers take one committed folder per epoch, and nothing from an
 unfinished epoch is visible because the state of a file is read from the
 latest epoch recorded in its status. A later delivery of a file that has
 already been taken changes nothing but its delivery count, and a delivery
@@ -18,6 +19,8 @@ touches, not with the whole intake history.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -25,7 +28,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from wardlens.schema import ENCOUNTER_SCHEMA
 from wardlens.sources import intake
-from wardlens.streaming.encounters import parquet_stream, read_result
+from wardlens.sources import runs
+from wardlens.streaming.encounters import parquet_stream
 
 INTAKE_SCHEMA = T.StructType(
     [
@@ -69,7 +73,12 @@ STAGED_SCHEMA = T.StructType([*INTAKE_SCHEMA.fields, T.StructField("epoch", T.Lo
 
 
 class IntakeState:
-    """The folders of one continuous intake: staged lines, parsed lines, file status."""
+    """The folders of one continuous intake: staged lines, parsed lines, file status.
+
+    Each table is a set of write-once folders ``epoch-<n>-<id>``, one (or, after
+    a replay, more than one with equal content) per micro-batch. Readers take
+    one committed folder per epoch.
+    """
 
     def __init__(self, spark: SparkSession, state_dir: str):
         self.spark = spark
@@ -82,26 +91,40 @@ class IntakeState:
     def _path(self, table: str) -> str:
         return f"{self.dir}/{table}"
 
+    def _write(self, df: DataFrame, table: str, epoch_id: int) -> None:
+        folder = f"{self._path(table)}/epoch-{epoch_id:012d}-{uuid.uuid4().hex[:8]}"
+        df.withColumn("epoch", F.lit(epoch_id).cast("long")).write.mode("errorifexists").parquet(folder)
+
+    def _read(self, table: str, schema: T.StructType, up_to: int | None = None) -> DataFrame:
+        """One committed folder per epoch (up to ``up_to``), as one table."""
+        chosen: dict[int, str] = {}
+        base = self._path(table)
+        for name in runs.children(self.spark, base):
+            if not name.startswith("epoch-"):
+                continue
+            epoch = int(name.split("-")[1])
+            if (up_to is not None and epoch > up_to) or epoch in chosen:
+                continue
+            if runs.is_complete(self.spark, f"{base}/{name}"):
+                chosen[epoch] = f"{base}/{name}"
+        if not chosen:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(*chosen.values())
+
     def process_batch(self, batch: DataFrame, epoch_id: int) -> None:
         """Stage the batch's lines, then re-derive and write the state of the files it touched."""
         batch = batch.persist()
         try:
             if batch.isEmpty():
                 return
-            batch.write.mode("overwrite").parquet(f"{self._path('staged')}/epoch={epoch_id}")
+            self._write(batch, "staged", epoch_id)
             touched = batch.select("file_name").distinct()
-            staged = read_result(self.spark, self._path("staged"), STAGED_SCHEMA)
-            lines = (
-                staged.where(F.col("epoch") <= epoch_id)
-                .join(touched, "file_name", "left_semi")
-                .select(*INTAKE_SCHEMA.fieldNames())
-                .persist()
-            )
+            staged = self._read("staged", STAGED_SCHEMA, up_to=epoch_id)
+            lines = staged.join(touched, "file_name", "left_semi").select(*INTAKE_SCHEMA.fieldNames()).persist()
             try:
                 parsed = intake.parse_intake_lines(lines).persist()
-                parsed.write.mode("overwrite").parquet(f"{self._path('parsed')}/epoch={epoch_id}")
-                status = intake.intake_file_summary(lines, parsed)
-                status.write.mode("overwrite").parquet(f"{self._path('status')}/epoch={epoch_id}")
+                self._write(parsed, "parsed", epoch_id)
+                self._write(intake.intake_file_summary(lines, parsed), "status", epoch_id)
                 parsed.unpersist()
             finally:
                 lines.unpersist()
@@ -118,18 +141,19 @@ class IntakeState:
         writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
         return writer.start()
 
+    def _latest_epoch_per_file(self) -> DataFrame:
+        status = self._read("status", STATUS_SCHEMA)
+        return status.groupBy("file_name").agg(F.max("epoch").alias("epoch"))
+
     def file_status(self) -> DataFrame:
         """Current status per file: its row from the latest epoch that touched it."""
-        status = read_result(self.spark, self._path("status"), STATUS_SCHEMA)
-        latest = status.groupBy("file_name").agg(F.max("epoch").alias("epoch"))
-        return status.join(latest, ["file_name", "epoch"], "left_semi").drop("epoch")
+        status = self._read("status", STATUS_SCHEMA)
+        return status.join(self._latest_epoch_per_file(), ["file_name", "epoch"], "left_semi").drop("epoch")
 
     def parsed(self) -> DataFrame:
         """Current parsed lines: for each file, those of the latest epoch that touched it."""
-        status = read_result(self.spark, self._path("status"), STATUS_SCHEMA)
-        latest = status.groupBy("file_name").agg(F.max("epoch").alias("epoch"))
-        rows = read_result(self.spark, self._path("parsed"), PARSED_SCHEMA)
-        return rows.join(latest, ["file_name", "epoch"], "left_semi").drop("epoch")
+        rows = self._read("parsed", PARSED_SCHEMA)
+        return rows.join(self._latest_epoch_per_file(), ["file_name", "epoch"], "left_semi").drop("epoch")
 
     def encounters(self) -> DataFrame:
         """The typed encounter table as of the last finished micro-batch."""
