@@ -80,3 +80,27 @@ def test_a_run_never_removes_earlier_files(spark, small_dir):
     serve_report_requests(_requests(spark), enc, out)
     after = {os.path.join(d, f) for d, _, fs in os.walk(out) for f in fs}
     assert before <= after
+
+
+def test_periods_outside_the_data_are_answered_without_rows(spark, small_dir):
+    from wardlens.plans.requests import request_bed_occupancy, request_patient_kpis, request_top_departments
+
+    enc = read_encounters(spark, small_dir)
+    rows = [
+        # Made-up requests: one long before the data, one reaching far past it.
+        (21, "Patients Trend", dt.date(1990, 1, 1), dt.date(1990, 12, 31), None, None, None, dt.datetime(2021, 1, 1)),
+        (22, "Patients Trend", dt.date(2020, 12, 1), dt.date(2090, 12, 31), 10, None, 2, dt.datetime(2021, 1, 1)),
+    ]
+    schema = (
+        "request_id bigint, section string, start_date date, end_date date, bed_capacity int, "
+        "target_pct double, top_n int, requested_ts timestamp_ntz"
+    )
+    req = spark.createDataFrame(rows, schema)
+    kpis = {r.request_id: r for r in request_patient_kpis(req, enc).collect()}
+    assert kpis[21].total_patients == 0 and kpis[21].avg_age is None
+    tail = enc.where("admission_ts >= TIMESTAMP_NTZ '2020-12-01 00:00:00'").count()
+    assert kpis[22].total_patients == tail
+    beds = {r.request_id: r for r in request_bed_occupancy(req, enc).collect()}
+    assert beds[21].inpatient_bed_days == 0.0 and beds[22].bed_capacity == 10
+    top = request_top_departments(req, enc).collect()
+    assert {r.request_id for r in top} == {22} and len(top) == 2

@@ -11,6 +11,7 @@ after the single scan grows with request-days times groups, not with rows.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -35,13 +36,27 @@ def daily_measures(rows: DataFrame, keys: Sequence[str], measures: Mapping[str,
     )
 
 
-def period_days(requests: DataFrame, start: str = "start_date", end: str = "end_date") -> DataFrame:
+def day_range(rows: DataFrame, ts: str = "admission_ts") -> tuple[dt.date, dt.date] | None:
+    """First and last admission day of the rows (two scalars), or None when there are none."""
+    first, last = rows.agg(F.min(F.to_date(ts)), F.max(F.to_date(ts))).first()
+    return None if first is None else (first, last)
+
+
+def period_days(
+    requests: DataFrame, start: str = "start_date", end: str = "end_date", within: tuple[dt.date, dt.date] | None = None
+) -> DataFrame:
     """Each request's days, with ``is_end`` marking its last day.
 
-    Requests with a missing or reversed period have no days.
+    Requests with a missing or reversed period have no days. With ``within``
+    (the data's first and last day), only days inside it are listed: a period
+    reaching decades past the data costs no more than the data's span.
     """
     valid = requests.where(F.col(start).isNotNull() & F.col(end).isNotNull() & (F.col(start) <= F.col(end)))
-    days = valid.withColumn("day", F.explode(F.sequence(F.col(start), F.col(end))))
+    lo, hi = F.col(start), F.col(end)
+    if within is not None:
+        lo, hi = F.greatest(lo, F.lit(within[0])), F.least(hi, F.lit(within[1]))
+    # A period wholly outside ``within`` has no days (sequence would count down).
+    days = valid.where(lo <= hi).withColumn("day", F.explode(F.sequence(lo, hi)))
     return days.withColumn("is_end", F.col("day") == F.col(end))
 
 

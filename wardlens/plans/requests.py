@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wardlens.operators.periods import daily_measures, period_days, totals_per_period
+from wardlens.operators.periods import daily_measures, day_range, period_days, totals_per_period
 from wardlens.plans.common import answer, charge, is_inpatient
 from wardlens.plans.operations import occupancy_band
 from wardlens.plans.sql_terms import ANSWER, CHARGE
@@ -57,8 +57,16 @@ FROM (SELECT request_id,
 """
 
 
-def _request_days(requests: DataFrame) -> DataFrame:
-    return period_days(requests)
+def _request_days(requests: DataFrame, encounters: DataFrame) -> DataFrame:
+    """Each valid request's days, limited to the days the encounters span."""
+    return period_days(requests, within=day_range(encounters))
+
+
+def _valid_requests(requests: DataFrame) -> DataFrame:
+    """Requests with both dates and the start not after the end."""
+    return requests.where(
+        F.col("start_date").isNotNull() & F.col("end_date").isNotNull() & (F.col("start_date") <= F.col("end_date"))
+    )
 
 
 def request_patient_kpis(requests: DataFrame, encounters: DataFrame) -> DataFrame:
@@ -68,9 +76,9 @@ def request_patient_kpis(requests: DataFrame, encounters: DataFrame) -> DataFram
         [],
         {"rows": F.lit(1).cast("bigint"), "age_sum": F.col("age"), "age_count": F.col("age").isNotNull().cast("bigint")},
     )
-    days = _request_days(requests)
+    days = _request_days(requests, encounters)
     totals = totals_per_period(daily, days, ["request_id"], [], ["rows", "age_sum", "age_count"])
-    valid = days.select("request_id", "start_date", "end_date").distinct()
+    valid = _valid_requests(requests).select("request_id", "start_date", "end_date")
     out = valid.join(totals, "request_id", "left")
     total = F.coalesce(F.col("rows"), F.lit(0)).cast("bigint")
     n_days = F.datediff(F.col("end_date"), F.col("start_date")) + 1
@@ -102,9 +110,9 @@ def request_bed_occupancy(requests: DataFrame, encounters: DataFrame) -> DataFra
     """Bed occupancy for every request's own period and bed capacity."""
     inpatient = encounters.where(is_inpatient()).select("admission_ts", "length_of_stay")
     daily = daily_measures(inpatient, [], {"bed_days": F.col("length_of_stay")})
-    days = _request_days(requests)
+    days = _request_days(requests, encounters)
     totals = totals_per_period(daily, days, ["request_id"], [], ["bed_days"])
-    valid = days.select("request_id", "start_date", "end_date", "bed_capacity").distinct()
+    valid = _valid_requests(requests).select("request_id", "start_date", "end_date", "bed_capacity")
     out = valid.join(totals, "request_id", "left")
     capacity = F.coalesce(F.col("bed_capacity"), F.lit(DEFAULT_BED_CAPACITY)).cast("int")
     available = (capacity.cast("bigint") * (F.datediff(F.col("end_date"), F.col("start_date")) + 1)).cast("bigint")
@@ -139,7 +147,9 @@ def request_department_revenue(requests: DataFrame, encounters: DataFrame) -> Da
         "admission_ts", "department", charge().alias("charge")
     )
     daily = daily_measures(rows, ["department"], {"rows": F.lit(1).cast("bigint"), "revenue": F.col("charge")})
-    totals = totals_per_period(daily, _request_days(requests), ["request_id"], ["department"], ["rows", "revenue"])
+    totals = totals_per_period(
+        daily, _request_days(requests, encounters), ["request_id"], ["department"], ["rows", "revenue"]
+    )
     return totals.where(F.col("rows") > 0).select(
         "request_id", "department", F.coalesce(F.col("revenue"), F.lit(0).cast(MONEY_TYPE)).alias("revenue")
     )
@@ -175,7 +185,7 @@ def request_satisfaction_by_department(requests: DataFrame, encounters: DataFram
         ["department"],
         {"rows": F.lit(1).cast("bigint"), "yes": (F.col("answer") == F.lit("yes")).cast("bigint")},
     )
-    totals = totals_per_period(daily, _request_days(requests), ["request_id"], ["department"], ["rows", "yes"])
+    totals = totals_per_period(daily, _request_days(requests, encounters), ["request_id"], ["department"], ["rows", "yes"])
     targets = requests.select(
         "request_id", F.coalesce(F.col("target_pct"), F.lit(DEFAULT_TARGET_PCT)).cast("double").alias("target_pct")
     )

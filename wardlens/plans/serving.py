@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from wardlens.functions.bands import band_by_ranges, band_position
 from wardlens.functions.calendar import month_start, year_month
-from wardlens.operators.periods import daily_measures, period_days
+from wardlens.operators.periods import daily_measures, day_range, period_days
 from wardlens.plans.common import answer, charge, is_inpatient, is_outpatient
 from wardlens.plans.requests import validate_report_requests
 from wardlens.plans.sections import SECTION_EXPORTS, TEXT_PERCENT_EXPORTS, percent_text
@@ -334,7 +334,7 @@ def request_parameters(requests: DataFrame) -> DataFrame:
 
 def section_exports_for_requests(encounters: DataFrame, params: DataFrame, section: str) -> dict[str, DataFrame]:
     """Each export of ``section`` for every request in ``params``, keyed by export name."""
-    days = period_days(params)
+    days = period_days(params, within=day_range(encounters))
     out = {}
     for name, _ in SECTION_EXPORTS[section]:
         df = REQUEST_EXPORTS[name](encounters, days, params)
