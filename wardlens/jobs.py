@@ -430,3 +430,11 @@ def department_profile_clusters(spark: SparkSession, data_dir: str) -> DataFrame
 
 def admissions_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return learning.admissions_forecast(_enc(spark, data_dir))
+
+
+def headline_figures(spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
+    return display.headline_figures(_enc(spark, data_dir), period)
+
+
+def department_daily_census(spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
+    return analysis.department_daily_census(_enc(spark, data_dir), period)

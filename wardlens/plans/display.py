@@ -59,6 +59,22 @@ def headline_figures(encounters: DataFrame, period: Period = DEFAULT_PERIOD) ->
     )
 
 
+HEADLINE_FIGURES_SQL = f"""
+SELECT COUNT(*) AS total_patients, COUNT(*) / {DEFAULT_DAYS}.0 AS avg_patients_per_day, AVG(age) AS avg_age,
+       AVG(length_of_stay) AS avg_length_of_stay, AVG(flag) * 100 AS readmission_rate_pct,
+       CAST(SUM(charge) AS DOUBLE) / NULLIF(COUNT(charge), 0) AS avg_treatment_cost,
+       CAST(COUNT(*) FILTER (WHERE satisfaction = 'Yes') AS DOUBLE) / NULLIF(COUNT(satisfaction), 0) * 100
+         AS satisfaction_rate_pct,
+       AVG(waiting_minutes) AS avg_waiting_minutes,
+       CAST(COALESCE(SUM(charge), 0) AS DOUBLE) / 1e9 AS total_revenue_billions,
+       CAST(COALESCE(SUM(charge) FILTER (WHERE admission_type = 'INPATIENT'), 0) AS DOUBLE)
+         / NULLIF(SUM(length_of_stay) FILTER (WHERE admission_type = 'INPATIENT'), 0) AS revenue_per_inpatient_day,
+       CAST(COALESCE(SUM(charge) FILTER (WHERE admission_type = 'OUTPATIENT'), 0) AS DOUBLE)
+         / NULLIF(COUNT(*) FILTER (WHERE admission_type = 'OUTPATIENT'), 0) AS revenue_per_outpatient_visit
+FROM ({PERIOD_ROWS})
+"""
+
+
 def _tiles(df: DataFrame, tiles: list[tuple[str, Column]]) -> DataFrame:
     return df.select(
         F.inline(F.array(*[F.struct(F.lit(name).alias("tile"), text.alias("value_text")) for name, text in tiles]))
