@@ -16,11 +16,11 @@ def test_section_exports_hold_the_reports(spark, small_dir, section):
     enc = read_encounters(spark, small_dir)
     out = tempfile.mkdtemp(prefix="wardlens-section-")
     result = {r.export_name: r.row_count for r in sections.run_section(enc, section, out).collect()}
-    assert list(result) == [name for name, _ in sections.SECTION_EXPORTS[section]]
-    for name, report in sections.SECTION_EXPORTS[section]:
-        back = spark.read.csv(f"{out}/{name}", header=True)
-        assert back.count() == result[name]
-        assert back.columns == report(enc, Period.of("2017-01-01", "2020-12-31")).columns
+    assert list(result) == [e.name for e in sections.SECTION_EXPORTS[section]]
+    for e in sections.SECTION_EXPORTS[section]:
+        back = spark.read.csv(f"{out}/{e.name}", header=True)
+        assert back.count() == result[e.name]
+        assert back.columns == e.report(enc, Period.of("2017-01-01", "2020-12-31")).columns
     assert spark.read.csv(f"{out}/period_check", header=True).count() == 1
 
 

@@ -51,7 +51,7 @@ def test_each_request_gets_its_section_rows(spark, small_dir):
         params = {"bed_capacity": cap or 150, "target": target or 85.0, "top_n": top or 10}
         single = tempfile.mkdtemp(prefix="wardlens-single-")
         sections.run_section(enc, section, single, period, **params)
-        for name, _ in sections.SECTION_EXPORTS[section]:
+        for name in (e.name for e in sections.SECTION_EXPORTS[section]):
             expected = spark.read.csv(f"{single}/{name}", header=True, inferSchema=True)
             got = spark.read.csv(f"{runs[rid]}/{name}", header=True, inferSchema=True).where(f"request_id = {rid}").drop("request_id")
             assert counts[(rid, name)] == expected.count(), (rid, name)

@@ -8,8 +8,9 @@ export with the number of data rows written.
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardlens.operators.filters import validate_period
@@ -17,37 +18,74 @@ from wardlens.plans import finance, operations, satisfaction, volume
 from wardlens.schema import DEFAULT_BED_CAPACITY, DEFAULT_PERIOD, DEFAULT_TARGET_PCT, DEFAULT_TOP_N, Period
 from wardlens.sources.csv_files import write_report_csv
 
-Report = Callable[[DataFrame, Period], DataFrame]
+Report = Callable[..., DataFrame]
 
-# Export file name and the report it holds, per section.
-SECTION_EXPORTS: dict[str, list[tuple[str, Report]]] = {
+
+@dataclass(frozen=True)
+class Export:
+    """One CSV export of a section: its file name, the report it holds, its row order.
+
+    ``order`` lists (column, descending) pairs. ``parameter`` names the
+    section parameter the report takes after the period, if any.
+    """
+
+    name: str
+    report: Report
+    order: tuple[tuple[str, bool], ...]
+    parameter: str | None = None
+
+    def build(self, encounters: DataFrame, period: Period, params: dict) -> DataFrame:
+        if self.parameter is None:
+            return self.report(encounters, period)
+        return self.report(encounters, period, params[self.parameter])
+
+    def sort_columns(self) -> list[Column]:
+        return [F.desc(c) if descending else F.asc(c) for c, descending in self.order]
+
+
+def _by(*cols: str) -> tuple[tuple[str, bool], ...]:
+    return tuple((c, False) for c in cols)
+
+
+SECTION_EXPORTS: dict[str, list[Export]] = {
     "Patients Trend": [
-        ("patients_data.csv", volume.patients_per_month),
-        ("patients_per_department_display.csv", volume.patients_per_department),
-        ("patients_per_month.csv", volume.admission_type_trend),
-        ("payer_mix.csv", volume.payer_mix),
-        ("patient_volume_with_month_names.csv", volume.department_month_volume),
+        Export("patients_data.csv", volume.patients_per_month, _by("year", "month")),
+        Export(
+            "patients_per_department_display.csv",
+            volume.patients_per_department,
+            (("patients", True), ("department", False)),
+        ),
+        Export("patients_per_month.csv", volume.admission_type_trend, _by("year", "month")),
+        Export("payer_mix.csv", volume.payer_mix, _by("payer")),
+        Export("patient_volume_with_month_names.csv", volume.department_month_volume, _by("department")),
     ],
     "Operating Performance": [
-        ("inpatient_admissions_by_department.csv", operations.inpatient_by_department),
-        ("average_length_of_stay_per_month.csv", operations.avg_stay_per_month),
-        ("inpatient_stays_by_payer.csv", operations.inpatient_days_by_payer),
-        ("average_treatment_costs_by_age_group.csv", operations.avg_cost_by_age_group),
-        ("top_10_departments_generating_top_income.csv", operations.top_departments_by_revenue),
+        Export("inpatient_admissions_by_department.csv", operations.inpatient_by_department, _by("department")),
+        Export("average_length_of_stay_per_month.csv", operations.avg_stay_per_month, _by("year", "month")),
+        Export("inpatient_stays_by_payer.csv", operations.inpatient_days_by_payer, _by("payer")),
+        Export("average_treatment_costs_by_age_group.csv", operations.avg_cost_by_age_group, _by("age_group")),
+        Export(
+            "top_10_departments_generating_top_income.csv",
+            operations.top_departments_by_revenue,
+            (("revenue", True), ("department", False)),
+            "top_n",
+        ),
     ],
     "Patient Satisfaction": [
-        ("satisfaction_unsatisfaction_rates.csv", satisfaction.satisfaction_split_by_year),
-        ("satisfaction_rates.csv", satisfaction.satisfaction_rate_by_year),
-        ("likert_scale_distribution.csv", satisfaction.likert_distribution),
-        ("satisfaction_unsatisfaction_counts.csv", satisfaction.satisfaction_counts),
-        ("satisfaction_rate_per_department.csv", satisfaction.satisfaction_by_department),
+        Export("satisfaction_unsatisfaction_rates.csv", satisfaction.satisfaction_split_by_year, _by("year"), "target"),
+        Export("satisfaction_rates.csv", satisfaction.satisfaction_rate_by_year, _by("year"), "target"),
+        Export("likert_scale_distribution.csv", satisfaction.likert_distribution, _by("position")),
+        Export("satisfaction_unsatisfaction_counts.csv", satisfaction.satisfaction_counts, _by("category")),
+        Export(
+            "satisfaction_rate_per_department.csv", satisfaction.satisfaction_by_department, _by("department"), "target"
+        ),
     ],
     "Financial Performance": [
-        ("departmental_revenue.csv", finance.department_revenue),
-        ("admission_type_revenue.csv", finance.revenue_by_admission_type),
-        ("revenue_trends.csv", finance.revenue_by_month),
-        ("revenue_payer.csv", finance.revenue_by_payer),
-        ("revenue_by_age_group.csv", finance.revenue_by_age_group),
+        Export("departmental_revenue.csv", finance.department_revenue, _by("revenue_rank"), "top_n"),
+        Export("admission_type_revenue.csv", finance.revenue_by_admission_type, _by("admission_type")),
+        Export("revenue_trends.csv", finance.revenue_by_month, _by("year_month")),
+        Export("revenue_payer.csv", finance.revenue_by_payer, _by("payer")),
+        Export("revenue_by_age_group.csv", finance.revenue_by_age_group, _by("position")),
     ],
 }
 
@@ -58,48 +96,21 @@ TEXT_PERCENT_EXPORTS = {
     "likert_scale_distribution.csv",
 }
 
-# Row order of each export: its key columns.
-EXPORT_ORDER: dict[str, list[str]] = {
-    "patients_per_department_display.csv": ["patients", "department"],
-    "top_10_departments_generating_top_income.csv": ["revenue", "department"],
-    "departmental_revenue.csv": ["revenue_rank"],
-    "likert_scale_distribution.csv": ["position"],
-    "revenue_by_age_group.csv": ["position"],
-}
-
-# Headline figures each section shows, by report name.
-SECTION_FIGURES: dict[str, list[str]] = {
-    "Patients Trend": ["patient_kpis"],
-    "Operating Performance": ["operating_kpis", "bed_occupancy"],
-    "Patient Satisfaction": ["satisfaction_kpis", "top_satisfaction_department"],
-    "Financial Performance": ["financial_kpis"],
+# Headline figures each section shows, as (file name, report of the period and parameters).
+SECTION_FIGURES: dict[str, list[tuple[str, Callable[[DataFrame, Period, dict], DataFrame]]]] = {
+    "Patients Trend": [("patient_kpis", lambda e, p, _: volume.patient_kpis(e, p))],
+    "Operating Performance": [
+        ("operating_kpis", lambda e, p, _: operations.operating_kpis(e, p)),
+        ("bed_occupancy", lambda e, p, params: operations.bed_occupancy(e, p, params["bed_capacity"])),
+    ],
+    "Patient Satisfaction": [
+        ("satisfaction_kpis", lambda e, p, _: satisfaction.satisfaction_kpis(e, p)),
+        ("top_satisfaction_department", lambda e, p, _: satisfaction.top_satisfaction_department(e, p)),
+    ],
+    "Financial Performance": [("financial_kpis", lambda e, p, _: finance.financial_kpis(e, p))],
 }
 
 
-def _figure(name: str, encounters: DataFrame, period: Period, bed_capacity: int) -> DataFrame:
-    if name == "bed_occupancy":
-        return operations.bed_occupancy(encounters, period, bed_capacity)
-    module = {
-        "patient_kpis": volume,
-        "operating_kpis": operations,
-        "satisfaction_kpis": satisfaction,
-        "top_satisfaction_department": satisfaction,
-        "financial_kpis": finance,
-    }[name]
-    return getattr(module, name)(encounters, period)
-
-
-def _export(name: str, report: Report, encounters: DataFrame, period: Period, target: float, top_n: int) -> DataFrame:
-    if report is operations.top_departments_by_revenue:
-        return report(encounters, period, top_n)
-    if report is finance.department_revenue:
-        return report(encounters, period, top_n)
-    if report in (satisfaction.satisfaction_split_by_year, satisfaction.satisfaction_rate_by_year,
-                  satisfaction.satisfaction_by_department):
-        return report(encounters, period, target)
-    return report(encounters, period)
-
-
 def percent_text(df: DataFrame) -> DataFrame:
     """Percent columns (``*_pct``) as two-decimal text, rounded as Python prints them."""
     return df.withColumns(
@@ -107,15 +118,6 @@ def percent_text(df: DataFrame) -> DataFrame:
     )
 
 
-def _order(name: str, df: DataFrame) -> list:
-    cols = EXPORT_ORDER.get(name)
-    if cols is None:
-        return [F.asc(c) for c in df.columns if c in ("year", "month", "year_month", "department", "payer", "category", "admission_type", "age_group")]
-    if cols[0] in ("patients", "revenue"):
-        return [F.desc(cols[0]), F.asc(cols[1])]
-    return [F.asc(c) for c in cols]
-
-
 def run_section(
     encounters: DataFrame,
     section: str,
@@ -137,21 +139,22 @@ def run_section(
         raise ValueError(f"unknown section {section!r}")
     period.require_ordered()
     spark = encounters.sparkSession
+    params = {"bed_capacity": bed_capacity, "target": target, "top_n": top_n}
     write_report_csv(validate_period(encounters, period), f"{out_dir}/period_check")
-    for name in SECTION_FIGURES[section]:
-        write_report_csv(_figure(name, encounters, period, bed_capacity), f"{out_dir}/figures/{name}")
+    for name, figure in SECTION_FIGURES[section]:
+        write_report_csv(figure(encounters, period, params), f"{out_dir}/figures/{name}")
     counts = []
-    for name, report in SECTION_EXPORTS[section]:
-        df = _export(name, report, encounters, period, target, top_n)
-        if name in TEXT_PERCENT_EXPORTS:
+    for export in SECTION_EXPORTS[section]:
+        df = export.build(encounters, period, params)
+        if export.name in TEXT_PERCENT_EXPORTS:
             df = percent_text(df)
         df = df.persist()
         try:
             n = df.count()
-            write_report_csv(df, f"{out_dir}/{name}", order_by=_order(name, df))
+            write_report_csv(df, f"{out_dir}/{export.name}", order_by=export.sort_columns())
         finally:
             df.unpersist()
-        counts.append((name, n))
+        counts.append((export.name, n))
     return spark.createDataFrame(counts, "export_name string, row_count bigint")
 
 
@@ -181,8 +184,8 @@ def _section_sql(section: str) -> str:
         fin.revenue_by_age_group: fin.REVENUE_BY_AGE_GROUP_SQL,
     }
     parts = [
-        f"SELECT '{name}' AS export_name, (SELECT COUNT(*) FROM ({sql_of[report]})) AS row_count"
-        for name, report in SECTION_EXPORTS[section]
+        f"SELECT '{e.name}' AS export_name, (SELECT COUNT(*) FROM ({sql_of[e.report]})) AS row_count"
+        for e in SECTION_EXPORTS[section]
     ]
     return "\nUNION ALL\n".join(parts)
 

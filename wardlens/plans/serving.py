@@ -336,9 +336,9 @@ def section_exports_for_requests(encounters: DataFrame, params: DataFrame, secti
     """Each export of ``section`` for every request in ``params``, keyed by export name."""
     days = period_days(params, within=day_range(encounters))
     out = {}
-    for name, _ in SECTION_EXPORTS[section]:
-        df = REQUEST_EXPORTS[name](encounters, days, params)
-        out[name] = percent_text(df) if name in TEXT_PERCENT_EXPORTS else df
+    for export in SECTION_EXPORTS[section]:
+        df = REQUEST_EXPORTS[export.name](encounters, days, params)
+        out[export.name] = percent_text(df) if export.name in TEXT_PERCENT_EXPORTS else df
     return out
 
 
