@@ -1,4 +1,4 @@
-"""A plain-Python reading of landed CSV lines, used as the reference in tests.
+"""A plain-Python reading of landed CSV lines, to check the Spark loader against.
 
 It follows the loading rules line by line with the standard ``csv`` module,
 independently of the Spark plan.

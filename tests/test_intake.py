@@ -1,4 +1,4 @@
-"""Loading landed CSV lines: compared line by line with a plain-Python reading."""
+"""Loading landed CSV lines: compared line by line with a plain-Python reading of the same rules."""
 
 from __future__ import annotations
 
@@ -7,7 +7,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-import intake_reference
+import plain_csv_reading
 from conftest import data_root
 from wardlens.sources import intake
 from wardlens.sources.tables import read_intake_lines
@@ -19,9 +19,9 @@ def _raw(spark, data_dir):
 
 
 @pytest.mark.parametrize("folder", ["sf0.001", "sf0.01", "odd"])
-def test_accepted_and_rejected_lines_match_reference(spark, folder):
+def test_accepted_and_rejected_lines_match_a_plain_reading(spark, folder):
     lines, raw = _raw(spark, f"{data_root()}/{folder}")
-    accepted, rejected = intake_reference.load(raw)
+    accepted, rejected = plain_csv_reading.load(raw)
     parsed = intake.parse_intake_lines(lines)
     got_rejected = {
         (r.file_name, r.line_no): (r.line, r.reason) for r in intake.quarantined_lines(parsed).collect()
