@@ -1,4 +1,7 @@
-"""Cleaning rules on hand-picked raw values, including odd ones."""
+"""Cleaning rules on hand-picked raw values, including odd ones.
+
+Every raw value below is made up for the test.
+"""
 
 from __future__ import annotations
 
