@@ -13,8 +13,9 @@ unfinished epoch is visible because the state of a file is read from the
 latest epoch recorded in its status. A later delivery of a file that has
 already been taken changes nothing but its delivery count, and a delivery
 that arrives out of order is handled because each file is re-derived from
-all of its staged lines. The work of a micro-batch grows with the files it
-touches, not with the whole intake history.
+all of its staged lines. Staged lines are bucketed by a hash of the file
+name, so a micro-batch reads back only the buckets of the files it touched:
+its work grows with those files, not with the whole intake history.
 """
 
 from __future__ import annotations
@@ -71,6 +72,14 @@ STATUS_SCHEMA = T.StructType(
 )
 STAGED_SCHEMA = T.StructType([*INTAKE_SCHEMA.fields, T.StructField("epoch", T.LongType())])
 
+# Staged lines are spread over this many buckets by a hash of the file name,
+# so a micro-batch reads back only the buckets of the files it touched.
+STAGE_BUCKETS = 256
+
+
+def file_bucket(col: str = "file_name"):
+    return F.pmod(F.xxhash64(F.col(col)), F.lit(STAGE_BUCKETS)).cast("int")
+
 
 class IntakeState:
     """The folders of one continuous intake: staged lines, parsed lines, file status.
@@ -91,12 +100,15 @@ class IntakeState:
     def _path(self, table: str) -> str:
         return f"{self.dir}/{table}"
 
-    def _write(self, df: DataFrame, table: str, epoch_id: int) -> None:
+    def _write(self, df: DataFrame, table: str, epoch_id: int, partition_by: str | None = None) -> None:
         folder = f"{self._path(table)}/epoch-{epoch_id:012d}-{uuid.uuid4().hex[:8]}"
-        df.withColumn("epoch", F.lit(epoch_id).cast("long")).write.mode("errorifexists").parquet(folder)
+        writer = df.withColumn("epoch", F.lit(epoch_id).cast("long")).write.mode("errorifexists")
+        if partition_by:
+            writer = writer.partitionBy(partition_by)
+        writer.parquet(folder)
 
-    def _read(self, table: str, schema: T.StructType, up_to: int | None = None) -> DataFrame:
-        """One committed folder per epoch (up to ``up_to``), as one table."""
+    def _epochs(self, table: str, up_to: int | None = None) -> list[str]:
+        """One committed folder per epoch (up to ``up_to``)."""
         chosen: dict[int, str] = {}
         base = self._path(table)
         for name in runs.children(self.spark, base):
@@ -107,9 +119,27 @@ class IntakeState:
                 continue
             if runs.is_complete(self.spark, f"{base}/{name}"):
                 chosen[epoch] = f"{base}/{name}"
-        if not chosen:
+        return list(chosen.values())
+
+    def _read(self, table: str, schema: T.StructType, up_to: int | None = None) -> DataFrame:
+        """One committed folder per epoch (up to ``up_to``), as one table."""
+        folders = self._epochs(table, up_to)
+        if not folders:
             return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(*chosen.values())
+        return self.spark.read.schema(schema).parquet(*folders)
+
+    def _read_staged(self, up_to: int, buckets: list[int]) -> DataFrame:
+        """Staged lines of the given buckets, from one committed folder per epoch."""
+        wanted = {f"bucket={b}" for b in buckets}
+        paths = [
+            f"{folder}/{name}"
+            for folder in self._epochs("staged", up_to)
+            for name in runs.children(self.spark, folder)
+            if name in wanted
+        ]
+        if not paths:
+            return self.spark.createDataFrame([], STAGED_SCHEMA)
+        return self.spark.read.schema(STAGED_SCHEMA).parquet(*paths)
 
     def process_batch(self, batch: DataFrame, epoch_id: int) -> None:
         """Stage the batch's lines, then re-derive and write the state of the files it touched."""
@@ -117,10 +147,16 @@ class IntakeState:
         try:
             if batch.isEmpty():
                 return
-            self._write(batch, "staged", epoch_id)
-            touched = batch.select("file_name").distinct()
-            staged = self._read("staged", STAGED_SCHEMA, up_to=epoch_id)
-            lines = staged.join(touched, "file_name", "left_semi").select(*INTAKE_SCHEMA.fieldNames()).persist()
+            batch = batch.withColumn("bucket", file_bucket())
+            self._write(batch, "staged", epoch_id, partition_by="bucket")
+            touched = batch.select("file_name", "bucket").distinct().persist()
+            buckets = [r.bucket for r in touched.select("bucket").distinct().collect()]
+            staged = self._read_staged(epoch_id, buckets)
+            lines = (
+                staged.join(touched.select("file_name"), "file_name", "left_semi")
+                .select(*INTAKE_SCHEMA.fieldNames())
+                .persist()
+            )
             try:
                 parsed = intake.parse_intake_lines(lines).persist()
                 self._write(parsed, "parsed", epoch_id)
@@ -128,6 +164,7 @@ class IntakeState:
                 parsed.unpersist()
             finally:
                 lines.unpersist()
+                touched.unpersist()
         finally:
             batch.unpersist()
 
