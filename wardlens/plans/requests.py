@@ -5,11 +5,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from wardlens.operators.filters import validate_period as check_period
 from wardlens.operators.periods import daily_measures, day_range, period_days, totals_per_period
 from wardlens.plans.common import answer, charge, is_inpatient
 from wardlens.plans.operations import occupancy_band
 from wardlens.plans.sql_terms import ANSWER, CHARGE
-from wardlens.schema import DEFAULT_BED_CAPACITY, DEFAULT_TARGET_PCT, DEFAULT_TOP_N, MONEY_TYPE, SECTIONS
+from wardlens.schema import (
+    DEFAULT_BED_CAPACITY,
+    DEFAULT_PERIOD,
+    DEFAULT_TARGET_PCT,
+    DEFAULT_TOP_N,
+    MONEY_TYPE,
+    SECTIONS,
+    Period,
+)
 
 
 def admission_midnights(encounters: DataFrame) -> DataFrame:
@@ -209,11 +218,9 @@ JOIN (SELECT request_id, CAST(COALESCE(target_pct, 85) AS DOUBLE) AS t FROM repo
 """
 
 
-def validate_period(encounters: DataFrame, period) -> DataFrame:
+def validate_period(encounters: DataFrame, period: Period = DEFAULT_PERIOD) -> DataFrame:
     """One row: is the period ordered, and do both bounds occur as midnight admissions?"""
-    from wardlens.operators.filters import validate_period as check
-
-    return check(encounters, period)
+    return check_period(encounters, period)
 
 
 VALIDATE_PERIOD_SQL = """

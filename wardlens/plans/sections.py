@@ -160,28 +160,27 @@ def run_section(
 
 def _section_sql(section: str) -> str:
     """DuckDB SQL for a section's (export_name, row_count) at the default period."""
-    vol, ops, sat, fin = volume, operations, satisfaction, finance
     sql_of = {
-        vol.patients_per_month: vol.PATIENTS_PER_MONTH_SQL,
-        vol.patients_per_department: vol.PATIENTS_PER_DEPARTMENT_SQL,
-        vol.admission_type_trend: vol.ADMISSION_TYPE_TREND_SQL,
-        vol.payer_mix: vol.PAYER_MIX_SQL,
-        vol.department_month_volume: vol.DEPARTMENT_MONTH_VOLUME_SQL,
-        ops.inpatient_by_department: ops.INPATIENT_BY_DEPARTMENT_SQL,
-        ops.avg_stay_per_month: ops.AVG_STAY_PER_MONTH_SQL,
-        ops.inpatient_days_by_payer: ops.INPATIENT_DAYS_BY_PAYER_SQL,
-        ops.avg_cost_by_age_group: ops.AVG_COST_BY_AGE_GROUP_SQL,
-        ops.top_departments_by_revenue: ops.TOP_DEPARTMENTS_BY_REVENUE_SQL,
-        sat.satisfaction_split_by_year: sat.SATISFACTION_SPLIT_BY_YEAR_SQL,
-        sat.satisfaction_rate_by_year: sat.SATISFACTION_RATE_BY_YEAR_SQL,
-        sat.likert_distribution: sat.LIKERT_DISTRIBUTION_SQL,
-        sat.satisfaction_counts: sat.SATISFACTION_COUNTS_SQL,
-        sat.satisfaction_by_department: sat.SATISFACTION_BY_DEPARTMENT_SQL,
-        fin.department_revenue: fin.DEPARTMENT_REVENUE_SQL,
-        fin.revenue_by_admission_type: fin.REVENUE_BY_ADMISSION_TYPE_SQL,
-        fin.revenue_by_month: fin.REVENUE_BY_MONTH_SQL,
-        fin.revenue_by_payer: fin.REVENUE_BY_PAYER_SQL,
-        fin.revenue_by_age_group: fin.REVENUE_BY_AGE_GROUP_SQL,
+        volume.patients_per_month: volume.PATIENTS_PER_MONTH_SQL,
+        volume.patients_per_department: volume.PATIENTS_PER_DEPARTMENT_SQL,
+        volume.admission_type_trend: volume.ADMISSION_TYPE_TREND_SQL,
+        volume.payer_mix: volume.PAYER_MIX_SQL,
+        volume.department_month_volume: volume.DEPARTMENT_MONTH_VOLUME_SQL,
+        operations.inpatient_by_department: operations.INPATIENT_BY_DEPARTMENT_SQL,
+        operations.avg_stay_per_month: operations.AVG_STAY_PER_MONTH_SQL,
+        operations.inpatient_days_by_payer: operations.INPATIENT_DAYS_BY_PAYER_SQL,
+        operations.avg_cost_by_age_group: operations.AVG_COST_BY_AGE_GROUP_SQL,
+        operations.top_departments_by_revenue: operations.TOP_DEPARTMENTS_BY_REVENUE_SQL,
+        satisfaction.satisfaction_split_by_year: satisfaction.SATISFACTION_SPLIT_BY_YEAR_SQL,
+        satisfaction.satisfaction_rate_by_year: satisfaction.SATISFACTION_RATE_BY_YEAR_SQL,
+        satisfaction.likert_distribution: satisfaction.LIKERT_DISTRIBUTION_SQL,
+        satisfaction.satisfaction_counts: satisfaction.SATISFACTION_COUNTS_SQL,
+        satisfaction.satisfaction_by_department: satisfaction.SATISFACTION_BY_DEPARTMENT_SQL,
+        finance.department_revenue: finance.DEPARTMENT_REVENUE_SQL,
+        finance.revenue_by_admission_type: finance.REVENUE_BY_ADMISSION_TYPE_SQL,
+        finance.revenue_by_month: finance.REVENUE_BY_MONTH_SQL,
+        finance.revenue_by_payer: finance.REVENUE_BY_PAYER_SQL,
+        finance.revenue_by_age_group: finance.REVENUE_BY_AGE_GROUP_SQL,
     }
     parts = [
         f"SELECT '{e.name}' AS export_name, (SELECT COUNT(*) FROM ({sql_of[e.report]})) AS row_count"
