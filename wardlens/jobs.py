@@ -438,3 +438,7 @@ def headline_figures(spark: SparkSession, data_dir: str, period: Period = DEFAUL
 
 def department_daily_census(spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
     return analysis.department_daily_census(_enc(spark, data_dir), period)
+
+
+def payer_mix_by_year(spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
+    return volume.payer_mix_by_year(_enc(spark, data_dir), period)

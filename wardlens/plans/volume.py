@@ -110,6 +110,24 @@ FROM ({PERIOD_ROWS}) WHERE payer IS NOT NULL GROUP BY payer
 """
 
 
+def payer_mix_by_year(encounters: DataFrame, period: Period = DEFAULT_PERIOD) -> DataFrame:
+    """Rows per admission year and payer, with each payer's share of that year's listed rows.
+
+    Shows how the payer mix shifts from year to year. The share window runs
+    per year over one row per payer.
+    """
+    rows = period_rows(encounters, period).select(year().alias("year"), "payer")
+    counts = count_by(rows, ["year", "payer"], "patients")
+    return share_of_total(counts, "patients", partition_by=["year"])
+
+
+PAYER_MIX_BY_YEAR_SQL = f"""
+SELECT y AS year, payer, COUNT(*) AS patients,
+       COUNT(*) / SUM(COUNT(*)) OVER (PARTITION BY y) * 100 AS share_pct
+FROM ({PERIOD_ROWS}) WHERE payer IS NOT NULL GROUP BY y, payer
+"""
+
+
 def department_month_volume(encounters: DataFrame, period: Period = DEFAULT_PERIOD) -> DataFrame:
     """Department by month of year, all years pooled, zero-filled."""
     rows = period_rows(encounters, period).select("department", month().alias("month"))
