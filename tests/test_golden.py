@@ -151,3 +151,31 @@ def test_csv_round_trip(spark, enc):
     back = spark.read.csv(folder, header=True, inferSchema=True)
     assert back.columns == report.columns
     assert [tuple(r) for r in back.collect()] == [tuple(r) for r in report.orderBy("revenue_rank").collect()]
+
+
+def test_kpi_tiles_text(enc):
+    from wardlens.plans.display import kpi_tiles_text
+
+    tiles = {r.tile: r.value_text for r in kpi_tiles_text(enc, PERIOD).collect()}
+    assert tiles == {
+        "total_patients": "8",
+        "avg_patients_per_day": "0.1",
+        "avg_age": "46.7",
+        "avg_length_of_stay": "3.1 days",
+        "readmission_rate": "71.43%",
+        "avg_treatment_cost": "$2,742.86",
+        "satisfaction_rate": "28.57%",
+        "avg_waiting_time": "40.0 min",
+        "total_revenue": "$0.00B",
+        "revenue_per_inpatient_day": "$850.00",
+        "revenue_per_outpatient_visit": "$166.67",
+        "top_department": "CARDIOLOGY",
+        "top_department_rate": "50.00%",
+    }
+
+
+def test_csv_export_with_row_numbers(spark, enc):
+    folder = tempfile.mkdtemp(prefix="wardlens-export-") + "/revenue_payer.csv"
+    write_report_csv(finance.revenue_by_payer(enc, PERIOD), folder, order_by=["payer"], ordinal="row")
+    back = [(r.row, r.payer) for r in spark.read.csv(folder, header=True, inferSchema=True).collect()]
+    assert back == [(0, "PRIVATE"), (1, "PUBLIC"), (2, "SELF")]
