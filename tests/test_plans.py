@@ -67,3 +67,43 @@ def test_dashboard_plan(spark, small_dir, report):
 def test_kpi_reads_only_what_it_needs(spark, small_dir):
     plan = _plan(volume.patient_kpis(read_encounters(spark, small_dir)))
     assert "ReadSchema: struct<admission_ts:timestamp_ntz,age:double>" in plan
+
+
+# Jobs that write tables or run actions while building their result.
+WRITING_JOBS = {
+    "clean_encounters",
+    "ingest_encounter_csv",
+    "quarantined_intake_lines",
+    "patients_trend_section",
+    "operating_performance_section",
+    "patient_satisfaction_section",
+    "financial_performance_section",
+    "serve_report_requests",
+    "satisfaction_wait_model",
+    "ingest_encounter_stream",
+    "stream_monthly_volume",
+    "stream_daily_revenue",
+    "stream_department_satisfaction",
+    "stream_intake_file_status",
+    "stream_late_intake_lines",
+}
+
+
+def _read_only_jobs():
+    from wardlens.__main__ import available_jobs
+
+    return sorted((name, fn) for name, fn in available_jobs().items() if name not in WRITING_JOBS)
+
+
+@pytest.mark.parametrize("name,job", _read_only_jobs(), ids=[n for n, _ in _read_only_jobs()])
+def test_no_python_rows_and_no_pairing_joins(spark, small_dir, name, job):
+    plan = _plan(job(spark, small_dir))
+    for node in (
+        "BatchEvalPython",
+        "ArrowEvalPython",
+        "FlatMapGroupsInPandas",
+        "MapInPandas",
+        "CartesianProduct",
+        "BroadcastNestedLoopJoin",
+    ):
+        assert node not in plan, node
