@@ -13,7 +13,7 @@ work inside Spark's generated code rather than a Python worker.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardlens.functions.cleaning import PLAIN_NUMBER, charge_amount, null_if_missing_token, strip_outer_space
@@ -51,16 +51,13 @@ def split_fields(line: Column) -> Column:
 def earliest_delivery(lines: DataFrame) -> DataFrame:
     """The lines of each file's earliest delivery, each stored line once.
 
-    Both steps are windows over the lines of one file, so the lines are
-    shuffled once, by file name; a file's lines, like its header, belong
-    together anyway.
+    A file may hold a large share of all lines, so its lines are never
+    gathered into one task: the earliest delivery is a small per-file table
+    joined back (a broadcast when small, a skew-split join otherwise), and
+    copies are dropped by (file, line number), which spreads a file's lines.
     """
-    per_file = Window.partitionBy("file_name")
-    first = lines.withColumn("_first", F.min("received_ts").over(per_file)).where(
-        F.col("received_ts") == F.col("_first")
-    )
-    copies = Window.partitionBy("file_name", "line_no").orderBy("received_ts", "line")
-    return first.withColumn("_copy", F.row_number().over(copies)).where(F.col("_copy") == 1).drop("_first", "_copy")
+    first = lines.groupBy("file_name").agg(F.min("received_ts").alias("received_ts"))
+    return lines.join(first, ["file_name", "received_ts"], "left_semi").dropDuplicates(["file_name", "line_no"])
 
 
 def _text(line: Column) -> Column:
@@ -77,14 +74,14 @@ def parse_intake_lines(lines: DataFrame) -> DataFrame:
     lines. Blank lines are left out.
     """
     taken = earliest_delivery(lines).withColumn("text", _text(F.col("line")))
-    header_text = F.when(F.col("line_no") == 1, F.regexp_replace(F.col("text"), "\\A\\x{FEFF}", ""))
-    taken = taken.withColumn(
-        "header_text", F.max(header_text).over(Window.partitionBy("file_name"))
-    ).where(F.col("header_text").isNotNull())
-    data = taken.where((F.col("line_no") > 1) & (strip_outer_space(F.col("text")) != F.lit("")))
-    data = data.withColumn("header", split_fields(F.col("header_text"))).withColumn(
-        "fields", split_fields(F.col("text"))
+    headers = taken.where(F.col("line_no") == 1).select(
+        "file_name",
+        split_fields(F.regexp_replace(F.col("text"), "\\A\\x{FEFF}", "")).alias("header"),
     )
+    data = taken.where((F.col("line_no") > 1) & (strip_outer_space(F.col("text")) != F.lit("")))
+    # One header per file: a small table, broadcast when small; a file's
+    # data lines are not shuffled together just to meet their header.
+    data = data.join(headers, "file_name").withColumn("fields", split_fields(F.col("text")))
 
     def field(header: str) -> Column:
         pos = F.array_position(F.col("header"), F.lit(header)).cast("int")
