@@ -22,9 +22,9 @@ from wardlens.plans import (
     patients,
     quality,
     requests,
+    satisfaction,
     sections,
     serving,
-    satisfaction,
     volume,
 )
 from wardlens.schema import DEFAULT_BED_CAPACITY, DEFAULT_PERIOD, DEFAULT_TARGET_PCT, DEFAULT_TOP_N, Period
