@@ -101,3 +101,18 @@ def test_forecast_beats_a_flat_mean_on_a_held_out_year(enc):
     assert err < base
     assert (forecast.forecast_admissions >= 0).all()
     assert forecast.groupby("department").size().eq(12).all()
+
+
+def test_cluster_assignments_are_settled(enc):
+    # At a settled clustering every department is nearest to its own cluster's centre.
+    rows = learning.department_profile_clusters(enc).toPandas()
+    cols = [f"share_m{i:02d}" for i in range(1, 13)] + ["avg_stay", "avg_charge"]
+    x = rows[cols].astype(float).copy()
+    x["log_volume"] = np.log1p(rows.encounters.astype(float))
+    std = x.std(ddof=1).replace(0, 1.0)
+    z = ((x - x.mean()) / std).to_numpy()
+    labels = rows.cluster.to_numpy()
+    centres = {c: z[labels == c].mean(axis=0) for c in np.unique(labels)}
+    for point, label in zip(z, labels):
+        dist = {c: float(np.sum((point - centre) ** 2)) for c, centre in centres.items()}
+        assert dist[label] <= min(dist.values()) + 1e-9
