@@ -8,6 +8,7 @@ export with the number of data rows written.
 from __future__ import annotations
 
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -143,8 +144,8 @@ def run_section(
     write_report_csv(validate_period(encounters, period), f"{out_dir}/period_check")
     for name, figure in SECTION_FIGURES[section]:
         write_report_csv(figure(encounters, period, params), f"{out_dir}/figures/{name}")
-    counts = []
-    for export in SECTION_EXPORTS[section]:
+
+    def write(export: Export) -> tuple[str, int]:
         df = export.build(encounters, period, params)
         if export.name in TEXT_PERCENT_EXPORTS:
             df = percent_text(df)
@@ -154,7 +155,13 @@ def run_section(
             write_report_csv(df, f"{out_dir}/{export.name}", order_by=export.sort_columns())
         finally:
             df.unpersist()
-        counts.append((export.name, n))
+        return export.name, n
+
+    # The exports are independent jobs; submitted together, they share the
+    # cluster instead of queueing behind each other.
+    exports = SECTION_EXPORTS[section]
+    with ThreadPoolExecutor(max_workers=len(exports)) as pool:
+        counts = list(pool.map(write, exports))
     return spark.createDataFrame(counts, "export_name string, row_count bigint")
 
 
