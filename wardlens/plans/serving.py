@@ -13,6 +13,7 @@ the run folder holding them), so a rerun after a stop skips them.
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -375,8 +376,9 @@ def serve_report_requests(requests: DataFrame, encounters: DataFrame, out_dir: s
             params = todo.where(F.col("section") == section)
             if params.isEmpty():
                 continue
-            counts = []
-            for name, df in section_exports_for_requests(encounters, params, section).items():
+
+            def write(item: tuple[str, DataFrame], params: DataFrame = params) -> DataFrame:
+                name, df = item
                 df = df.persist()
                 try:
                     (
@@ -386,7 +388,7 @@ def serve_report_requests(requests: DataFrame, encounters: DataFrame, out_dir: s
                         .csv(f"{run}/{name}", header=True, escape='"')
                     )
                     n = df.groupBy("request_id").agg(F.count(F.lit(1)).alias("row_count"))
-                    counts.append(
+                    count = (
                         params.select("request_id")
                         .join(n, "request_id", "left")
                         .select(
@@ -397,9 +399,16 @@ def serve_report_requests(requests: DataFrame, encounters: DataFrame, out_dir: s
                         )
                         .persist()
                     )
-                    counts[-1].count()
+                    count.count()
+                    return count
                 finally:
                     df.unpersist()
+
+            # A section's exports are independent jobs; submitted together they
+            # share the cluster. The manifest is appended only once all are written.
+            exports = list(section_exports_for_requests(encounters, params, section).items())
+            with ThreadPoolExecutor(max_workers=len(exports)) as pool:
+                counts = list(pool.map(write, exports))
             written = counts[0]
             for c in counts[1:]:
                 written = written.unionByName(c)
