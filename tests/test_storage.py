@@ -26,3 +26,20 @@ def test_month_layout_gives_the_same_reports_and_prunes(spark, small_dir):
     assert re.search(r"PartitionFilters: \[.*admission_month", plan)
     months = [d for d in os.listdir(f"{folder}/encounters.parquet") if d.startswith("admission_month=")]
     assert len(months) > 40
+
+
+def test_writers_never_replace_an_existing_folder(spark, small_dir):
+    import pytest
+    from pyspark.errors import AnalysisException
+
+    from wardlens.sources.csv_files import write_report_csv
+
+    folder = tempfile.mkdtemp(prefix="wardlens-store-")
+    enc = read_encounters(spark, small_dir)
+    store_encounters(enc, f"{folder}/encounters.parquet")
+    with pytest.raises(AnalysisException):
+        store_encounters(enc, f"{folder}/encounters.parquet")
+    write_report_csv(volume.patient_kpis(enc), f"{folder}/kpis")
+    with pytest.raises(AnalysisException):
+        write_report_csv(volume.patient_kpis(enc), f"{folder}/kpis")
+    assert read_encounters(spark, folder).count() == enc.count()
