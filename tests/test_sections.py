@@ -22,6 +22,8 @@ def test_section_exports_hold_the_reports(spark, small_dir, section):
         assert back.count() == result[e.name]
         assert back.columns == e.report(enc, Period.of("2017-01-01", "2020-12-31")).columns
     assert spark.read.csv(f"{out}/period_check", header=True).count() == 1
+    for name, _ in sections.SECTION_FIGURES[section]:
+        assert spark.read.csv(f"{out}/figures/{name}", header=True).count() <= 1
 
 
 def test_percent_exports_are_two_decimal_text(spark, small_dir):

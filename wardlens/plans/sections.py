@@ -142,8 +142,6 @@ def run_section(
     spark = encounters.sparkSession
     params = {"bed_capacity": bed_capacity, "target": target, "top_n": top_n}
     write_report_csv(validate_period(encounters, period), f"{out_dir}/period_check")
-    for name, figure in SECTION_FIGURES[section]:
-        write_report_csv(figure(encounters, period, params), f"{out_dir}/figures/{name}")
 
     def write(export: Export) -> tuple[str, int]:
         df = export.build(encounters, period, params)
@@ -157,11 +155,19 @@ def run_section(
             df.unpersist()
         return export.name, n
 
-    # The exports are independent jobs; submitted together, they share the
-    # cluster instead of queueing behind each other.
+    def write_figure(item: tuple[str, Callable[[DataFrame, Period, dict], DataFrame]]) -> None:
+        name, figure = item
+        write_report_csv(figure(encounters, period, params), f"{out_dir}/figures/{name}")
+
+    # Figures and exports are independent jobs; submitted together, they share
+    # the cluster instead of queueing behind each other.
     exports = SECTION_EXPORTS[section]
-    with ThreadPoolExecutor(max_workers=len(exports)) as pool:
+    figures = SECTION_FIGURES[section]
+    with ThreadPoolExecutor(max_workers=len(exports) + len(figures)) as pool:
+        done_figures = [pool.submit(write_figure, item) for item in figures]
         counts = list(pool.map(write, exports))
+        for f in done_figures:
+            f.result()
     return spark.createDataFrame(counts, "export_name string, row_count bigint")
 
 
