@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 
 from wardlens.llm.exact_copies import find_copies
 from wardlens.llm.hash_shards import assign_shards
+from wardlens.llm.language_model import judge_quality
+from wardlens.llm.near_vectors import link_vectors
+from wardlens.llm.page_text import add_page_text
 from wardlens.llm.sentencepiece_table import encode_texts
 from wardlens.llm.sequence_packing import pack_sequences
 from wardlens.llm.tables import stored
@@ -61,3 +64,23 @@ def document_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact copies among all documents, white space aside."""
     copies = find_copies(read(spark, data_dir, "documents"))
     return copies.withColumn("text_sha256", F.lower(F.hex("digest"))).drop("digest")
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The visible text of every page."""
+    return add_page_text(read(spark, data_dir, "pages").select("page_id", "url", "html")).drop("html")
+
+
+def trusted_documents(labels: DataFrame) -> DataFrame:
+    """Documents that reviewers found good and not toxic."""
+    return labels.where("quality = 1 and coalesce(toxic, 0) = 0").select("doc_id")
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document reads like the trusted documents of its language."""
+    return judge_quality(read(spark, data_dir, "documents"), trusted_documents(read(spark, data_dir, "labels")))
+
+
+def embedding_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Near-duplicate embeddings of equal labels and the groups they form."""
+    return link_vectors(read(spark, data_dir, "embeddings"))
