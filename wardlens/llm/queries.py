@@ -14,6 +14,7 @@ from wardlens.llm.near_vectors import link_vectors
 from wardlens.llm.page_text import add_page_text
 from wardlens.llm.sentencepiece_table import encode_texts
 from wardlens.llm.sequence_packing import pack_sequences
+from wardlens.llm.shingle_join import link_documents
 from wardlens.llm.tables import stored
 from wardlens.llm.word_tokens import token_pieces
 
@@ -84,3 +85,8 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def embedding_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """Near-duplicate embeddings of equal labels and the groups they form."""
     return link_vectors(read(spark, data_dir, "embeddings"))
+
+
+def document_near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents that share at least 80 % of their five-word shingles."""
+    return link_documents(read(spark, data_dir, "documents"))
