@@ -12,6 +12,7 @@ from wardlens.llm.hash_shards import assign_shards
 from wardlens.llm.language_model import judge_quality
 from wardlens.llm.near_vectors import link_vectors
 from wardlens.llm.page_text import add_page_text
+from wardlens.llm.repeated_passages import remove_repeated
 from wardlens.llm.sentencepiece_table import encode_texts
 from wardlens.llm.sequence_packing import pack_sequences
 from wardlens.llm.shingle_join import link_documents
@@ -90,3 +91,15 @@ def embedding_links(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents that share at least 80 % of their five-word shingles."""
     return link_documents(read(spark, data_dir, "documents"))
+
+
+def document_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without passages of 400 bytes that occur again."""
+    documents = remove_repeated(read(spark, data_dir, "documents").select("doc_id", "text"), 400)
+    return documents.select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.octet_length("kept_bytes")).alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept_bytes", 256).alias("kept_sha256"),
+    )
