@@ -5,7 +5,8 @@ the others by hash. Two sets that are similar enough share a shingle among the
 first few of each (their prefixes), and each shingle by which both prefixes are
 lengthened is one more that they must share there. A document whose prefix
 reaches common shingles takes the length with the fewest expected candidates
-for its number of required matches.
+for its number of required matches. So a passage that many documents quote
+doesn't make them candidates of each other.
 
 Copies of one set count once. Large groups of near copies would have all their
 members paired; so each shared shingle first ties its documents to one leader,
@@ -27,7 +28,8 @@ from wardlens.llm.tables import stored
 
 #: Common shingles that the order knows, at most (16 bytes each), and the documents of one task that make one common.
 COMMON, REPORTED = 500_000, 4
-MOST_MATCHES = 8
+#: What an entry of the index costs, a possible candidate being 1.
+ENTRY_COST = 0.15
 
 
 def batched_sets(batches, key: str, text: str, words: int):
@@ -94,14 +96,17 @@ def choose_prefix(shingles: np.ndarray, common: np.ndarray, docs: np.ndarray, pe
     place = np.minimum(np.searchsorted(common, shingles), max(0, len(common) - 1))
     cost = np.where(common[place] == shingles, docs[place], 0) if len(common) else np.zeros(len(shingles), np.int64)
     order = np.lexsort((shingles, cost))
-    most = min(MOST_MATCHES, len(shingles) - first + 1)
-    candidates = np.cumsum(cost[order])[first - 1 : first - 1 + most] / np.arange(1, most + 1)
-    matches = int(np.argmin(candidates)) + 1
+    matches = np.arange(1, len(shingles) - first + 2)
+    candidates = np.cumsum(cost[order] + 1)[first - 1 :] / matches
+    matches = int(np.argmin(candidates + ENTRY_COST * matches)) + 1
     return shingles[order[: first + matches - 1]], matches
 
 
 def index_prefixes(df: DataFrame, common: DataFrame, words: int, percent: int, key: str, text: str) -> DataFrame:
-    """``shingle``, ``set``, ``size`` and ``matches`` for every prefix shingle that two different sets have."""
+    """``shingle``, ``set``, ``size`` and ``matches`` for every prefix shingle that two different sets have.
+
+    Leaves out sets with fewer shared shingles than any of their candidates asks for.
+    """
     top = common.orderBy(F.desc("docs"), "shingle").limit(COMMON).toArrow()
     known, docs = top.column("shingle").to_numpy().view(np.uint64), top.column("docs").to_numpy()
     order = np.argsort(known)
@@ -127,8 +132,11 @@ def index_prefixes(df: DataFrame, common: DataFrame, words: int, percent: int, k
 
     entries = df.select(key, text).mapInArrow(run, "shingle long, set long, size int, matches int")
     same = Window.partitionBy("shingle")
-    entries = entries.withColumn("leader", F.min("set").over(same)).withColumn("last", F.max("set").over(same))
-    return stored(entries.where("leader < last").drop("last").distinct(), "shared-shingles")
+    for column, value in (("leader", F.min("set")), ("last", F.max("set")), ("fewest", F.min("matches"))):
+        entries = entries.withColumn(column, value.over(same))
+    shared = stored(entries.where("leader < last").drop("last").distinct(), "shared-shingles")
+    possible = shared.groupBy("set").agg(F.count("*").alias("n"), F.min("fewest").alias("needed")).where("n >= needed")
+    return shared.join(possible, "set", "left_semi").drop("fewest")
 
 
 def verify(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -172,13 +180,20 @@ def link_documents(df: DataFrame, words: int = 5, percent: int = 80, key: str =
             )
 
     texts = df.select(key, text).join(wanted, key, "left_semi")
-    sets = stored(texts.mapInArrow(whole, "set long, shingles binary").dropDuplicates(["set"]), "whole-sets")
+    sets = stored(texts.mapInArrow(whole, "set long, shingles binary"), "whole-sets")
 
     def comparable(a: str, b: str):
         return F.least(a, b) * 100 >= F.greatest(a, b) * percent
 
-    leaders = shared.groupBy("set").agg(F.first("size").alias("leader_size")).withColumnRenamed("set", "leader")
-    ties = shared.where("set != leader").select("set", "size", "leader").distinct().join(leaders, "leader").where(comparable("size", "leader_size"))
+    leaders = shared.groupBy("set").agg(F.first("size").alias("leader_size"), F.first("matches").alias("leader_matches"))
+    ties = (
+        shared.where("set != leader")
+        .groupBy("set", "leader")
+        .agg(F.count("*").alias("n"), F.first("size").alias("size"), F.first("matches").alias("matches"))
+        .join(leaders.withColumnRenamed("set", "leader"), "leader")
+        # A shingle may have another leader, so half of the matches are enough here.
+        .where(comparable("size", "leader_size") & (F.col("n") * 2 >= F.least("matches", "leader_matches")))
+    )
     ties = stored(ties.select(F.col("leader").alias("a"), F.col("set").alias("b")), "leader-pairs")
     links = verify(ties, sets, percent)
 
