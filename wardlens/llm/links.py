@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -38,3 +39,15 @@ def connected(links: DataFrame) -> DataFrame:
         edges = stored(smaller, "links")
     members = edges.select(F.col("a").alias("node"), F.col("b").alias("component"))
     return members.unionAll(edges.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct())
+
+
+def smallest_ties(linked: np.ndarray, a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For the ids ``a`` (rows) and ``b`` (columns) the smallest id that each reaches through ``linked``."""
+    top = np.iinfo(np.int64).max
+    left, right = a.copy(), b.copy()
+    while True:
+        lower = np.minimum(left, np.where(linked, right, top).min(1, initial=top))
+        right = np.minimum(right, np.where(linked, lower[:, None], top).min(0, initial=top))
+        if (lower == left).all():
+            return left, right
+        left = lower

@@ -19,7 +19,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardlens.llm.links import connected
+from wardlens.llm.links import connected, smallest_ties
 from wardlens.llm.tables import stored
 
 #: Vectors of one block; intervals that one interval is split into.
@@ -144,22 +144,14 @@ def compare_blocks(blocks: DataFrame, pairs: DataFrame, at, least: float) -> Dat
     def run(batches):
         for batch in batches:
             for row in range(batch.num_rows):
-                get = lambda name: batch.column(name)[row].values.to_numpy()  # noqa
-                a, b = get("a_ids"), get("b_ids")
+                a, b, a_copies, b_copies = (batch.column(c)[row].values.to_numpy() for c in ("a_ids", "b_ids", "a_copies", "b_copies"))
                 va, vb = (np.frombuffer(batch.column(f"{s}_vectors")[row].as_py()).reshape(len(i), -1) for s, i in (("a", a), ("b", b)))
                 same = batch.column("a")[row].as_py() == batch.column("b")[row].as_py()
                 close = compare(va, vb, same, least)
                 if not close.any():
                     continue
-                top = np.iinfo(np.int64).max
-                left, right = a.copy(), b.copy()
-                while True:  # the smallest id reachable within this pair of blocks
-                    old = left.sum(dtype=np.uint64), right.sum(dtype=np.uint64)
-                    left = np.minimum(left, np.where(close, right, top).min(1))
-                    right = np.minimum(right, np.where(close, left[:, None], top).min(0))
-                    if old == (left.sum(dtype=np.uint64), right.sum(dtype=np.uint64)):
-                        break
-                sums = [(a, close @ get("b_copies"), left)] + ([] if same else [(b, close.T @ get("a_copies"), right)])
+                left, right = smallest_ties(close, a, b)
+                sums = [(a, close @ b_copies, left)] + ([] if same else [(b, close.T @ a_copies, right)])
                 for ids, links, ties in sums:
                     some = links > 0
                     yield pa.RecordBatch.from_arrays([pa.array(ids[some]), pa.array(links[some]), pa.array(ties[some])], names=["id", "links", "tie"])

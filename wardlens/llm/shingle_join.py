@@ -9,8 +9,10 @@ for its number of required matches. So a passage that many documents quote
 doesn't make them candidates of each other.
 
 Copies of one set count once. Large groups of near copies would have all their
-members paired; so each shared shingle first ties its documents to one leader,
-and only documents that these links leave in different groups are then paired.
+members paired. So documents that share a shingle are first compared with a few
+members of the largest group there, round after round while that links many of
+them. Documents that still meet in different groups are put into blocks of
+neighbours, and blocks that meet are compared as a whole.
 """
 
 from __future__ import annotations
@@ -18,11 +20,11 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from wardlens.llm.links import connected
+from wardlens.llm.links import connected, smallest_ties
 from wardlens.llm.rolling_hashes import shingle_sets
 from wardlens.llm.tables import stored
 
@@ -30,6 +32,10 @@ from wardlens.llm.tables import stored
 COMMON, REPORTED = 500_000, 4
 #: What an entry of the index costs, a possible candidate being 1.
 ENTRY_COST = 0.15
+#: Members of larger groups that a set is compared with in one round, and the share of links among them that asks for another.
+TRIED, FRUITFUL = 4, 0.05
+#: Sets of one block, and shingles whose occurrences in two blocks are multiplied at a time.
+BLOCK, COLUMNS = 128, 8192
 
 
 def batched_sets(batches, key: str, text: str, words: int):
@@ -103,9 +109,11 @@ def choose_prefix(shingles: np.ndarray, common: np.ndarray, docs: np.ndarray, pe
 
 
 def index_prefixes(df: DataFrame, common: DataFrame, words: int, percent: int, key: str, text: str) -> DataFrame:
-    """``shingle``, ``set``, ``size`` and ``matches`` for every prefix shingle that two different sets have.
+    """``shingle``, ``set`` and ``size``: enough entries for any two similar sets to meet in one of them.
 
-    Leaves out sets with fewer shared shingles than any of their candidates asks for.
+    Only shingles that another prefix has too matter. A set that must share
+    several of its ``n`` such shingles with any similar set needs no entry for
+    its most frequent ones, by the same rule as for the prefix itself.
     """
     top = common.orderBy(F.desc("docs"), "shingle").limit(COMMON).toArrow()
     known, docs = top.column("shingle").to_numpy().view(np.uint64), top.column("docs").to_numpy()
@@ -124,19 +132,100 @@ def index_prefixes(df: DataFrame, common: DataFrame, words: int, percent: int, k
                     ids.append(own), sizes.append(len(shingles)), matches.append(needed), prefixes.append(prefix)
             lengths = [len(p) for p in prefixes]
             flat = np.concatenate(prefixes).view(np.int64) if prefixes else np.zeros(0, np.int64)
-            repeat = lambda values, kind: pa.array(np.repeat(np.array(values, kind), lengths))
             yield pa.RecordBatch.from_arrays(
-                [pa.array(flat), repeat(ids, np.int64), repeat(sizes, np.int32), repeat(matches, np.int32)],
+                [pa.array(flat), *[pa.array(np.repeat(np.array(v, k), lengths)) for v, k in ((ids, np.int64), (sizes, np.int32), (matches, np.int32))]],
                 names=["shingle", "set", "size", "matches"],
             )
 
     entries = df.select(key, text).mapInArrow(run, "shingle long, set long, size int, matches int")
     same = Window.partitionBy("shingle")
-    for column, value in (("leader", F.min("set")), ("last", F.max("set")), ("fewest", F.min("matches"))):
+    for column, value in (("first", F.min("set")), ("last", F.max("set")), ("fewest", F.min("matches"))):
         entries = entries.withColumn(column, value.over(same))
-    shared = stored(entries.where("leader < last").drop("last").distinct(), "shared-shingles")
-    possible = shared.groupBy("set").agg(F.count("*").alias("n"), F.min("fewest").alias("needed")).where("n >= needed")
-    return shared.join(possible, "set", "left_semi").drop("fewest")
+    shared = stored(entries.where("first < last").select("shingle", "set", "size", "fewest").distinct(), "shared-shingles")
+    own = Window.partitionBy("set")
+    shared = (
+        shared.withColumn("frequency", F.count("*").over(same))
+        .withColumn("place", F.row_number().over(own.orderBy("frequency", "shingle")))
+        .withColumn("spare", F.count("*").over(own) - F.min("fewest").over(own))
+    )
+    return stored(shared.where("place <= spare + 1").select("shingle", "set", "size"), "meeting-shingles")
+
+
+def meetings(entries: DataFrame, groups: DataFrame | None) -> DataFrame:
+    """Entries of shingles that still connect different groups, with the largest group there and one of its members."""
+    group = F.lit(None).cast("long") if groups is None else F.col("component")
+    joined = entries if groups is None else entries.join(groups, F.col("set") == F.col("node"), "left")
+    grouped = joined.select("shingle", "set", "size", F.coalesce(group, "set").alias("group"))
+    member = F.min_by(F.struct(F.col("set").alias("member"), F.col("size").alias("member_size")), F.xxhash64("set", "shingle"))
+    counts = grouped.groupBy("shingle", "group").agg(F.count("*").alias("n"), member.alias("member"))
+    largest = counts.groupBy("shingle").agg(
+        F.max_by(F.struct(F.col("group").alias("largest"), "member.*"), F.struct("n", "group")).alias("most"), F.count("*").alias("groups")
+    )
+    return stored(grouped.join(largest.where("groups > 1").select("shingle", "most.*"), "shingle"), "meetings")
+
+
+def comparable(a: str, b: str, percent: int) -> Column:
+    return F.least(a, b) * 100 >= F.greatest(a, b) * percent
+
+
+def some_pairs(met: DataFrame, percent: int) -> DataFrame:
+    """Each set outside the largest group with a few of the members that its shingles name."""
+    named = met.where((F.col("group") != F.col("largest")) & comparable("size", "member_size", percent))
+    few = F.slice(F.array_sort(F.collect_set(F.struct(F.xxhash64("set", "member").alias("order"), "member"))), 1, TRIED)
+    named = named.groupBy("set").agg(few.alias("few")).select("set", F.explode("few.member").alias("member"))
+    return named.select(F.least("set", "member").alias("a"), F.greatest("set", "member").alias("b")).distinct()
+
+
+def overlaps(a: list[np.ndarray], b: list[np.ndarray]) -> np.ndarray:
+    """How many shingles each set of ``a`` has in common with each of ``b``."""
+    flat = [np.concatenate(sets) for sets in (a, b)]
+    shared = np.intersect1d(*flat)
+    counts = np.zeros((len(a), len(b)), np.float32)
+    if not len(shared):
+        return counts
+    places = []
+    for sets, shingles in zip((a, b), flat):
+        column = np.minimum(np.searchsorted(shared, shingles), len(shared) - 1)
+        found = shared[column] == shingles
+        places.append((np.repeat(np.arange(len(sets)), [len(s) for s in sets])[found], column[found]))
+    for first in range(0, len(shared), COLUMNS):
+        sides = []
+        for sets, (row, column) in zip((a, b), places):
+            side = np.zeros((len(sets), min(COLUMNS, len(shared) - first)), np.float32)
+            inside = (column >= first) & (column < first + COLUMNS)
+            side[row[inside], column[inside] - first] = 1
+            sides.append(side)
+        counts += sides[0] @ sides[1].T
+    return counts
+
+
+def compare_blocks(met: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links (a, b) that connect what is similar among all sets that meet in different groups."""
+    near = met.groupBy("set").agg(F.min("largest").alias("near"))
+    place = F.row_number().over(Window.partitionBy("near").orderBy("set"))
+    near = stored(near.select("set", F.xxhash64("near", F.floor((place - 1) / BLOCK)).alias("block")), "blocks")
+    blocks = near.join(sets.dropDuplicates(["set"]), "set").groupBy("block").agg(F.collect_list(F.struct("set", "shingles")).alias("sets"))
+    blocks = stored(blocks, "set-blocks")
+    entries = stored(met.select("shingle", "set").join(near, "set").select("shingle", "block").distinct(), "block-shingles")
+    pairs = entries.withColumnRenamed("block", "a").join(entries.withColumnRenamed("block", "b"), "shingle").where("a <= b")
+    pairs = stored(pairs.select("a", "b").distinct(), "block-pairs")
+    first, second = (blocks.select(F.col("block").alias(side), F.col("sets").alias(f"{side}_sets")) for side in "ab")
+
+    def run(batches):
+        for batch in batches:
+            for row in range(batch.num_rows):
+                sides = [batch.column(f"{side}_sets")[row].values for side in "ab"]
+                ids = [s.field("set").to_numpy() for s in sides]
+                shingles = [[np.frombuffer(x, np.uint64) for x in s.field("shingles").to_pylist()] for s in sides]
+                sizes = [np.array([len(x) for x in own]) for own in shingles]
+                both = overlaps(*shingles).astype(np.int64)
+                similar = 100 * both >= percent * (sizes[0][:, None] + sizes[1] - both)
+                for own, least in zip(ids, smallest_ties(similar, *ids)):
+                    tied = own != least
+                    yield pa.RecordBatch.from_arrays([pa.array(own[tied]), pa.array(least[tied])], names=["a", "b"])
+
+    compared = pairs.join(first, "a").join(second, "b").select("a_sets", "b_sets")
+    return stored(compared.mapInArrow(run, "a long, b long"), "similar-sets")
 
 
 def verify(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -168,10 +257,10 @@ def link_documents(df: DataFrame, words: int = 5, percent: int = 80, key: str =
     summary = summarize_sets(df, words, key, text)
     common = summary.where("size = -1").select(F.inline("common")).groupBy("shingle").agg(F.sum("docs").alias("docs"))
     documents = summary.where("size >= 0").drop("common")
-    shared = index_prefixes(df, common, words, percent, key, text)
+    entries = index_prefixes(df, common, words, percent, key, text)
 
     owners = documents.where("size > 0").groupBy("set").agg(F.min(key).alias("owner"))
-    wanted = shared.select("set").distinct().join(owners, "set").select(F.col("owner").alias(key))
+    wanted = entries.select("set").distinct().join(owners, "set").select(F.col("owner").alias(key))
 
     def whole(batches):
         for _, sets in batched_sets(batches, key, text, words):
@@ -182,44 +271,17 @@ def link_documents(df: DataFrame, words: int = 5, percent: int = 80, key: str =
     texts = df.select(key, text).join(wanted, key, "left_semi")
     sets = stored(texts.mapInArrow(whole, "set long, shingles binary"), "whole-sets")
 
-    def comparable(a: str, b: str):
-        return F.least(a, b) * 100 >= F.greatest(a, b) * percent
-
-    leaders = shared.groupBy("set").agg(F.first("size").alias("leader_size"), F.first("matches").alias("leader_matches"))
-    ties = (
-        shared.where("set != leader")
-        .groupBy("set", "leader")
-        .agg(F.count("*").alias("n"), F.first("size").alias("size"), F.first("matches").alias("matches"))
-        .join(leaders.withColumnRenamed("set", "leader"), "leader")
-        # A shingle may have another leader, so half of the matches are enough here.
-        .where(comparable("size", "leader_size") & (F.col("n") * 2 >= F.least("matches", "leader_matches")))
-    )
-    ties = stored(ties.select(F.col("leader").alias("a"), F.col("set").alias("b")), "leader-pairs")
-    links = verify(ties, sets, percent)
-
-    groups = connected(links)
-    grouped = shared.join(groups, F.col("set") == F.col("node"), "left").select(
-        "shingle", "set", "size", "matches", F.coalesce("component", "set").alias("group")
-    )
-    # Within a shingle's documents, those of the largest group are only paired with the others.
-    counts = grouped.groupBy("shingle", "group").agg(F.count("*").alias("n"))
-    largest = counts.groupBy("shingle").agg(F.max_by("group", F.struct("n", "group")).alias("largest"), F.count("*").alias("groups"))
-    apart = grouped.join(largest.where("groups > 1"), "shingle")
-    apart = stored(apart, "groups-apart")
-    a = apart.where(F.col("group") != F.col("largest")).select("shingle", *[F.col(c).alias(f"a_{c}") for c in ("set", "size", "matches", "group")])
-    b = apart.select("shingle", "largest", *[F.col(c).alias(f"b_{c}") for c in ("set", "size", "matches", "group")])
-    once = (F.col("b_group") == F.col("largest")) | (F.col("a_set") < F.col("b_set"))
-    met = a.join(b, (a["shingle"] == b["shingle"]) & (F.col("a_group") != F.col("b_group")) & once & comparable("a_size", "b_size"))
-    pairs = (
-        met.groupBy(F.least("a_set", "b_set").alias("a"), F.greatest("a_set", "b_set").alias("b"))
-        .agg(F.count("*").alias("shared"), F.min(F.least("a_matches", "b_matches")).alias("needed"))
-        .where("shared >= needed")
-        .select("a", "b")
-        .join(ties, ["a", "b"], "left_anti")
-    )
-    more = verify(stored(pairs, "remaining-pairs"), sets, percent)
-    if not more.isEmpty():
-        groups = connected(links.unionAll(more))
+    links = tried = groups = None
+    fruitful = True
+    while fruitful:
+        met = meetings(entries, groups)
+        pairs = some_pairs(met, percent)
+        pairs = stored(pairs if tried is None else pairs.join(tried, ["a", "b"], "left_anti"), "pairs")
+        found = verify(pairs, sets, percent)
+        fruitful = found.count() > FRUITFUL * pairs.count()
+        links, tried = (found, pairs) if links is None else (links.unionAll(found), tried.unionAll(pairs))
+        groups = connected(links)
+    groups = connected(links.unionAll(compare_blocks(meetings(entries, groups), sets, percent)))
 
     placed = documents.join(groups, F.col("set") == F.col("node"), "left").withColumn(
         "group", F.when(F.col("size") > 0, F.coalesce("component", "set"))
