@@ -36,6 +36,8 @@ ENTRY_COST = 0.15
 TRIED, FRUITFUL = 4, 0.05
 #: Sets of one block, and shingles whose occurrences in two blocks are multiplied at a time.
 BLOCK, COLUMNS = 128, 8192
+#: Numbers in the outline of a set: how many of its shingles have each value of their last bits.
+OUTLINE = 256
 
 
 def batched_sets(batches, key: str, text: str, words: int):
@@ -199,6 +201,39 @@ def overlaps(a: list[np.ndarray], b: list[np.ndarray]) -> np.ndarray:
     return counts
 
 
+def may_be_similar(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
+    """Whether two blocks can hold similar sets, going by the outlines: two sets share at most the smaller of each number."""
+    sizes = b.sum(1)
+    for outline in a:
+        both = np.minimum(outline, b).sum(1)
+        if (100 * both >= percent * (outline.sum() + sizes - both)).any():
+            return True
+    return False
+
+
+def promising(pairs: DataFrame, blocks: DataFrame, percent: int) -> DataFrame:
+    """The pairs of blocks that outlines, much smaller than sets, don't rule out."""
+
+    def draw(batches):
+        for batch in batches:
+            drawn = []
+            for row in range(batch.num_rows):
+                sets = [np.frombuffer(x, np.uint64) for x in batch.column("sets")[row].values.field("shingles").to_pylist()]
+                counts = [np.bincount((s % np.uint64(OUTLINE)).astype(np.int64), minlength=OUTLINE) for s in sets]
+                drawn.append(np.array(counts, np.int32).tobytes())
+            yield pa.RecordBatch.from_arrays([batch.column("block"), pa.array(drawn, pa.binary())], names=["block", "outlines"])
+
+    def rule_out(batches):
+        for batch in batches:
+            sides = [[np.frombuffer(x, np.int32).reshape(-1, OUTLINE) for x in batch.column(f"{side}_outlines").to_pylist()] for side in "ab"]
+            left = pa.array([may_be_similar(a, b, percent) for a, b in zip(*sides)], pa.bool_())
+            yield pa.RecordBatch.from_arrays([batch.column(c).filter(left) for c in "ab"], names=["a", "b"])
+
+    outlines = stored(blocks.mapInArrow(draw, "block long, outlines binary"), "outlines")
+    first, second = (outlines.select(F.col("block").alias(side), F.col("outlines").alias(f"{side}_outlines")) for side in "ab")
+    return stored(pairs.join(first, "a").join(second, "b").mapInArrow(rule_out, "a long, b long"), "promising-pairs")
+
+
 def compare_blocks(met: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Links (a, b) that connect what is similar among all sets that meet in different groups."""
     near = met.groupBy("set").agg(F.min("largest").alias("near"))
@@ -208,7 +243,7 @@ def compare_blocks(met: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     blocks = stored(blocks, "set-blocks")
     entries = stored(met.select("shingle", "set").join(near, "set").select("shingle", "block").distinct(), "block-shingles")
     pairs = entries.withColumnRenamed("block", "a").join(entries.withColumnRenamed("block", "b"), "shingle").where("a <= b")
-    pairs = stored(pairs.select("a", "b").distinct(), "block-pairs")
+    pairs = promising(stored(pairs.select("a", "b").distinct(), "block-pairs"), blocks, percent)
     first, second = (blocks.select(F.col("block").alias(side), F.col("sets").alias(f"{side}_sets")) for side in "ab")
 
     def run(batches):
