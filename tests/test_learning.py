@@ -112,7 +112,8 @@ def test_cluster_assignments_are_settled(enc):
     std = x.std(ddof=1).replace(0, 1.0)
     z = ((x - x.mean()) / std).to_numpy()
     labels = rows.cluster.to_numpy()
-    centres = {c: z[labels == c].mean(axis=0) for c in np.unique(labels)}
+    weights = rows.encounters.to_numpy()  # departments count by their encounters
+    centres = {c: np.average(z[labels == c], axis=0, weights=weights[labels == c]) for c in np.unique(labels)}
     for point, label in zip(z, labels):
         dist = {c: float(np.sum((point - centre) ** 2)) for c, centre in centres.items()}
         assert dist[label] <= min(dist.values()) + 1e-9

@@ -29,9 +29,10 @@ def compare_to_target(df: DataFrame, col: str, target: float, target_name: str =
     return df.withColumn(target_name, t).withColumn(flag, F.col(col) >= t)
 
 
-def scale_measures(df: DataFrame, spec: Mapping[str, float]) -> DataFrame:
-    """Multiply measures by a factor, e.g. ``{'revenue': 1e-9}`` for billions."""
-    return df.withColumns({c: F.col(c) * F.lit(factor) for c, factor in spec.items()})
+def scale_measures(df: DataFrame, spec: Mapping[str, float], places: int | None = None) -> DataFrame:
+    """Multiply measures by a factor, e.g. ``{'revenue': 1e-9}`` for billions, and round them to ``places`` if given."""
+    scaled = {c: F.col(c) * F.lit(factor) for c, factor in spec.items()}
+    return df.withColumns(scaled if places is None else {c: F.round(v, places) for c, v in scaled.items()})
 
 
 def format_measures(df: DataFrame, spec: Mapping[str, int]) -> DataFrame:

@@ -16,21 +16,30 @@ from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import Imputer, OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardlens.functions.cleaning import charge_amount, readmission_flag
 from wardlens.plans.common import is_inpatient
 
 SEED = 7
+# A fit that takes this many steps hasn't settled and is an error.
+MOST_STEPS = 1000
+
+
+def _check_settled(steps: int) -> None:
+    if steps >= MOST_STEPS:
+        raise ArithmeticError(f"the fit did not settle within {MOST_STEPS} steps")
 
 
 def _features(categorical: list[str], numeric: list[str]) -> list:
     """Pipeline stages turning columns into one ``features`` vector."""
-    indexers = [
-        StringIndexer(inputCol=c, outputCol=f"{c}__idx", handleInvalid="keep", stringOrderType="alphabetAsc")
-        for c in categorical
-    ]
+    indexer = StringIndexer(
+        inputCols=categorical,
+        outputCols=[f"{c}__idx" for c in categorical],
+        handleInvalid="keep",
+        stringOrderType="alphabetAsc",
+    )
     encoder = OneHotEncoder(
         inputCols=[f"{c}__idx" for c in categorical],
         outputCols=[f"{c}__vec" for c in categorical],
@@ -40,7 +49,12 @@ def _features(categorical: list[str], numeric: list[str]) -> list:
     assembler = VectorAssembler(
         inputCols=[f"{c}__vec" for c in categorical] + [f"{c}__num" for c in numeric], outputCol="features"
     )
-    return [*indexers, encoder, imputer, assembler]
+    return [indexer, encoder, imputer, assembler]
+
+
+def _held_out(columns: list[str], fraction: float) -> Column:
+    """A fixed share of the rows, by a hash of these columns, so that rows alike in them fall on one side."""
+    return F.pmod(F.xxhash64(*columns), F.lit(1_000_000)) < fraction * 1_000_000
 
 
 def _modelling_rows(encounters: DataFrame) -> DataFrame:
@@ -61,18 +75,21 @@ def readmission_risk_scores(encounters: DataFrame, holdout_fraction: float = 0.2
     """Chance of a readmission for every encounter, from a logistic classifier.
 
     The label is a readmission flag above zero. The model is fitted on the
-    labelled rows outside a random hold-out; every encounter, labelled or
+    labelled rows outside a hold-out; every encounter, labelled or
     not, is scored. Columns: the encounter's identifying fields, its flag,
     ``risk_score`` (the predicted chance) and ``in_holdout``, which marks the
     labelled rows the model did not see.
     """
-    rows = _modelling_rows(encounters).withColumn("split", F.rand(SEED))
-    rows = rows.withColumn("in_holdout", F.col("readmission_flag").isNotNull() & (F.col("split") < holdout_fraction))
+    identity = ["patient_id", "admission_ts", "department", "admission_type", "payer", "readmission_flag"]
+    rows = _modelling_rows(encounters)
+    rows = rows.withColumn("in_holdout", F.col("readmission_flag").isNotNull() & _held_out(identity, holdout_fraction))
     labelled = rows.where(F.col("readmission_flag").isNotNull() & ~F.col("in_holdout")).withColumn(
         "label", (F.col("readmission_flag") > 0).cast("double")
     )
     stages = _features(["department", "admission_type", "payer"], ["age", "length_of_stay", "charge"])
-    model = Pipeline(stages=[*stages, LogisticRegression(maxIter=50, regParam=1e-4, elasticNetParam=0.0)]).fit(labelled)
+    classifier = LogisticRegression(maxIter=MOST_STEPS, regParam=1e-4, elasticNetParam=0.0)
+    model = Pipeline(stages=[*stages, classifier]).fit(labelled)
+    _check_settled(model.stages[-1].summary.totalIterations)
     scored = model.transform(rows)
     return scored.select(
         "patient_id",
@@ -90,16 +107,17 @@ def length_of_stay_prediction(encounters: DataFrame, holdout_fraction: float = 0
     """Predicted length of stay for every inpatient encounter.
 
     Least squares on age, department, payer and admission month (one-hot),
-    fitted on inpatient rows with a known, non-negative stay outside a random
+    fitted on inpatient rows with a known, non-negative stay outside a
     hold-out. Columns: identifying fields, the actual stay, ``predicted_stay``
     and ``in_holdout``.
     """
+    identity = ["patient_id", "admission_ts", "department", "payer", "age", "length_of_stay"]
     rows = _modelling_rows(encounters).where(is_inpatient()).withColumn(
         "admission_month", F.month("admission_ts").cast("string")
     )
     rows = rows.withColumn(
         "in_holdout",
-        F.col("length_of_stay").isNotNull() & (F.col("length_of_stay") >= 0) & (F.rand(SEED) < holdout_fraction),
+        F.col("length_of_stay").isNotNull() & (F.col("length_of_stay") >= 0) & _held_out(identity, holdout_fraction),
     )
     train = rows.where(F.col("length_of_stay").isNotNull() & (F.col("length_of_stay") >= 0) & ~F.col("in_holdout"))
     stages = _features(["department", "payer", "admission_month"], ["age"])
@@ -134,19 +152,23 @@ def department_profiles(encounters: DataFrame) -> DataFrame:
     )
 
 
-def department_profile_clusters(encounters: DataFrame, k: int = 4, max_iterations: int = 100) -> DataFrame:
+def department_profile_clusters(encounters: DataFrame, k: int = 4) -> DataFrame:
     """Cluster departments by monthly volume shares, mean stay, mean charge and size.
 
-    Features are standardized; k-means runs until no centre moves (or the
-    iteration cap). Departments are one row each, so the clustering works on
-    aggregated rows only. Columns: department, ``cluster`` and the profile.
+    Features are standardized; k-means runs until no centre moves. Departments
+    count by their encounters, and a missing mean stay or charge is that of all
+    departments. Departments are one row each and clustered in a fixed order in
+    one partition, so the result doesn't depend on how the data is partitioned. Columns: department, ``cluster`` and the profile.
     """
-    profiles = department_profiles(encounters).na.fill(0.0).withColumn("log_volume", F.log1p("encounters"))
+    profiles = department_profiles(encounters).withColumn("log_volume", F.log1p("encounters"))
+    means = profiles.agg(*[F.coalesce(F.avg(c), F.lit(0.0)).alias(c) for c in ("avg_stay", "avg_charge")]).first()
+    profiles = profiles.na.fill(means.asDict()).repartition(1).sortWithinPartitions("department")
     cols = [f"share_m{i:02d}" for i in range(1, 13)] + ["avg_stay", "avg_charge", "log_volume"]
     assembled = VectorAssembler(inputCols=cols, outputCol="raw").transform(profiles)
     scaled = StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True).fit(assembled).transform(assembled)
     n = scaled.count()
-    model = KMeans(k=max(1, min(k, n)), seed=SEED, maxIter=max_iterations, tol=0.0, initMode="k-means||").fit(scaled)
+    model = KMeans(k=max(1, min(k, n)), seed=SEED, maxIter=MOST_STEPS, tol=0.0, weightCol="encounters").fit(scaled)
+    _check_settled(model.summary.numIter)
     out = model.transform(scaled).withColumnRenamed("prediction", "cluster")
     return out.select("department", "cluster", "encounters", *cols[:-1])
 
@@ -154,8 +176,9 @@ def department_profile_clusters(encounters: DataFrame, k: int = 4, max_iteration
 def admissions_forecast(encounters: DataFrame, horizon_months: int = 12, damping: float = 0.25) -> DataFrame:
     """Monthly admissions per department for the months after the history.
 
-    Per department, over its months from first to last admission (months
-    without admissions count as 0):
+    The history of every department ends with the last month of the whole
+    table, so all forecasts cover the same months. Per department, from its
+    first admission on (months without admissions count as 0):
 
     * level - the mean of its last 12 months;
     * trend - the change of that mean against the 12 months before, per
@@ -173,7 +196,8 @@ def admissions_forecast(encounters: DataFrame, horizon_months: int = 12, damping
     monthly = rows.groupBy("department", F.trunc(F.to_date("admission_ts"), "month").alias("month_start")).agg(
         F.count(F.lit(1)).alias("n")
     )
-    span = monthly.groupBy("department").agg(F.min("month_start").alias("first"), F.max("month_start").alias("last"))
+    last = monthly.agg(F.max("month_start")).first()[0]
+    span = monthly.groupBy("department").agg(F.min("month_start").alias("first")).withColumn("last", F.lit(last).cast("date"))
     calendar = span.select(
         "department", "last",
         F.explode(F.sequence("first", "last", F.expr("INTERVAL 1 MONTH"))).alias("month_start"),

@@ -48,10 +48,10 @@ def charges_stay_regression(encounters: DataFrame) -> DataFrame:
 def satisfaction_wait_model(encounters: DataFrame, max_iterations: int = 50, tolerance: float = 1e-10) -> DataFrame:
     """Maximum-likelihood logistic fit of a satisfied answer on waiting time.
 
-    Newton's method: every iteration is one distributed aggregate of the
-    gradient and the 2x2 Hessian over the labelled rows; only those five sums
-    reach the driver. The labelled rows are cut from their lineage once, to
-    the session's checkpoint folder, so iterations re-read a compact table.
+    The answers are first counted per waiting time, in one scan. Newton's
+    method then works on those counts: every iteration is one aggregate of the
+    gradient and the 2x2 Hessian, and only those five sums reach the driver. A
+    fit that doesn't settle within ``max_iterations`` raises an error.
     When the labels are separated by waiting time (or only one label occurs)
     no maximum exists, and the coefficients are null.
     """
@@ -59,17 +59,18 @@ def satisfaction_wait_model(encounters: DataFrame, max_iterations: int = 50, tol
     labelled = encounters.select(answer().alias("a"), F.col("waiting_minutes").alias("x")).where(
         F.col("a").isin("yes", "no") & F.col("x").isNotNull()
     ).select(F.when(F.col("a") == "yes", 1.0).otherwise(0.0).alias("y"), "x")
+    labelled = labelled.groupBy("x", "y").agg(F.count(F.lit(1)).alias("c"))
     ensure_checkpoint_dir(spark)
     labelled = labelled.checkpoint(eager=True)
 
     bounds = labelled.agg(
-        F.count(F.lit(1)).alias("n"),
+        F.coalesce(F.sum("c"), F.lit(0)).alias("n"),
         F.min(F.when(F.col("y") == 1.0, F.col("x"))).alias("min1"),
         F.max(F.when(F.col("y") == 1.0, F.col("x"))).alias("max1"),
         F.min(F.when(F.col("y") == 0.0, F.col("x"))).alias("min0"),
         F.max(F.when(F.col("y") == 0.0, F.col("x"))).alias("max0"),
-        F.avg("y").alias("ybar"),
-        F.avg("x").alias("xbar"),
+        F.try_divide(F.sum(F.col("y") * F.col("c")), F.sum("c")).alias("ybar"),
+        F.try_divide(F.sum(F.col("x") * F.col("c")), F.sum("c")).alias("xbar"),
         F.stddev_pop("x").alias("xsd"),
     ).first()
     n = bounds["n"]
@@ -94,30 +95,32 @@ def satisfaction_wait_model(encounters: DataFrame, max_iterations: int = 50, tol
         w = p * (F.lit(1.0) - p)
         r = F.col("y") - p
         s = labelled.agg(
-            F.sum(r).alias("g0"),
-            F.sum(r * z).alias("g1"),
-            F.sum(w).alias("h00"),
-            F.sum(w * z).alias("h01"),
-            F.sum(w * z * z).alias("h11"),
+            F.sum(F.col("c") * r).alias("g0"),
+            F.sum(F.col("c") * r * z).alias("g1"),
+            F.sum(F.col("c") * w).alias("h00"),
+            F.sum(F.col("c") * w * z).alias("h01"),
+            F.sum(F.col("c") * w * z * z).alias("h11"),
         ).first()
         det = s["h00"] * s["h11"] - s["h01"] * s["h01"]
         if det <= 0:
-            return spark.createDataFrame([(n, None, None, None)], schema)
+            raise ArithmeticError("the fit is too ill-conditioned to go on")
         d0 = (s["h11"] * s["g0"] - s["h01"] * s["g1"]) / det
         d1 = (s["h00"] * s["g1"] - s["h01"] * s["g0"]) / det
         b0, b1 = b0 + d0, b1 + d1
         if abs(d0) + abs(d1) < tolerance:
             break
+    else:
+        raise ArithmeticError(f"the fit did not settle within {max_iterations} iterations")
     slope = b1 / xsd
     intercept = b0 - slope * xbar
     eta = F.lit(intercept) + F.lit(slope) * F.col("x")
     # Negative log-likelihood of one row, written to stay finite for large |eta|.
     nll = F.log1p(F.exp(-F.abs(eta))) + F.greatest(eta, F.lit(0.0)) - F.col("y") * eta
     return labelled.agg(
-        F.count(F.lit(1)).alias("rows"),
+        F.sum("c").alias("rows"),
         F.lit(intercept).alias("intercept"),
         F.lit(slope).alias("minutes_coefficient"),
-        F.avg(nll).alias("log_loss"),
+        (F.sum(nll * F.col("c")) / F.sum("c")).alias("log_loss"),
     )
 
 

@@ -18,6 +18,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from wardlens.sources.csv_files import WRITE_OPTIONS
 from wardlens.functions.bands import band_by_ranges, band_position
 from wardlens.functions.calendar import month_start, year_month
 from wardlens.operators.periods import daily_measures, day_range, period_days
@@ -385,7 +386,7 @@ def serve_report_requests(requests: DataFrame, encounters: DataFrame, out_dir: s
                         df.repartition("request_id")
                         .write.mode("errorifexists")
                         .partitionBy("request_id")
-                        .csv(f"{run}/{name}", header=True, escape='"')
+                        .csv(f"{run}/{name}", **WRITE_OPTIONS)
                     )
                     n = df.groupBy("request_id").agg(F.count(F.lit(1)).alias("row_count"))
                     count = (

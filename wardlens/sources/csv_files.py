@@ -10,17 +10,23 @@ from pyspark.sql import functions as F
 from wardlens.functions.cleaning import null_if_missing_token
 from wardlens.schema import ENCOUNTER_SCHEMA, EXPORT_HEADERS
 
-# Date formats accepted in exported files, tried in this order.
-DATE_FORMATS = ["yyyy-MM-dd HH:mm:ss", "yyyy-MM-dd", "M/d/yyyy"]
+# Date formats accepted in exported files besides ``yyyy-MM-dd HH:mm:ss``, tried in this order.
+DATE_FORMATS = ["yyyy-MM-dd", "M/d/yyyy"]
+
+# Spark's CSV writer would otherwise strip the outer spaces of keys, which are compared as stored.
+WRITE_OPTIONS = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 
 def parse_timestamp(text: Column, formats: Sequence[str] = DATE_FORMATS) -> Column:
-    """A zone-less timestamp from text in one of ``formats``; null if none fits.
+    """A zone-less timestamp from text with a time of day or a date in one of ``formats``; null if none fits.
+
+    No value passes through the session's time zone, so a time that a change
+    to summer time skips there stays as written.
 
     Impossible dates such as ``2019-02-30`` give null rather than rolling over.
     """
-    parsed = [F.try_to_timestamp(text, F.lit(fmt)).cast("timestamp_ntz") for fmt in formats]
-    return F.coalesce(*parsed)
+    timed = F.when(text.rlike(r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"), text.try_cast("timestamp_ntz"))
+    return F.coalesce(timed, *[F.try_to_date(text, fmt).cast("timestamp_ntz") for fmt in formats])
 
 
 def read_encounters_csv(spark: SparkSession, path: str, date_formats: Sequence[str] = DATE_FORMATS) -> DataFrame:
@@ -62,4 +68,4 @@ def write_report_csv(df: DataFrame, path: str, order_by: Sequence[str | Column]
         out = out.withColumn(ordinal, F.row_number().over(w) - 1).select(ordinal, *df.columns)
     if order_by:
         out = out.sortWithinPartitions(*order_by)
-    out.write.mode("errorifexists").csv(path, header=True, escape='"')
+    out.write.mode("errorifexists").csv(path, **WRITE_OPTIONS)
