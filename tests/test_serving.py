@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 import tempfile
+from pathlib import Path
 
 from conftest import assert_same_rows, rows_of_spark
 from wardlens.plans import sections
@@ -37,6 +39,12 @@ def _requests(spark):
     return spark.createDataFrame(rows, schema)
 
 
+def lines_of(folder: str) -> list[str]:
+    """The lines of a folder's single part file, floats cut to ten digits."""
+    (part,) = Path(folder).glob("part-*")
+    return [re.sub(r"\d+\.\d+(E-?\d+)?", lambda m: f"{float(m[0]):.10g}", line) for line in part.read_text().splitlines()]
+
+
 def test_each_request_gets_its_section_rows(spark, small_dir):
     enc = read_encounters(spark, small_dir)
     out = tempfile.mkdtemp(prefix="wardlens-serve-")
@@ -56,6 +64,24 @@ def test_each_request_gets_its_section_rows(spark, small_dir):
             got = spark.read.csv(f"{runs[rid]}/{name}", header=True, inferSchema=True).where(f"request_id = {rid}").drop("request_id")
             assert counts[(rid, name)] == expected.count(), (rid, name)
             assert_same_rows(rows_of_spark(got.select(*expected.columns)), rows_of_spark(expected))
+            assert lines_of(f"{runs[rid]}/{name}/request_id={rid}") == lines_of(f"{single}/{name}"), (rid, name)
+        for name, _ in sections.SECTION_FIGURES[section]:
+            expected = spark.read.csv(f"{single}/figures/{name}", header=True, inferSchema=True)
+            got = spark.read.csv(f"{runs[rid]}/figures/{name}/request_id={rid}", header=True, inferSchema=True)
+            assert got.columns == expected.columns, (rid, name)
+            assert_same_rows(rows_of_spark(got), rows_of_spark(expected))
+
+
+def test_exports_without_rows_are_files_with_a_header(spark, small_dir):
+    enc = read_encounters(spark, small_dir).where("admission_type = 'OUTPATIENT'")
+    day = enc.where("admission_ts = date_trunc('day', admission_ts)").selectExpr("to_date(min(admission_ts))").first()[0]
+    # A made-up request for a single day without inpatients.
+    row = (31, "Operating Performance", day, day, None, None, None, dt.datetime(2021, 1, 1))
+    out = tempfile.mkdtemp(prefix="wardlens-serve-")
+    served = serve_report_requests(spark.createDataFrame([row], _requests(spark).schema), enc, out)
+    assert {r.export_name: r.row_count for r in served.collect()}["inpatient_stays_by_payer.csv"] == 0
+    run = read_manifest(spark, out).first().run
+    assert lines_of(f"{run}/inpatient_stays_by_payer.csv/request_id=31") == ["payer,inpatient_days,share_pct"]
 
 
 def test_invalid_requests_write_nothing_and_rerun_redoes_nothing(spark, small_dir):

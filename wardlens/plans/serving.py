@@ -5,14 +5,15 @@ work is not a loop over requests: for each export, the encounter rows are
 reduced in one scan to one row per admission day and group (additive
 measures only), each request is expanded into its days, and one equi-join
 plus one aggregation yields that export for every request of the section.
-The exports are written partitioned by ``request_id``, so each request's
-files stay apart, and a manifest records the requests that are done (and
+The headline figures of each request are found the same way. Everything is
+written partitioned by ``request_id``, so each request's files stay apart, and
+a manifest records the requests that are done (and
 the run folder holding them), so a rerun after a stop skips them.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -22,9 +23,10 @@ from wardlens.sources.csv_files import WRITE_OPTIONS
 from wardlens.functions.bands import band_by_ranges, band_position
 from wardlens.functions.calendar import month_start, year_month
 from wardlens.operators.periods import daily_measures, day_range, period_days
-from wardlens.plans.common import answer, charge, is_inpatient, is_outpatient
+from wardlens.plans.common import answer, charge, flag, is_inpatient, is_outpatient
+from wardlens.plans.operations import occupancy_band
 from wardlens.plans.requests import validate_report_requests
-from wardlens.plans.sections import SECTION_EXPORTS, TEXT_PERCENT_EXPORTS, percent_text
+from wardlens.plans.sections import SECTION_EXPORTS, SECTION_FIGURES, TEXT_PERCENT_EXPORTS, Export, percent_text
 from wardlens.schema import (
     COST_AGE_RANGES,
     DEFAULT_BED_CAPACITY,
@@ -295,8 +297,110 @@ def _revenue_by_age_group(enc, days, params):
     return full.select("request_id", F.inline(bands))
 
 
+# Headline figures: one row per request, also for a period without rows.
+
+
+def _period_totals(enc, days, params, measures):
+    return params.join(request_totals(enc, days, [], measures), "request_id", "left")
+
+
+def _period_length() -> Column:
+    return F.datediff("end_date", "start_date") + 1
+
+
+def _with_count(name: str, value: Column) -> dict[str, Column]:
+    """The measures that give a mean: the values' sum and how many there are."""
+    return {name: value, f"{name}_n": _flag(value.isNotNull())}
+
+
+def _mean(name: str) -> Column:
+    return F.try_divide(F.col(name).cast("double"), F.col(f"{name}_n"))
+
+
+def _patient_kpis(enc, days, params):
+    t = _period_totals(enc, days, params, {"rows": _one(), **_with_count("age", F.col("age"))})
+    total = F.coalesce(F.col("rows"), F.lit(0)).cast("bigint")
+    return t.select(
+        "request_id",
+        total.alias("total_patients"),
+        (total / _period_length()).alias("avg_patients_per_day"),
+        _mean("age").alias("avg_age"),
+    )
+
+
+def _operating_kpis(enc, days, params):
+    rows = enc.withColumns({"flag": flag(), "charge": charge()})
+    measures = {
+        **_with_count("los", F.col("length_of_stay")),
+        **_with_count("flags", F.col("flag")),
+        **_with_count("cost", F.col("charge")),
+    }
+    return _period_totals(rows, days, params, measures).select(
+        "request_id",
+        _mean("los").alias("avg_length_of_stay"),
+        (_mean("flags") * F.lit(100.0)).alias("readmission_rate_pct"),
+        _mean("cost").alias("avg_treatment_cost"),
+    )
+
+
+def _bed_occupancy(enc, days, params):
+    t = _period_totals(enc.where(is_inpatient()), days, params, {"los": F.col("length_of_stay")})
+    t = t.select(
+        "request_id",
+        F.coalesce(F.col("los"), F.lit(0.0)).alias("inpatient_bed_days"),
+        (F.col("bed_capacity").cast("bigint") * _period_length()).alias("available_bed_days"),
+    )
+    pct = F.try_divide(F.col("inpatient_bed_days"), F.col("available_bed_days").cast("double")) * F.lit(100.0)
+    return t.withColumn("occupancy_pct", pct).withColumn("occupancy_band", occupancy_band(F.col("occupancy_pct")))
+
+
+def _strict_answers() -> dict[str, Column]:
+    return {"yes": _flag(F.col("satisfaction") == "Yes"), "answered": _flag(F.col("satisfaction").isNotNull())}
+
+
+def _strict_rate() -> Column:
+    return (F.try_divide(F.col("yes"), F.col("answered")) * F.lit(100.0)).alias("satisfaction_rate_pct")
+
+
+def _satisfaction_kpis(enc, days, params):
+    t = _period_totals(enc, days, params, {**_strict_answers(), **_with_count("wait", F.col("waiting_minutes"))})
+    return t.select("request_id", _strict_rate(), _mean("wait").alias("avg_waiting_minutes"))
+
+
+def _top_satisfaction_department(enc, days, params):
+    t = request_totals(enc, days, ["department"], _strict_answers()).select("request_id", "department", _strict_rate())
+    rated = t.where(F.col("satisfaction_rate_pct").isNotNull()).withColumn("rank", _rank("satisfaction_rate_pct"))
+    return rated.where(F.col("rank") == 1).drop("rank")
+
+
+def _financial_kpis(enc, days, params):
+    rows = enc.withColumn("charge", charge())
+    measures = {
+        "revenue": F.col("charge"),
+        "inpatient": F.when(is_inpatient(), F.col("charge")),
+        "los": F.when(is_inpatient(), F.col("length_of_stay")),
+        "outpatient": F.when(is_outpatient(), F.col("charge")),
+        "visits": _flag(is_outpatient()),
+    }
+    return _period_totals(rows, days, params, measures).select(
+        "request_id",
+        (_money("revenue") / F.lit(1e9)).alias("total_revenue_billions"),
+        F.try_divide(_money("inpatient"), F.col("los")).alias("revenue_per_inpatient_day"),
+        F.try_divide(_money("outpatient"), F.col("visits")).alias("revenue_per_outpatient_visit"),
+    )
+
+
 Builder = Callable[[DataFrame, DataFrame, DataFrame], DataFrame]
 
+REQUEST_FIGURES: dict[str, Builder] = {
+    "patient_kpis": _patient_kpis,
+    "operating_kpis": _operating_kpis,
+    "bed_occupancy": _bed_occupancy,
+    "satisfaction_kpis": _satisfaction_kpis,
+    "top_satisfaction_department": _top_satisfaction_department,
+    "financial_kpis": _financial_kpis,
+}
+
 REQUEST_EXPORTS: dict[str, Builder] = {
     "patients_data.csv": _patients_data,
     "patients_per_department_display.csv": _patients_per_department,
@@ -334,9 +438,11 @@ def request_parameters(requests: DataFrame) -> DataFrame:
     )
 
 
-def section_exports_for_requests(encounters: DataFrame, params: DataFrame, section: str) -> dict[str, DataFrame]:
-    """Each export of ``section`` for every request in ``params``, keyed by export name."""
-    days = period_days(params, within=day_range(encounters))
+def section_exports_for_requests(encounters: DataFrame, days: DataFrame, params: DataFrame, section: str) -> dict[str, DataFrame]:
+    """Each export of ``section`` for every request in ``params``, keyed by export name.
+
+    ``days`` lists the days of each request's period (see ``period_days``).
+    """
     out = {}
     for export in SECTION_EXPORTS[section]:
         df = REQUEST_EXPORTS[export.name](encounters, days, params)
@@ -344,6 +450,27 @@ def section_exports_for_requests(encounters: DataFrame, params: DataFrame, secti
     return out
 
 
+def write_per_request(df: DataFrame, params: DataFrame, path: str, order_by: Sequence[Column] = ()) -> None:
+    """Write one headed CSV file per request under ``path``, its rows in the given order.
+
+    Spark's CSV writer makes no file for a partition value without rows, so
+    the header is a line of its own for every request in ``params``, sorted
+    before the request's rows.
+    """
+    columns = [c for c in df.columns if c != "request_id"]
+    headers = params.select("request_id", F.lit(False).alias("is_row"))
+    lines = df.withColumn("is_row", F.lit(True)).unionByName(headers, allowMissingColumns=True)
+    line = F.when(F.col("is_row"), F.to_csv(F.struct(*columns), WRITE_OPTIONS)).otherwise(F.lit(",".join(columns)))
+    (
+        lines.repartition("request_id")
+        .sortWithinPartitions("request_id", "is_row", *order_by)
+        .select("request_id", line.alias("line"))
+        .write.mode("errorifexists")
+        .partitionBy("request_id")
+        .text(path)
+    )
+
+
 MANIFEST_SCHEMA = "request_id bigint, export_name string, row_count bigint, run string"
 
 
@@ -356,11 +483,12 @@ def read_manifest(spark: SparkSession, out_dir: str) -> DataFrame:
 
 
 def serve_report_requests(requests: DataFrame, encounters: DataFrame, out_dir: str) -> DataFrame:
-    """Write every valid request's section exports; return (request_id, export_name, row_count).
+    """Write every valid request's section figures and exports; return (request_id, export_name, row_count).
 
     Requests are validated first; invalid ones write nothing. Each run writes
-    into a new folder ``<out_dir>/run-.../<export name>/request_id=<id>/`` and,
-    once a section's exports are written, appends them to the manifest
+    into a new folder ``<out_dir>/run-.../<export name>/request_id=<id>/``, with
+    the headline figures in ``<out_dir>/run-.../figures/<report>/request_id=<id>/``.
+    An export without rows is a file with only its header. Once a section's exports are written, appends them to the manifest
     ``<out_dir>/_manifest``. Requests already in the manifest are not redone;
     a request stopped half-way is redone in the next run's folder. Nothing
     is ever deleted or replaced: the manifest says which folder to read.
@@ -372,22 +500,20 @@ def serve_report_requests(requests: DataFrame, encounters: DataFrame, out_dir: s
     done = read_manifest(spark, out_dir).groupBy("request_id").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= 5)
     todo = request_parameters(requests).join(valid, "request_id", "left_semi").join(done, "request_id", "left_anti")
     todo = todo.persist()
+    span = day_range(encounters)
     try:
         for section in SECTION_EXPORTS:
             params = todo.where(F.col("section") == section)
             if params.isEmpty():
                 continue
 
-            def write(item: tuple[str, DataFrame], params: DataFrame = params) -> DataFrame:
-                name, df = item
+            days = period_days(params, within=span)
+
+            def write(export: Export, df: DataFrame, params: DataFrame = params) -> DataFrame:
+                name = export.name
                 df = df.persist()
                 try:
-                    (
-                        df.repartition("request_id")
-                        .write.mode("errorifexists")
-                        .partitionBy("request_id")
-                        .csv(f"{run}/{name}", **WRITE_OPTIONS)
-                    )
+                    write_per_request(df, params, f"{run}/{name}", export.sort_columns())
                     n = df.groupBy("request_id").agg(F.count(F.lit(1)).alias("row_count"))
                     count = (
                         params.select("request_id")
@@ -405,11 +531,18 @@ def serve_report_requests(requests: DataFrame, encounters: DataFrame, out_dir: s
                 finally:
                     df.unpersist()
 
-            # A section's exports are independent jobs; submitted together they
-            # share the cluster. The manifest is appended only once all are written.
-            exports = list(section_exports_for_requests(encounters, params, section).items())
-            with ThreadPoolExecutor(max_workers=len(exports)) as pool:
-                counts = list(pool.map(write, exports))
+            # A section's figures and exports are independent jobs; submitted together
+            # they share the cluster. The manifest is appended only once all are written.
+            exports = section_exports_for_requests(encounters, days, params, section)
+            figures = [name for name, _ in SECTION_FIGURES[section]]
+            with ThreadPoolExecutor(max_workers=len(exports) + len(figures)) as pool:
+                shown = [
+                    pool.submit(write_per_request, REQUEST_FIGURES[f](encounters, days, params), params, f"{run}/figures/{f}")
+                    for f in figures
+                ]
+                counts = list(pool.map(write, SECTION_EXPORTS[section], exports.values()))
+                for f in shown:
+                    f.result()
             written = counts[0]
             for c in counts[1:]:
                 written = written.unionByName(c)
