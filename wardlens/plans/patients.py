@@ -72,7 +72,8 @@ def repeat_admission_within_30_days(encounters: DataFrame, horizon_days: int = H
     discharges = index.select("patient_id", "discharge_ts").distinct().withColumn("day", F.to_date("discharge_ts"))
     discharge_days = discharges.select("patient_id", "day").distinct()
     days = admission_days.join(discharge_days, ["patient_id", "day"], "full")
-    later = Window.partitionBy("patient_id").orderBy("day").rowsBetween(1, Window.unboundedFollowing)
+    # From the last day backwards, so the minimum runs along instead of being found anew for each day.
+    later = Window.partitionBy("patient_id").orderBy(F.desc("day")).rowsBetween(Window.unboundedPreceding, -1)
     days = days.withColumn("next_first_ts", F.min("first_ts").over(later))
     horizon_end = F.col("discharge_ts") + F.make_dt_interval(F.lit(horizon_days))
     followed = discharges.join(days, ["patient_id", "day"]).select(
