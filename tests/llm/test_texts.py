@@ -2,13 +2,13 @@
 
 import random
 
-import numpy as np
 from helpers import documents, prose
 from pyspark.sql import functions as F
 
+from wardlens.llm import language_model
 from wardlens.llm.chat_format import CONTROL, format_conversations, read_back
 from wardlens.llm.hash_shards import assign_shards, write_shards
-from wardlens.llm.language_model import CLASSES, judge_quality, kneser_ney
+from wardlens.llm.language_model import BITS, Model, count_grams, judge_quality
 from wardlens.llm.page_text import add_page_text, visible_text
 
 
@@ -81,10 +81,23 @@ def test_odd_pages(spark):
     assert "".join(found[5].split()) == "abcd" and found[7].endswith("deep")
 
 
-def test_probabilities_sum_to_one():
-    counts = np.random.default_rng(1).poisson(0.3, CLASSES**3)
-    chances = np.exp(kneser_ney(counts)).reshape(-1, CLASSES)
-    assert np.allclose(chances.sum(1), 1) and (chances > 0).all()
+def test_probabilities_sum_to_one(spark):
+    counts = count_grams(documents(spark, [prose(i, 60) for i in range(20)] + ["", None]))
+    context = counts.orderBy(F.desc("n"), "gram").first().gram >> BITS
+    model = Model(counts)
+    for start in (context, 77):  # a context that was seen, and one that wasn't
+        after = spark.range(2**BITS).select((F.col("id") + F.lit(start << BITS)).alias("gram"))
+        total, least = model.chances(after).agg(F.sum("chance"), F.min("chance")).first()
+        assert abs(total - 1) < 1e-9 and least > 0
+
+
+def test_rare_grams_cost_the_same_as_common_ones(spark, monkeypatch):
+    table = documents(spark, [prose(i, 50) for i in range(30)] * 2)
+    trusted = table.select("doc_id")
+    whole = {r.doc_id: r.perplexity for r in judge_quality(table, trusted).collect()}
+    monkeypatch.setattr(language_model, "COMMON", 20)
+    joined = {r.doc_id: r.perplexity for r in judge_quality(table, trusted).collect()}
+    assert len(whole) == 60 and all(abs(whole[k] / joined[k] - 1) < 1e-5 for k in whole)
 
 
 def test_junk_goes_and_prose_stays(spark):
