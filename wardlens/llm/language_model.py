@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from wardlens.llm.tables import map_batches, stored
 
-#: Characters of an n-gram, and the bits that each takes: those beyond the first 4096 of Unicode share numbers.
+#: Characters of an n-gram, and the bits that each takes: digits count as one, and those beyond the first 4096 of Unicode share numbers.
 ORDER, BITS = 5, 12
 #: N-grams whose costs go to every task (12 bytes each).
 COMMON = 2**18
@@ -46,6 +46,7 @@ def grams_of(texts: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     for first in range(0, len(chars), WINDOW):
         lead = min(first, before)
         codes = chars[first - lead : first + WINDOW]
+        codes = np.where((codes >= ord("0")) & (codes <= ord("9")), ord("0"), codes)
         codes = ((codes ^ (codes >> BITS)) & (2**BITS - 1)).astype(np.int64)
         grams = codes.copy()
         for back in range(1, ORDER):
