@@ -214,7 +214,8 @@ def judge_quality(
     learned = scores.join(known, F.col(key) == F.col("_trusted"), "left_semi").where("chars > 0")
     # The language "" stands for all trusted documents together.
     learned = learned.where("lang is not null and lang != ''").unionAll(learned.withColumn("lang", F.lit("")))
-    middles = learned.where("not taught").groupBy("lang").agg(F.percentile_approx("surprise", 0.5).alias("middle"))
+    # Stored, so that Spark knows how small the table is and joins it without moving the scores by language.
+    middles = stored(learned.where("not taught").groupBy("lang").agg(F.percentile_approx("surprise", 0.5).alias("middle")), "middles")
     deviation = (F.col("surprise") - F.col("middle")) * F.sqrt("chars")
     limits = (
         learned.join(middles, "lang")
