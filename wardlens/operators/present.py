@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardlens.functions.formatting import format_fixed
@@ -35,6 +35,6 @@ def scale_measures(df: DataFrame, spec: Mapping[str, float], places: int | None
     return df.withColumns(scaled if places is None else {c: F.round(v, places) for c, v in scaled.items()})
 
 
-def format_measures(df: DataFrame, spec: Mapping[str, int]) -> DataFrame:
-    """Replace measures by fixed-decimal text, e.g. ``{'share_pct': 2}``."""
-    return df.withColumns({c: format_fixed(F.col(c), places) for c, places in spec.items()})
+def format_measures(df: DataFrame, spec: Mapping[str, int | Callable[[Column], Column]]) -> DataFrame:
+    """Replace measures by text: with a number of decimals, or as a function such as ``format_money`` writes them."""
+    return df.withColumns({c: how(F.col(c)) if callable(how) else format_fixed(F.col(c), how) for c, how in spec.items()})

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -29,27 +31,52 @@ def parse_timestamp(text: Column, formats: Sequence[str] = DATE_FORMATS) -> Colu
     return F.coalesce(timed, *[F.try_to_date(text, fmt).cast("timestamp_ntz") for fmt in formats])
 
 
-def read_encounters_csv(spark: SparkSession, path: str, date_formats: Sequence[str] = DATE_FORMATS) -> DataFrame:
+def files_by_header(spark: SparkSession, path: str) -> list[list[str]]:
+    """The files under ``path``, those with the same header line together."""
+    lines = spark.read.text(path).select("value", "_metadata.file_path", "_metadata.file_block_start")
+    # The task that reads the start of a file meets its lines in order.
+    lines = lines.withColumn("place", F.monotonically_increasing_id())
+    first = F.min_by("value", "place")
+    headers = lines.where("file_block_start = 0").groupBy("file_path").agg(first.alias("header"))
+    layouts = headers.groupBy("header").agg(F.sort_array(F.collect_list("file_path")).alias("files")).orderBy("header")
+    return [[unquote(f) for f in row.files] for row in layouts.collect()]
+
+
+def read_encounters_csv(
+    spark: SparkSession, path: str, date_formats: Sequence[str] = DATE_FORMATS, strict_dates: bool = True, multi_line: bool = False
+) -> DataFrame:
     """Load headed encounter CSV files as the raw encounter table.
 
-    Every field is read as text and columns are bound by header name, so
-    files with reordered or extra columns load the same. Missing-value tokens
-    become null; numbers that do not parse become null; charges stay text, as
-    in the stored table, for the cleaning rules to judge.
+    Every field is read as text and columns are bound by each file's own
+    header, so files with reordered, missing or extra columns load together.
+    Missing-value tokens become null; numbers that do not parse become null;
+    charges stay text, as in the stored table, for the cleaning rules to judge.
+
+    A date that no format fits raises an error when the rows are read, since
+    its row would silently leave every report; with ``strict_dates=False`` it
+    becomes null. ``multi_line`` allows line breaks inside quoted fields, at
+    the price of reading each file in one task.
     """
-    raw = spark.read.csv(path, header=True, inferSchema=False, escape='"', multiLine=False, enforceSchema=False)
-    cols = []
-    for header, name in EXPORT_HEADERS.items():
-        dtype = ENCOUNTER_SCHEMA[name].dataType.simpleString()
-        text = null_if_missing_token(F.col(f"`{header}`")) if header in raw.columns else F.lit(None).cast("string")
-        if dtype == "timestamp_ntz":
-            value = parse_timestamp(text, date_formats)
-        elif dtype == "string":
-            value = text
-        else:
-            value = text.try_cast(dtype)
-        cols.append(value.alias(name))
-    return raw.select(*cols)
+
+    def encounters(source: str | list[str]) -> DataFrame:
+        raw = spark.read.csv(source, header=True, inferSchema=False, escape='"', multiLine=multi_line, enforceSchema=False)
+        cols = []
+        for header, name in EXPORT_HEADERS.items():
+            dtype = ENCOUNTER_SCHEMA[name].dataType.simpleString()
+            text = null_if_missing_token(F.col(f"`{header}`")) if header in raw.columns else F.lit(None).cast("string")
+            if dtype == "timestamp_ntz":
+                value = parse_timestamp(text, date_formats)
+                if strict_dates:
+                    unread = F.raise_error(F.concat(F.lit(f"Unreadable date in {header}: "), text))
+                    value = F.when(text.isNotNull() & value.isNull(), unread).otherwise(value)
+            elif dtype == "string":
+                value = text
+            else:
+                value = text.try_cast(dtype)
+            cols.append(value.alias(name))
+        return raw.select(*cols)
+
+    return reduce(DataFrame.unionAll, map(encounters, files_by_header(spark, path) or [path]))
 
 
 def write_report_csv(df: DataFrame, path: str, order_by: Sequence[str | Column] = (), ordinal: str | None = None) -> None:
