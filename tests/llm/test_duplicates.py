@@ -2,6 +2,7 @@
 
 import hashlib
 import random
+import re
 from collections import Counter
 from itertools import combinations
 
@@ -9,6 +10,7 @@ import numpy as np
 import pytest
 from helpers import documents, prose
 
+from corpus_pipeline import cut_repeated_passages
 from wardlens.llm.exact_copies import find_copies, golomb_decode, golomb_encode
 from wardlens.llm.near_vectors import link_vectors
 from wardlens.llm.repeated_passages import remove_repeated
@@ -104,6 +106,36 @@ def test_repeated_passages_equal_brute_force(spark, together):
     assert remove_repeated(documents(spark, []), length).count() == 0
 
 
+@pytest.mark.parametrize("together", [1, 20_000])
+def test_repeated_runs_of_words_equal_brute_force(spark, together):
+    words, shared = 6, prose(5, 30).split(" ")
+    texts = [prose(20 + i, 15) + " " + " \n"[i % 2] + " ".join(shared[i : i + 4 + i]) + "\t" + prose(50 + i, 10) for i in range(12)]
+    texts += [None, "", " ", "a b c d e", "x " * 40, "y y y y y y", "é ü " * 9, prose(7, 12), prose(7, 12) + "s", "a b c d e f", "b a b c d e g"]
+    data = [(t or "").encode() for t in texts]
+    places = [[m.span() for m in re.finditer(rb"\S+", t)] for t in data]
+    runs = [[tuple(t[a:b] for a, b in p[k : k + words]) for k in range(len(p) - words + 1)] for t, p in zip(data, places)]
+    counts = Counter(run for own in runs for run in own)
+    rows = {r.doc_id: r for r in remove_repeated(documents(spark, texts), 10_000, together=together, words=words).collect()}
+    for i, t in enumerate(data):
+        gone = np.zeros(len(t), bool)
+        for k, run in enumerate(runs[i]):
+            if counts[run] > 1:
+                gone[places[i][k][0] : places[i][k + words - 1][1]] = True
+        assert bytes(rows[i].kept_bytes) == np.frombuffer(t, np.uint8)[~gone].tobytes()
+    assert sum(n > 1 for n in counts.values()) > 20
+
+
+def test_pipeline_cuts_short_passages_of_over_50_words(spark):
+    passage = " ".join(w[:4] + str(i) for i, w in enumerate(prose(1, 51).split(" ")))
+    fifty = " ".join(w[:3] + str(i) for i, w in enumerate(prose(2, 50).split(" ")))
+    unspaced = "".join(chr(0x4E00 + k * k % 997) for k in range(140))
+    assert len(passage) < 400 < len(unspaced.encode())
+    texts = [f"{prose(10 * i, 80)} {p} {prose(10 * i + 1, 80)}" for i, p in enumerate([passage, passage, fifty, fifty, unspaced, unspaced])]
+    left = {r.doc_id: r.text for r in cut_repeated_passages(spark, documents(spark, texts), "").collect()}
+    assert [p in left[i] for i, p in enumerate([passage, passage, fifty, fifty, unspaced, unspaced])] == [False, False, True, True, False, False]
+    assert all(left[i].split() == (prose(10 * i, 80) + " " + prose(10 * i + 1, 80)).split() for i in (0, 1))
+
+
 def test_near_vectors_equal_all_pairs(spark):
     chosen = np.random.default_rng(4)
     centres = chosen.normal(size=(9, 8))

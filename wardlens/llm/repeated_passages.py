@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wardlens.llm.rolling_hashes import byte_sums, mixed, powers
+from wardlens.llm.rolling_hashes import SPACE, byte_sums, mixed, powers
 from wardlens.llm.suffix_sort import sort_strings
 from wardlens.llm.tables import add_columns, stored
 
@@ -30,6 +30,8 @@ PART = 1 << 20
 #: Surroundings of one anchor that are sorted in one task, at most. More common ones are compared by their passages' hashes.
 SORTED_TOGETHER = 20_000
 POSITION = np.uint64(0xFFFFFFFF)
+#: Bytes of the hash that stands for a word.
+WORD = 8
 
 
 def sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
@@ -214,9 +216,50 @@ def repeated_stretches(texts: DataFrame, length: int, together: int = SORTED_TOG
     return settled.unionAll(sorted_ones).unionAll(counted)
 
 
-def remove_repeated(df: DataFrame, length: int = 400, key: str = "doc_id", text: str = "text", together: int = SORTED_TOGETHER) -> DataFrame:
+def word_places(text: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """Where the words of a text start and end; ASCII white space parts them."""
+    inside = ~SPACE[np.frombuffer(b" " + text + b" ", np.uint8)]
+    edges = np.flatnonzero(inside[1:] != inside[:-1])
+    return edges[::2], edges[1::2]
+
+
+def word_hashes(text: bytes) -> bytes:
+    """The hashes of a text's words in a row."""
+    starts, ends = word_places(text)
+    sums = byte_sums(np.frombuffer(text, np.uint8))
+    return mixed((sums[ends] - sums[starts]) * powers(len(text) + 1)[1][starts]).tobytes()
+
+
+def repeated_words(texts: DataFrame, words: int, together: int = SORTED_TOGETHER) -> DataFrame:
+    """Stretches (row, start, end) of ``texts`` covered by runs of ``words`` words that occur again, whatever white space parts them."""
+
+    def encode(batch: pa.RecordBatch) -> dict[str, pa.Array]:
+        return {"body": pa.array([word_hashes(t) for t in batch.column("body").to_pylist()], pa.binary())}
+
+    def locate(batches):
+        for batch in batches:
+            out = []
+            for r in batch.to_pylist():
+                starts, ends = word_places(r["body"])
+                out += [(r["row"], starts[run["first"]], ends[run["last"] - 1]) for run in r["own"]]
+            columns = zip(*out) if out else ([], [], [])
+            yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], names=["row", "start", "end"])
+
+    stretches = repeated_stretches(add_columns(texts, encode, "body binary"), words * WORD, together)
+    # Hashes can agree in a few bytes beyond the last equal word, so only whole words count.
+    whole = stretches.selectExpr("row", f"(start + {WORD - 1}) div {WORD} as first", f"end div {WORD} as last").where(F.col("last") - F.col("first") >= words)
+    own = whole.distinct().groupBy("row").agg(F.collect_list(F.struct("first", "last")).alias("own"))
+    return texts.join(own, "row").select("row", "body", "own").mapInArrow(locate, "row long, start long, end long")
+
+
+def remove_repeated(
+    df: DataFrame, length: int = 400, key: str = "doc_id", text: str = "text", together: int = SORTED_TOGETHER, words: int | None = None
+) -> DataFrame:
     """Remove every byte covered by a string of ``length`` bytes that also starts anywhere else.
 
+    With ``words``, runs of so many words that occur again go as well, however
+    short they are in bytes.
+
     Works on the UTF-8 bytes of whole texts; strings never reach across texts,
     and all are judged on the input. Adds ``kept_bytes`` (binary), ``n_bytes``,
     ``removed`` (maximal removed runs as (start, end)) to the rows of ``df``.
@@ -225,7 +268,10 @@ def remove_repeated(df: DataFrame, length: int = 400, key: str = "doc_id", text:
     """
     row = F.xxhash64(F.col(key), F.col(text))
     body = F.coalesce(F.col(text), F.lit("")).cast("binary")
-    stretches = repeated_stretches(df.select(row.alias("row"), body.alias("body")), length, together)
+    texts = df.select(row.alias("row"), body.alias("body"))
+    stretches = repeated_stretches(texts, length, together)
+    if words:
+        stretches = stretches.unionAll(repeated_words(texts, words, together))
     # Overlapping stretches are joined before they are gathered, so a text gets one entry for each removed run.
     order = Window.partitionBy("row").orderBy("start", "end")
     reached = F.max("end").over(order.rowsBetween(Window.unboundedPreceding, -1))
