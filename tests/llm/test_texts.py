@@ -2,6 +2,7 @@
 
 import random
 
+import pytest
 from helpers import documents, prose
 from pyspark.sql import functions as F
 
@@ -73,6 +74,21 @@ def test_page_layout():
     ]
 
 
+@pytest.mark.parametrize("attributes", [
+    'class="flex hidden md:block"', 'title="Top hidden gems"', 'style="overflow: hidden !important"', "data-hidden", "title='a style=display:none'",
+    'style="backface-visibility: hidden"', 'style="display:none; display:block"', 'data-style="display:none"', "title=hidden",
+])
+def test_only_attributes_that_hide_do_so(attributes):
+    assert visible_text(f"<div {attributes}>shown</div>") == "shown"
+
+
+@pytest.mark.parametrize("attributes", [
+    "hidden", "HIDDEN=''", 'class="a"hidden', 'style="color:red; DISPLAY : none"', "style=visibility:hidden", "style='display:none!important;display:block'", "id=x/ hidden",
+])
+def test_hidden_elements_are_left_out(attributes):
+    assert visible_text(f"a<div {attributes}>no</div>b") == "ab"
+
+
 def test_odd_pages(spark):
     pages = [None, "", "<", "plain", "<p", "<table><td>a<table><tr><td>b</table>c</table>d", "</div></td></table>x", "<li>" * 3000 + "deep", '<a title="' * 300]
     rows = add_page_text(spark.createDataFrame(list(enumerate(pages)), "page_id long, html string")).collect()

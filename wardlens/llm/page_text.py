@@ -20,10 +20,11 @@ from wardlens.llm.tables import add_columns
 MARKUP = regex.compile(
     r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?>[^>"']+|"[^"]{0,65536}"|'[^']{0,65536}'|["'])*+)>""", regex.S
 )
-HIDDEN_BY_ATTRIBUTE = regex.compile(
-    r"""(?i)(?:^|\s)hidden(?=[\s=/]|$)|\sstyle\s*=\s*(?:"[^"]*|'[^']*|[^\s"']*)(?:display\s*:\s*none|visibility\s*:\s*hidden)"""
-)
-SPAN = regex.compile(r"""(?i)\scolspan\s*=\s*["']?(\d{1,3})""")
+#: An attribute: its name, and its value in double quotes, in single quotes or in none.
+ATTRIBUTE = regex.compile(r"""([^\s/>][^\s/>=]*+)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|([^\s>]*+)))?+""")
+#: A declaration in a style that can hide an element: property, value, and whether it overrides others.
+DECLARATION = regex.compile(r"(?:^|;)\s*(display|visibility)\s*:\s*([\w-]+)\s*(!\s*important)?")
+SPAN = regex.compile(r"\s*(\d{1,3})")
 SPACES = regex.compile(r"[ \t\n\r\f]+")
 #: White space that has to change before it is shown.
 UNEVEN = regex.compile(r"[\t\n\r\f]|  ")
@@ -114,6 +115,22 @@ def lay_out(rows: list[list[tuple[str, int]]]) -> list[str]:
     return lines
 
 
+def read_attributes(text: str) -> dict[str, str]:
+    """Values by name in small letters; of equal names the first counts."""
+    return {name.lower(): a or b or c for name, a, b, c in reversed(ATTRIBUTE.findall(text))}
+
+
+def conceals_itself(attributes: dict[str, str]) -> bool:
+    """Whether an element's own attributes hide it."""
+    if "hidden" in attributes:
+        return True
+    if not (style := attributes.get("style")):
+        return False
+    found = sorted(DECLARATION.findall(unescape(style).lower()), key=lambda d: bool(d[2]))
+    last = {name: value for name, value, _ in found}
+    return last.get("display") == "none" or last.get("visibility") == "hidden"
+
+
 def visible_text(html: str) -> str:
     """All text that the page shows; empty for a page without any."""
     flows = [Flow()]
@@ -192,7 +209,8 @@ def visible_text(html: str) -> str:
             end(*PARAGRAPH)
         if name in ENDS:
             end(*ENDS[name])
-        conceals = name in NEVER_SHOWN or bool(attributes and HIDDEN_BY_ATTRIBUTE.search(attributes))
+        own_attributes = read_attributes(attributes) if attributes else {}
+        conceals = name in NEVER_SHOWN or conceals_itself(own_attributes)
         if name == "hr":
             flows[-1].separate(0 if hidden else 2)
             continue
@@ -206,7 +224,7 @@ def visible_text(html: str) -> str:
                 if rows is not None:
                     if not rows:
                         rows.append([])
-                    span = SPAN.search(attributes)
+                    span = SPAN.match(own_attributes.get("colspan", ""))
                     own = [rows[-1], max(1, int(span[1])) if span else 1]
                     flows.append(Flow())
             elif name == "tr":
