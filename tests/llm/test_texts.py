@@ -89,6 +89,21 @@ def test_hidden_elements_are_left_out(attributes):
     assert visible_text(f"a<div {attributes}>no</div>b") == "ab"
 
 
+@pytest.mark.parametrize("html", [
+    "<span hidden>a<span>b</span>c</span>", "<i hidden>a<i>b<i>c</i></i>d</i>", "<textarea hidden>a</textarea>", "<xmp style='display:none'>a</xmp>",
+    "<div hidden><span>a<div>b</span>c</div>d</div>", "<div hidden><b>a<div>b</b>c</div>d</div>", "<span hidden>" + "<font>" * 20 + "a</span>",
+    "<span hidden>a<br>b<img src=x>c<wbr/></span>", "<noscript>a<div><span>b</noscript>", "<template><template>a</template>b</template>",
+    "<div hidden><table><tr><td><span>a</td></tr></table>b<ul><li><u>c</ul>d</div>",
+])
+def test_all_inside_a_hidden_element_is_left_out(html):
+    assert visible_text(f"<p>before {html}after</p>").split() == ["before", "after"]
+
+
+def test_blocks_opened_in_a_hidden_element_outlast_it():
+    text = visible_text("x<b hidden>a<ul><li>b</b>c</ul><b hidden><pre>d</b>e</pre>f")
+    assert "".join(text.split()) == "xcef"
+
+
 def test_odd_pages(spark):
     pages = [None, "", "<", "plain", "<p", "<table><td>a<table><tr><td>b</table>c</table>d", "</div></td></table>x", "<li>" * 3000 + "deep", '<a title="' * 300]
     rows = add_page_text(spark.createDataFrame(list(enumerate(pages)), "page_id long, html string")).collect()

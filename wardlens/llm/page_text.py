@@ -8,6 +8,7 @@ mark and an indent, and the cells of a table line up in columns.
 
 from __future__ import annotations
 
+from collections import Counter
 from html import unescape
 
 import pyarrow as pa
@@ -41,6 +42,9 @@ LINES = set(
 APART = set("blockquote dl h1 h2 h3 h4 h5 h6 hr ol p pre table ul".split())
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 TABLE = {"table", "thead", "tbody", "tfoot", "tr", "td", "th"}
+BLOCKS = LINES | APART | TABLE
+#: Elements that only style text. Their end tags work across blocks, which stay open.
+STYLING = set("a b big code em font i nobr s small strike strong tt u".split())
 #: Open elements that a start tag ends, and the element at which the search for them stops.
 ENDS = {
     "li": ({"li"}, {"ul", "ol", "menu", "td", "th"}),
@@ -55,7 +59,7 @@ ENDS = {
     "tfoot": ({"td", "th", "tr", "thead", "tbody", "tfoot"}, {"table"}),
     "body": ({"head"}, set()),
 }
-PARAGRAPH = ({"p"}, {"td", "th", "table"})
+PARAGRAPH = ({"p"}, {"td", "th", "table"} | NEVER_SHOWN)
 #: Cells are padded to the widest of their column, at most to this width, so that output stays in proportion to input.
 WIDEST = 40
 
@@ -134,14 +138,18 @@ def conceals_itself(attributes: dict[str, str]) -> bool:
 def visible_text(html: str) -> str:
     """All text that the page shows; empty for a page without any."""
     flows = [Flow()]
-    stack: list[tuple[str, bool, list]] = []  # open elements: name, hidden or not, rows of a table or number of a list's item
+    # Open elements: name, whether it hides its content, and rows of a table or number of a list's item (None inside hidden ones).
+    # Elements without a layout are only followed where they or those around them are hidden.
+    stack: list[tuple[str, bool, list | None]] = []
+    opened: Counter[str] = Counter()
     hidden = exact = 0
 
     def close() -> None:
         nonlocal hidden, exact
         name, was_hidden, own = stack.pop()
+        opened[name] -= 1
         hidden -= was_hidden
-        if was_hidden or hidden:
+        if own is None:
             return
         if name in ("td", "th") and own:
             cell = flows.pop().text()
@@ -173,6 +181,22 @@ def visible_text(html: str) -> str:
                 if len(names) == 1:
                     return
 
+    def end_inline(name: str) -> None:
+        nonlocal hidden
+        across = False
+        for depth in range(len(stack) - 1, -1, -1):
+            if stack[depth][0] == name:
+                if across:
+                    opened[name] -= 1
+                    hidden -= stack.pop(depth)[1]
+                while not across and len(stack) > depth:
+                    close()
+                return
+            if stack[depth][0] in BLOCKS:
+                if name not in STYLING or stack[depth][0] in ("table", "td", "th"):
+                    return
+                across = True
+
     def innermost(names: set[str]) -> list | None:
         return next((own for name, _, own in reversed(stack) if name in names), None)
 
@@ -192,12 +216,16 @@ def visible_text(html: str) -> str:
             continue
         name, attributes = found[2].lower(), found[3]
         if found[1]:
-            if name in LINES or name in APART or name in TABLE or any(name == s[0] for s in stack[-8:]):
+            if opened[name] and (name in BLOCKS or name in NEVER_SHOWN):
                 end({name}, {"table"} if name in TABLE and name != "table" else {"td", "th"} if name not in TABLE else set())
+            elif opened[name]:
+                end_inline(name)
             continue
+        own_attributes = read_attributes(attributes) if attributes else {}
+        conceals = name in NEVER_SHOWN or conceals_itself(own_attributes)
         if name in RAW:
             finish = RAW_ENDS[name].search(html, at)
-            if name in SHOWN_RAW and not hidden:
+            if name in SHOWN_RAW and not (hidden or conceals):
                 flows[-1].write(unescape(html[at : finish.start() if finish else size]))
             at = finish.end() if finish else size
             continue
@@ -209,15 +237,14 @@ def visible_text(html: str) -> str:
             end(*PARAGRAPH)
         if name in ENDS:
             end(*ENDS[name])
-        own_attributes = read_attributes(attributes) if attributes else {}
-        conceals = name in NEVER_SHOWN or conceals_itself(own_attributes)
         if name == "hr":
             flows[-1].separate(0 if hidden else 2)
             continue
-        if not (conceals or name in LINES or name in APART or name in TABLE) or name in VOID or attributes.endswith("/") and name not in LINES | APART | TABLE:
+        if not (hidden or conceals or name in BLOCKS) or name in VOID or attributes.endswith("/") and name not in BLOCKS:
             continue
-        own: list = []
+        own: list | None = None
         if not (hidden or conceals):
+            own = []
             flow = flows[-1]
             if name in ("td", "th"):
                 rows = innermost({"table"})
@@ -247,6 +274,7 @@ def visible_text(html: str) -> str:
                 flow.separate(1 if name in LINES or keeps_mark else 2)
                 exact += name == "pre"
         stack.append((name, conceals, own))
+        opened[name] += 1
         hidden += conceals
     while stack:
         close()
