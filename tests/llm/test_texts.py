@@ -1,6 +1,7 @@
 """Chat formatting, shards, page text and the quality model."""
 
 import random
+import time
 
 import pytest
 from helpers import documents, prose
@@ -104,6 +105,26 @@ def test_blocks_opened_in_a_hidden_element_outlast_it():
     assert "".join(text.split()) == "xcef"
 
 
+@pytest.mark.parametrize("quote", ['"', "'"])
+def test_long_attribute_values_stay_in_their_tag(quote):
+    long = "<b>no</b> " * 10_000
+    assert visible_text(f"<p data-a={quote}{long}{quote} title='x>y'>one</p><img alt={quote}{long}{quote}>two").split() == ["one", "two"]
+
+
+def test_stray_quotes_hide_no_text():
+    assert visible_text("<p class=it's>don't</p> <a title=\"x y>one</a> <i b'>two's</i>").split() == ["don't", "one", "two's"]
+
+
+@pytest.mark.parametrize("part", ['<a title="', "<a b='>' ", "<a", "<a b=\">\" c='", "<a ", "<!", "<a b=\">\"<", "</a x=\"'\" y='"])
+def test_broken_pages_take_time_in_proportion(part):
+    def seconds(count):
+        start = time.process_time()
+        visible_text(part * count + "\">'")
+        return time.process_time() - start
+
+    assert seconds(80_000) < 3
+
+
 def test_odd_pages(spark):
     pages = [None, "", "<", "plain", "<p", "<table><td>a<table><tr><td>b</table>c</table>d", "</div></td></table>x", "<li>" * 3000 + "deep", '<a title="' * 300]
     rows = add_page_text(spark.createDataFrame(list(enumerate(pages)), "page_id long, html string")).collect()

@@ -17,12 +17,10 @@ from pyspark.sql import DataFrame
 
 from wardlens.llm.tables import add_columns
 
-#: A comment, a declaration, or a tag: its slash, name and attributes.
-MARKUP = regex.compile(
-    r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?>[^>"']+|"[^"]{0,65536}"|'[^']{0,65536}'|["'])*+)>""", regex.S
-)
-#: An attribute: its name, and its value in double quotes, in single quotes or in none.
-ATTRIBUTE = regex.compile(r"""([^\s/>][^\s/>=]*+)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|([^\s>]*+)))?+""")
+#: A comment, a declaration, or the start of a tag: its slash, its name, and its end if that follows.
+MARKUP = regex.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*+)(>?)", regex.S)
+#: The end of a tag, or an attribute: its name, and the quote that opens its value or a value without quotes.
+ATTRIBUTE = regex.compile(r"""[\s/]*+(?:(>)|([^\s/>][^\s/>=]*+)(?:\s*+=\s*+(?:(["'])|([^\s>]*+)))?+)""")
 #: A declaration in a style that can hide an element: property, value, and whether it overrides others.
 DECLARATION = regex.compile(r"(?:^|;)\s*(display|visibility)\s*:\s*([\w-]+)\s*(!\s*important)?")
 SPAN = regex.compile(r"\s*(\d{1,3})")
@@ -119,9 +117,35 @@ def lay_out(rows: list[list[tuple[str, int]]]) -> list[str]:
     return lines
 
 
-def read_attributes(text: str) -> dict[str, str]:
-    """Values by name in small letters; of equal names the first counts."""
-    return {name.lower(): a or b or c for name, a, b, c in reversed(ATTRIBUTE.findall(text))}
+class Attributes:
+    """Reads the attributes of a page's tags, in time that grows with the page even if quotes or tags never end."""
+
+    def __init__(self, html: str):
+        self.html = html
+        self.unclosed: set[str] = set()  # quotes that don't occur any more
+        self.endless: set[int] = set()  # places from which no tag ends
+
+    def read(self, at: int) -> tuple[dict[str, str], int] | None:
+        """Values by name in small letters, from ``at`` to the end of the tag, and that end; None if the tag has no end.
+
+        Of equal names the first counts. A quote that is never closed opens no value.
+        """
+        found: dict[str, str] = {}
+        passed = []
+        while at not in self.endless and (part := ATTRIBUTE.match(self.html, at)):
+            if part[1]:
+                return found, part.end()
+            passed.append(at)
+            at, value = part.end(), part[4] or ""
+            if (quote := part[3]) and quote not in self.unclosed:
+                close = self.html.find(quote, at)
+                if close < 0:
+                    self.unclosed.add(quote)
+                else:
+                    value, at = self.html[at:close], close + 1
+            found.setdefault(part[2].lower(), value)
+        self.endless.update(passed)
+        return None
 
 
 def conceals_itself(attributes: dict[str, str]) -> bool:
@@ -201,28 +225,32 @@ def visible_text(html: str) -> str:
         return next((own for name, _, own in reversed(stack) if name in names), None)
 
     at = 0
-    size = len(html)
+    size, last = len(html), html.rfind(">")
+    tags = Attributes(html)
     while at < size:
-        mark, found = html.find("<", at), None
-        while mark >= 0 and not (found := MARKUP.match(html, mark)):
-            mark = html.find("<", mark + 1)
+        mark, found, rest = html.find("<", at), None, None
+        while mark >= 0:
+            if (mark < last or html.startswith("<!--", mark)) and (found := MARKUP.match(html, mark)):
+                rest = ({}, found.end()) if found[3] or not found[2] else tags.read(found.end())
+                if rest:
+                    break
+            mark, found = html.find("<", found.end() if found else mark + 1), None
         text = html[at : mark if found else size]
         if text and not hidden:
             flows[-1].write(unescape(text) if "&" in text else text, exact > 0)
         if not found:
             break
-        at = found.end()
+        attributes, at = rest
         if not found[2]:
             continue
-        name, attributes = found[2].lower(), found[3]
+        name = found[2].lower()
         if found[1]:
             if opened[name] and (name in BLOCKS or name in NEVER_SHOWN):
                 end({name}, {"table"} if name in TABLE and name != "table" else {"td", "th"} if name not in TABLE else set())
             elif opened[name]:
                 end_inline(name)
             continue
-        own_attributes = read_attributes(attributes) if attributes else {}
-        conceals = name in NEVER_SHOWN or conceals_itself(own_attributes)
+        conceals = name in NEVER_SHOWN or bool(attributes) and conceals_itself(attributes)
         if name in RAW:
             finish = RAW_ENDS[name].search(html, at)
             if name in SHOWN_RAW and not (hidden or conceals):
@@ -240,7 +268,7 @@ def visible_text(html: str) -> str:
         if name == "hr":
             flows[-1].separate(0 if hidden else 2)
             continue
-        if not (hidden or conceals or name in BLOCKS) or name in VOID or attributes.endswith("/") and name not in BLOCKS:
+        if not (hidden or conceals or name in BLOCKS) or name in VOID or html[at - 2] == "/" and name not in BLOCKS:
             continue
         own: list | None = None
         if not (hidden or conceals):
@@ -251,7 +279,7 @@ def visible_text(html: str) -> str:
                 if rows is not None:
                     if not rows:
                         rows.append([])
-                    span = SPAN.match(own_attributes.get("colspan", ""))
+                    span = SPAN.match(attributes.get("colspan", ""))
                     own = [rows[-1], max(1, int(span[1])) if span else 1]
                     flows.append(Flow())
             elif name == "tr":
