@@ -125,6 +125,30 @@ def test_broken_pages_take_time_in_proportion(part):
     assert seconds(80_000) < 3
 
 
+def table_of(rows):
+    return "<table>" + "".join("<tr>" + "".join(f"<td>{cell}" for cell in row) for row in rows) + "</table>"
+
+
+def test_columns_after_long_cells_are_aligned():
+    long = " ".join(f"word{i}" for i in range(12))
+    lines = visible_text(table_of([(long, "END"), ("short", "END")])).split("\n")
+    assert [line.index("END") for line in lines] == [len(long) + 2] * 2
+
+
+def test_very_long_cells_are_wrapped_in_their_column():
+    words = [f"word{i}" for i in range(900)]
+    text = visible_text(table_of([(" ".join(words), "END")] + [("short", "END")] * 300))
+    lines = text.split("\n")
+    assert {line.index("END") for line in lines if "END" in line} == {42} and max(map(len, lines)) == 45
+    assert [w for w in text.split() if w.startswith("word")] == words and text.count("END") == 301
+
+
+def test_tables_stay_in_proportion_to_their_text():
+    rows = [["x " * 500 if a == b else "" for a in range(150)] for b in range(150)]
+    text = visible_text(table_of(rows))
+    assert text.count("x") == 75_000 and len(text) < 50 * 150 * 150 + 10 * 150_000
+
+
 def test_odd_pages(spark):
     pages = [None, "", "<", "plain", "<p", "<table><td>a<table><tr><td>b</table>c</table>d", "</div></td></table>x", "<li>" * 3000 + "deep", '<a title="' * 300]
     rows = add_page_text(spark.createDataFrame(list(enumerate(pages)), "page_id long, html string")).collect()

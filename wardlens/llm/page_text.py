@@ -10,6 +10,8 @@ from __future__ import annotations
 
 from collections import Counter
 from html import unescape
+from itertools import zip_longest
+from textwrap import wrap
 
 import pyarrow as pa
 import regex
@@ -58,8 +60,9 @@ ENDS = {
     "body": ({"head"}, set()),
 }
 PARAGRAPH = ({"p"}, {"td", "th", "table"} | NEVER_SHOWN)
-#: Cells are padded to the widest of their column, at most to this width, so that output stays in proportion to input.
-WIDEST = 40
+#: Columns may be as wide as their widest cell while a table takes at most so many times the room of its text.
+#: Otherwise they are at most so wide, and longer cells are wrapped.
+ROOM, WIDEST = 4, 40
 
 
 class Flow:
@@ -95,25 +98,43 @@ class Flow:
 
 
 def lay_out(rows: list[list[tuple[str, int]]]) -> list[str]:
-    """Rows of (cell text, columns spanned) as lines with aligned columns; cells with several lines stand one below the other."""
+    """Rows of (cell text, columns spanned) as lines with aligned columns; cells with several lines stand one below the other.
+
+    Words stay whole, also those wider than their column. A row that would be
+    mostly padding if its long cells were wrapped keeps each on one line.
+    """
     widths: dict[int, int] = {}
+
+    def with_widths(row: list[tuple[str, int]]) -> list[tuple[str, int]]:
+        column, cells = 0, []
+        for text, span in row:
+            cells.append((text, widths.get(column, 0) if span == 1 else len(text)))
+            column += span
+        return cells
+
     for row in rows:
         column = 0
         for text, span in row:
-            if span == 1 and len(text) <= WIDEST and "\n" not in text:
+            if span == 1 and "\n" not in text:
                 widths[column] = max(widths.get(column, 0), len(text))
             column += span
+    if max(widths.values(), default=0) > WIDEST:
+        size = sum(len(text) + 2 for row in rows for text, _ in row)
+        # The last cell of a row needs no padding.
+        if sum(width for row in rows for _, width in with_widths(row)[:-1]) > ROOM * size:
+            widths = {column: min(width, WIDEST) for column, width in widths.items()}
     lines = []
     for row in rows:
         if any("\n" in text for text, _ in row):
             lines += [text for text, _ in row if text]
             continue
-        column, cells = 0, []
-        for text, span in row:
-            cells.append(text.ljust(widths.get(column, 0)) if span == 1 else text)
-            column += span
-        if line := "  ".join(cells).rstrip():
-            lines.append(line)
+        cells = with_widths(row)
+        parts = [wrap(text, width, break_long_words=False, break_on_hyphens=False) if len(text) > width else [text] for text, width in cells]
+        if max(map(len, parts), default=0) * sum(width for _, width in cells) > ROOM * sum(len(text) + WIDEST for text, _ in cells):
+            parts = [[text] for text, _ in cells]
+        for line in zip_longest(*parts, fillvalue=""):
+            if shown := "  ".join(part.ljust(width) for part, (_, width) in zip(line, cells)).rstrip():
+                lines.append(shown)
     return lines
 
 
