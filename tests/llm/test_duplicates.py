@@ -163,3 +163,19 @@ def test_near_vectors_equal_all_pairs(spark):
     }
     assert len(links) > 1000
     assert link_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>, label int")).count() == 0
+
+
+def test_repeated_keys_give_one_result_for_every_row(spark):
+    chosen = np.random.default_rng(5)
+    centres = chosen.normal(size=(6, 8))
+    rows = [(10 + i, (centres[i % 6] + 0.03 * chosen.normal(size=8)).tolist(), 1) for i in range(36)]
+    rows += [rows[0]] * 4 + [rows[7]] + [(5, rows[1][1], 1), (5, rows[2][1], 1), (3, rows[2][1], 1)]  # key 5 has two vectors
+    rows += [(4, rows[3][1], 1), (4, rows[4][1], 1), (60, None, 1), (60, None, 1), (None, rows[0][1], 1)]
+    found = link_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")).collect()
+    sound = [i for i, (k, v, _) in enumerate(rows) if k is not None and v]
+    units = {i: np.array(rows[i][1]) / np.linalg.norm(rows[i][1]) for i in sound}
+    links = [(a, b) for a, b in combinations(sound, 2) if units[a] @ units[b] >= 0.98]
+    counts = Counter(i for pair in links for i in pair)
+    groups = smallest_reachable({k for k, _, _ in rows}, [(rows[a][0], rows[b][0]) for a, b in links])
+    expected = [(k, counts[i], groups[k], k is None or groups[k] == k) for i, (k, _, _) in enumerate(rows)]
+    assert Counter(map(tuple, found)) == Counter(expected)

@@ -68,7 +68,7 @@ def cut_blocks(units: DataFrame, epsilon: float, dims: int) -> DataFrame:
             values = [
                 [part], [number - 1], [rows.column("label")[0].as_py()], [rows.column("size")[0].as_py()],
                 [place.min(0).tolist()], [place.max(0).tolist()],
-                [rows.column("id").to_pylist()], [rows.column("copies").to_pylist()], [unit.tobytes()],
+                [rows.column("id").to_pylist()], [rows.column("code").to_pylist()], [rows.column("copies").to_pylist()], [unit.tobytes()],
             ]
             return pa.RecordBatch.from_arrays([pa.array(v, f.type) for v, f in zip(values, target)], schema=target)
 
@@ -88,13 +88,13 @@ def cut_blocks(units: DataFrame, epsilon: float, dims: int) -> DataFrame:
     target = pa.schema(
         [("part", pa.int32()), ("number", pa.int32()), ("label", kinds[label]), ("size", pa.int32())]
         + [("low", pa.list_(pa.float64())), ("high", pa.list_(pa.float64()))]
-        + [("ids", pa.list_(pa.int64())), ("copies", pa.list_(pa.int64())), ("vectors", pa.binary())]
+        + [("ids", pa.list_(pa.int64())), ("codes", pa.list_(pa.int64())), ("copies", pa.list_(pa.int64())), ("vectors", pa.binary())]
     )
     schema = (
         f"part int, number int, label {label}, size int, low array<double>, high array<double>,"
-        " ids array<long>, copies array<long>, vectors binary"
+        " ids array<long>, codes array<long>, copies array<long>, vectors binary"
     )
-    return stored(arranged.select("id", "copies", "label", "size", "unit", "place").mapInArrow(cut, schema), "vector-blocks")
+    return stored(arranged.select("id", "code", "copies", "label", "size", "unit", "place").mapInArrow(cut, schema), "vector-blocks")
 
 
 def near_blocks(blocks: DataFrame, epsilon: float, dims: int) -> DataFrame:
@@ -136,8 +136,8 @@ def compare(a_vectors: np.ndarray, b_vectors: np.ndarray, same: bool, least: flo
 
 
 def compare_blocks(blocks: DataFrame, pairs: DataFrame, at, least: float) -> DataFrame:
-    """``id``, the number of vectors linked to it in a pair of blocks, and the smallest id it is tied to there."""
-    wanted = ["ids", "copies", "vectors"]
+    """``id`` and ``code`` of a vector, the number of vectors linked to it in a pair of blocks, and the smallest id it is tied to there."""
+    wanted = ["ids", "codes", "copies", "vectors"]
     sides = [blocks.select(at.alias(side), *[F.col(c).alias(f"{side}_{c}") for c in wanted]) for side in "ab"]
     joined = pairs.join(sides[0], "a").join(sides[1], "b")
 
@@ -145,18 +145,19 @@ def compare_blocks(blocks: DataFrame, pairs: DataFrame, at, least: float) -> Dat
         for batch in batches:
             for row in range(batch.num_rows):
                 a, b, a_copies, b_copies = (batch.column(c)[row].values.to_numpy() for c in ("a_ids", "b_ids", "a_copies", "b_copies"))
+                a_codes, b_codes = (batch.column(c)[row].values.to_numpy() for c in ("a_codes", "b_codes"))
                 va, vb = (np.frombuffer(batch.column(f"{s}_vectors")[row].as_py()).reshape(len(i), -1) for s, i in (("a", a), ("b", b)))
                 same = batch.column("a")[row].as_py() == batch.column("b")[row].as_py()
                 close = compare(va, vb, same, least)
                 if not close.any():
                     continue
                 left, right = smallest_ties(close, a, b)
-                sums = [(a, close @ b_copies, left)] + ([] if same else [(b, close.T @ a_copies, right)])
-                for ids, links, ties in sums:
-                    some = links > 0
-                    yield pa.RecordBatch.from_arrays([pa.array(ids[some]), pa.array(links[some]), pa.array(ties[some])], names=["id", "links", "tie"])
+                sums = [(a, a_codes, close @ b_copies, left)] + ([] if same else [(b, b_codes, close.T @ a_copies, right)])
+                for columns in sums:
+                    some = columns[2] > 0
+                    yield pa.RecordBatch.from_arrays([pa.array(c[some]) for c in columns], names=["id", "code", "links", "tie"])
 
-    return joined.mapInArrow(run, "id long, links long, tie long")
+    return joined.mapInArrow(run, "id long, code long, links long, tie long")
 
 
 def link_vectors(
@@ -164,42 +165,47 @@ def link_vectors(
 ) -> DataFrame:
     """Links between vectors of equal labels with a cosine of at least ``least``, and the groups they form.
 
-    Returns ``key``, ``n_links`` (other vectors linked directly),
+    Returns ``key``, ``n_links`` (other rows linked directly),
     ``component_id`` (smallest key reachable) and ``kept`` for every row.
     Vectors that are null, empty or zero, or hold a null or a number that isn't
     finite, link with nothing, nor do rows with a null label or key. Vectors of
     different sizes aren't linked. Equal vectors count as copies of one.
+    Rows that repeat a key count one by one in ``n_links``, each by its own
+    vector. They belong to one group, and are kept or not together.
     """
     v = F.col(vector).cast("array<double>")
     sound = F.forall(v, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))) & F.exists(v, lambda x: x != 0)
-    rows = df.select(F.col(key).cast("long").alias("id"), F.col(label).alias("label"), v.alias("vector")).where(
-        F.col("id").isNotNull() & F.col("label").isNotNull() & sound
-    )
-    different = stored(rows.groupBy("label", "vector").agg(F.min("id").alias("id"), F.count("*").alias("copies")), "different-vectors")
+    usable = F.coalesce(F.col(key).isNotNull() & F.col(label).isNotNull() & sound, F.lit(False))
+    rows = df.where(usable).select(F.col(key).alias("key"), F.col(key).cast("long").alias("id"), F.col(label).alias("label"), v.alias("vector"))
+    different = rows.groupBy("label", "vector").agg(F.min("id").alias("id"), F.count("*").alias("copies"))
+    # Tells apart different vectors of one id.
+    code = F.xxhash64("label", "vector").alias("code")
+    different = stored(different.select("*", code), "different-vectors")
     scale = F.array_max(F.transform("vector", F.abs))
     scaled = different.withColumn("vector", F.transform("vector", lambda x: x / scale)).withColumn(
         "norm", F.sqrt(F.aggregate("vector", F.lit(0.0), lambda s, x: s + x * x))
     )
-    units = scaled.select("id", "copies", "label", F.size("vector").alias("size"), F.transform("vector", lambda x: x / F.col("norm")).alias("unit"))
+    units = scaled.select("id", "code", "copies", "label", F.size("vector").alias("size"), F.transform("vector", lambda x: x / F.col("norm")).alias("unit"))
 
     epsilon = math.sqrt(max(0.0, 2 - 2 * least)) + 1e-7
     blocks = cut_blocks(units, epsilon, dims)
     pairs, at = near_blocks(blocks, epsilon, dims)
     found = stored(compare_blocks(blocks, pairs, at, least), "vector-links")
-    groups = connected(found.select(F.col("id").alias("a"), F.col("tie").alias("b")))
-    sums = found.groupBy("id").agg(F.sum("links").alias("links"))
+    # Ids with several vectors tie the groups of these together.
+    several = rows.select("id", code).groupBy("id").agg(F.min("code").alias("low"), F.max("code").alias("high")).where("low < high")
+    several = rows.join(several, "id", "left_semi").select(F.col("id").alias("a"), "label", "vector")
+    shared = several.join(different, ["label", "vector"]).select("a", F.col("id").alias("b"))
+    groups = connected(found.select(F.col("id").alias("a"), F.col("tie").alias("b")).unionAll(shared))
+    sums = found.groupBy("id", "code").agg(F.sum("links").alias("links"))
     settled = (
-        different.join(sums, "id", "left")
+        different.join(sums, ["id", "code"], "left")
         .join(groups, F.col("id") == F.col("node"), "left")
         .select(
             F.col("label").alias("_label"), F.col("vector").alias("_vector"),
             (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"), F.coalesce("component", "id").alias("component_id"),
         )
     )
-    members = rows.join(settled, (F.col("label") == F.col("_label")) & (F.col("vector") == F.col("_vector")))
-    members = members.select(F.col("id").alias("_id"), "n_links", "component_id")
-    result = df.select(key).join(members, F.col(key) == F.col("_id"), "left")
-    component = F.coalesce("component_id", key)
-    return result.select(
-        key, F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"), component.alias("component_id"), F.coalesce(F.col(key) == component, F.lit(True)).alias("kept")
-    )
+    linked = rows.join(settled, (F.col("label") == F.col("_label")) & (F.col("vector") == F.col("_vector")))
+    linked = linked.select(F.col("key").alias(key), "n_links", "component_id", (F.col("id") == F.col("component_id")).alias("kept"))
+    alone = df.where(~usable).select(key, F.lit(0).cast("long").alias("n_links"), F.col(key).cast("long").alias("component_id"), F.lit(True).alias("kept"))
+    return linked.unionAll(alone)
