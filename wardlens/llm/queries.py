@@ -2,21 +2,28 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from wardlens.llm.exact_copies import find_copies
 from wardlens.llm.hash_shards import assign_shards
 from wardlens.llm.language_model import judge_quality
+from wardlens.llm.license_scan import find_licenses
 from wardlens.llm.near_vectors import link_vectors
 from wardlens.llm.page_text import add_page_text
+from wardlens.llm.prefix_trie import prefix_trie
 from wardlens.llm.repeated_passages import remove_repeated
 from wardlens.llm.sentencepiece_table import encode_texts
 from wardlens.llm.sequence_packing import pack_sequences
 from wardlens.llm.shingle_join import link_documents
 from wardlens.llm.tables import stored
+from wardlens.llm.whitening import identity_error, whiten
 from wardlens.llm.word_tokens import token_pieces
 
 SHARD_BYTES = 32 * 2**20
@@ -103,3 +110,93 @@ def document_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
         F.size("removed").cast("long").alias("n_spans"),
         F.sha2("kept_bytes", 256).alias("kept_sha256"),
     )
+
+
+def component_rows(vectors: DataFrame, components: int = 8) -> DataFrame:
+    """One row for each vector of whole numbers and each of its leading whitened components.
+
+    ``deviation`` is the squared distance of a vector x from the mean, times the
+    squared number of vectors, so it is exact; beyond the range of a long it is null.
+    """
+    rows, learned = whiten(vectors.select("vec_id", "embedding"), components=components)
+    rows = stored(rows, "whitened")
+    if learned is None:
+        learned_rows, count, sums, error = [], 0, [], None
+    else:
+        learned_rows = [float(v / learned.total_variance) for v in learned.eigenvalues]
+        count, sums, error = learned.count, [int(s) for s in learned.sums], identity_error(rows)
+    apart = F.zip_with(F.col("embedding").cast("array<long>"), F.lit(sums).cast("array<long>"), lambda x, s: x * F.lit(count) - s)
+    squares = F.transform(apart, lambda d: F.try_multiply(d, d))
+    explained = F.lit(learned_rows).cast("array<double>")
+    return (
+        rows.withColumn("deviation", F.aggregate(squares, F.lit(0).cast("long"), lambda a, b: F.try_add(a, b)))
+        .select("vec_id", "deviation", F.posexplode(F.arrays_zip("whitened", explained.alias("explained"))).alias("place", "one"))
+        .select(
+            "vec_id",
+            (F.col("place") + 1).alias("component"),
+            F.lit(count).cast("long").alias("n"),
+            "deviation",
+            F.col("one.whitened").alias("whitened"),
+            F.col("one.explained").alias("explained"),
+            F.lit(error).cast("double").alias("identity_error"),
+        )
+    )
+
+
+def joined_digests(pieces: DataFrame, key: list[str]) -> DataFrame:
+    """SHA-256 of the texts of each key's pieces, joined by commas in their order; a piece is the most that is held at a time."""
+    schema = T.StructType([*(pieces.schema[k] for k in key), T.StructField("sha256", T.StringType())])
+
+    def run(batches):
+        current, digest = None, None
+        for batch in batches:
+            done = []
+            for *found, text in zip(*(batch.column(c).to_pylist() for c in [*key, "text"])):
+                if found != current:
+                    if current:
+                        done.append((*current, digest.hexdigest()))
+                    current, digest = found, hashlib.sha256()
+                else:
+                    digest.update(b",")
+                digest.update(text.encode())
+            yield made(done)
+        yield made([(*current, digest.hexdigest())] if current else [])
+
+    def made(rows):
+        columns = zip(*rows) if rows else [[] for _ in schema]
+        return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, to_arrow_schema(schema).types)], names=schema.names)
+
+    return pieces.repartition(*key).sortWithinPartitions(*key, "piece").select(*key, "text").mapInArrow(run, schema)
+
+
+def shared_beginnings(conversations: DataFrame) -> DataFrame:
+    """Every beginning that conversations have, with the characters saved by reading it once."""
+    nodes, ends = prefix_trie(conversations)
+    texts = ends.withColumn("text", F.array_join(F.col("conv_ids").cast("array<string>"), ","))
+    digests = joined_digests(texts, ["conv_id", "depth"])
+    none = F.sha2(F.lit("").cast("binary"), 256)
+    return (
+        nodes.join(digests, ["conv_id", "depth"], "left")
+        .withColumn("ends_sha256", F.coalesce("sha256", none))
+        .withColumnRenamed("saved", "saved_tokens")
+        .drop("sha256")
+    )
+
+
+def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licenses that every document names in a short phrase or quotes in a notice.
+
+    ``score`` is the largest part of a notice that is there; a phrase counts as a whole one.
+    """
+    found = find_licenses(read(spark, data_dir, "documents").select("doc_id", "text"))
+    starts = F.col("phrases.first")
+    return found.select(
+        "doc_id",
+        "n_words",
+        F.size("phrases").cast("long").alias("n_base"),
+        F.array_min(starts).alias("first_word"),
+        F.array_max(starts).alias("last_word"),
+        F.array_join(F.array_sort(F.array_distinct("phrases.label")), ",").alias("base_labels"),
+        F.array_join(F.array_sort(F.array_union("phrases.label", "notices.label")), ",").alias("labels"),
+        F.when(F.size("phrases") > 0, 1.0).otherwise(F.coalesce(F.array_max("notices.share"), F.lit(0.0))).alias("score"),
+    )
