@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from helpers import documents, prose
 
-from corpus_pipeline import cut_repeated_passages
+from corpus_pipeline import cut_repeated_passages, drop_exact_copies
 from wardlens.llm.exact_copies import find_copies, golomb_decode, golomb_encode
 from wardlens.llm.near_vectors import link_vectors
 from wardlens.llm.repeated_passages import remove_repeated
@@ -87,7 +87,7 @@ def test_strings_are_sorted_with_their_common_prefixes():
         assert shared == [0] + [common_prefix(strings[a], strings[b]) for a, b in zip(order, order[1:])]
 
 
-@pytest.mark.parametrize("together", [1, 20_000])
+@pytest.mark.parametrize("together", [1, 3, 4_000])
 def test_repeated_passages_equal_brute_force(spark, together):
     length, shared = 40, prose(5, 30)
     texts = [prose(20 + i, 15) + shared[i : i + 60 + 7 * i] + prose(50 + i, 10) for i in range(12)]
@@ -106,7 +106,7 @@ def test_repeated_passages_equal_brute_force(spark, together):
     assert remove_repeated(documents(spark, []), length).count() == 0
 
 
-@pytest.mark.parametrize("together", [1, 20_000])
+@pytest.mark.parametrize("together", [1, 3, 4_000])
 def test_repeated_runs_of_words_equal_brute_force(spark, together):
     words, shared = 6, prose(5, 30).split(" ")
     texts = [prose(20 + i, 15) + " " + " \n"[i % 2] + " ".join(shared[i : i + 4 + i]) + "\t" + prose(50 + i, 10) for i in range(12)]
@@ -179,3 +179,11 @@ def test_repeated_keys_give_one_result_for_every_row(spark):
     groups = smallest_reachable({k for k, _, _ in rows}, [(rows[a][0], rows[b][0]) for a, b in links])
     expected = [(k, counts[i], groups[k], k is None or groups[k] == k) for i, (k, _, _) in enumerate(rows)]
     assert Counter(map(tuple, found)) == Counter(expected)
+
+
+def test_pipeline_keeps_one_of_rows_stored_twice(spark):
+    df = documents(spark, [prose(1), prose(2), None, f"{prose(1)} "])
+    twice = df.unionAll(df).unionAll(df.where("doc_id = 1"))
+    kept = drop_exact_copies(spark, twice, "")
+    assert sorted(r.doc_id for r in kept.collect()) == [1, 2, 3]
+    assert kept.columns == df.columns

@@ -6,7 +6,7 @@ import hashlib
 import os
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -100,6 +100,11 @@ def document_near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     return link_documents(read(spark, data_dir, "documents"))
 
 
+def whole_characters(column: str) -> Column:
+    """UTF-8 bytes as text, without characters of which a cut left only a part."""
+    return F.regexp_replace(F.make_valid_utf8(F.col(column).cast("string")), "\ufffd", "")
+
+
 def document_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of every document without passages of 400 bytes that occur again."""
     documents = remove_repeated(read(spark, data_dir, "documents").select("doc_id", "text"), 400)
@@ -109,6 +114,7 @@ def document_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
         (F.col("n_bytes") - F.octet_length("kept_bytes")).alias("n_removed"),
         F.size("removed").cast("long").alias("n_spans"),
         F.sha2("kept_bytes", 256).alias("kept_sha256"),
+        whole_characters("kept_bytes").alias("text"),
     )
 
 

@@ -21,14 +21,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wardlens.llm.rolling_hashes import SPACE, byte_sums, mixed, powers
+from wardlens.llm.rolling_hashes import SPACE, byte_sums, mixed, unpowers
 from wardlens.llm.suffix_sort import sort_strings
 from wardlens.llm.tables import add_columns, stored
 
 #: Bytes hashed at a time; longer texts are taken in overlapping parts.
-PART = 1 << 20
-#: Surroundings of one anchor that are sorted in one task, at most. More common ones are compared by their passages' hashes.
-SORTED_TOGETHER = 20_000
+PART = 1 << 18
+#: Surroundings that are sorted together, at most. More of them are first parted by the bytes next to their anchor.
+SORTED_TOGETHER = 4_000
 POSITION = np.uint64(0xFFFFFFFF)
 #: Bytes of the hash that stands for a word.
 WORD = 8
@@ -50,7 +50,7 @@ def anchors_of(parts: list[tuple[int, int, bytes]], length: int) -> list[np.ndar
     """
     inner = length // 2
     data = np.frombuffer(b"".join(p[2] for p in parts), np.uint8)
-    sums, inverse = byte_sums(data), powers(len(data) + 1)[1]
+    sums, inverse = byte_sums(data), unpowers(np.arange(len(data) + 1))
     hashes = mixed((sums[inner:] - sums[:-inner]) * inverse[: len(data) - inner + 1])
     ranked = (hashes & ~POSITION) | np.arange(len(hashes), dtype=np.uint64)
     smallest = (sliding_minimum(ranked, length - inner + 1) & POSITION).astype(np.int64)
@@ -100,11 +100,12 @@ def list_anchors(texts: DataFrame, length: int) -> DataFrame:
     return texts.select("row", "body").mapInArrow(run, ANCHOR)
 
 
-def recurring(texts: list[bytes], before: np.ndarray, passages: np.ndarray, length: int) -> np.ndarray:
+def recurring(texts: list[bytes], before: np.ndarray, passages: np.ndarray, length: int, low: int, high: int) -> np.ndarray:
     """Which passages around one anchor occur in more than one of the different ``texts``.
 
     Entry (i, d) is true when the passage that starts d bytes before the anchor
-    in text i also occurs around the anchor in another text.
+    in text i also occurs around the anchor in another text. Only passages with
+    d from ``low`` to ``high`` are looked at.
     """
     inner = length // 2
     free = length - inner  # bytes of a passage outside the anchor
@@ -119,7 +120,7 @@ def recurring(texts: list[bytes], before: np.ndarray, passages: np.ndarray, leng
         classes.append(by_text)
     both = classes[0][:, ::-1] * len(texts) + classes[1]  # after: free - d bytes; before: d bytes
     places = np.arange(free + 1)
-    valid = (places <= before[:, None]) & (places > (before - passages)[:, None])
+    valid = (places <= before[:, None]) & (places > (before - passages)[:, None]) & (places >= low) & (places <= high)
     both = np.where(valid, both, -1 - np.arange(len(texts))[:, None])
     order = np.argsort(both, 0, kind="stable")
     ranked = np.take_along_axis(both, order, 0)
@@ -132,6 +133,41 @@ def recurring(texts: list[bytes], before: np.ndarray, passages: np.ndarray, leng
     return found
 
 
+#: What tells groups of surroundings apart that are sorted together.
+GROUP = ["anchor", "low", "high", "next"]
+
+
+def part_surroundings(around: DataFrame, length: int, together: int) -> tuple[list[DataFrame], list[DataFrame]]:
+    """Groups of surroundings that are small enough to sort, and single passages that are equal in all of a group.
+
+    A passage that starts ``low`` to ``high`` bytes before its anchor contains
+    the ``low`` bytes before the anchor and some bytes after it. So only
+    surroundings that are equal there can share such a passage. A group with
+    too many members looks at either half of its passages alone, which takes in
+    more bytes, and in the end at single passages, whose bytes are all equal.
+    """
+    inner, free = length // 2, length - length // 2
+    groups = around.selectExpr("*", "0 as low", f"{free} as high", "binary('') as next")
+    small, equal = [], []
+    while True:
+        crowded = stored(groups.groupBy(*GROUP).count().where(F.col("count") > together).drop("count"), "crowded")
+        small.append(groups.join(crowded, GROUP, "left_anti"))
+        if crowded.isEmpty():
+            return small, equal
+        crowd = groups.join(crowded, GROUP, "left_semi")
+        equal.append(crowd.where("low = high"))
+        half = F.expr("(low + high) div 2").cast("int")
+        halves = F.array(
+            F.struct("low", half.alias("high")),
+            F.struct((half + 1).alias("low"), F.col("high")),
+        )
+        parted = crowd.where("low < high").withColumn("half", F.explode(halves)).withColumn("low", F.col("half.low")).withColumn("high", F.col("half.high"))
+        bytes_before = F.expr("substring(text, before - low + 1, low)")
+        bytes_after = F.expr(f"substring(text, before + {inner} + 1, {free} - high)")
+        held = parted.where("low <= before and high > before - passages").withColumn("next", F.concat(bytes_before, bytes_after))
+        groups = stored(held.drop("half"), "parted-surroundings")
+
+
 def sort_surroundings(around: DataFrame, length: int) -> DataFrame:
     """Stretches (row, start, end) of the passages found to recur by sorting, for texts that stand alone so far."""
 
@@ -141,7 +177,8 @@ def sort_surroundings(around: DataFrame, length: int) -> DataFrame:
         def settle():
             out = []
             before = np.array([r["before"] for r in held])
-            found = recurring([r["text"] for r in held], before, np.array([r["passages"] for r in held]), length)
+            passages = np.array([r["passages"] for r in held])
+            found = recurring([r["text"] for r in held], before, passages, length, held[0]["low"], held[0]["high"])
             for r, marks in zip(held, found):
                 if r["copies"] == 1 and (marks := np.flatnonzero(marks)).size:
                     anchor = r["first"] + r["before"]
@@ -157,7 +194,7 @@ def sort_surroundings(around: DataFrame, length: int) -> DataFrame:
         ready = []
         for batch in batches:
             for r in batch.to_pylist():
-                if held and held[0]["anchor"] != r["anchor"]:
+                if held and any(held[0][c] != r[c] for c in GROUP):
                     ready += settle()
                     held = []
                     if len(ready) > 10_000:
@@ -168,52 +205,34 @@ def sort_surroundings(around: DataFrame, length: int) -> DataFrame:
             ready += settle()
         yield batch_of(ready)
 
-    columns = ["anchor", "row", "first", "passages", "before", "copies", "text"]
-    return around.select(*columns).repartition("anchor").sortWithinPartitions("anchor").mapInArrow(run, "row long, start long, end long")
-
-
-def compare_passages(around: DataFrame, length: int) -> DataFrame:
-    """The same for anchors with too many different surroundings to sort: their passages are counted by hash."""
-
-    def run(batches):
-        for batch in batches:
-            for r in batch.to_pylist():
-                data = np.frombuffer(r["text"], np.uint8)
-                sums, count = byte_sums(data), r["passages"]
-                hashes = mixed((sums[length : length + count] - sums[:count]) * powers(len(data) + 1)[1][:count])
-                columns = [np.full(count, r["row"]), r["first"] + np.arange(count), hashes.view(np.int64), np.full(count, r["copies"])]
-                yield pa.RecordBatch.from_arrays([pa.array(c.astype(np.int64)) for c in columns], names=["row", "start", "passage", "copies"])
-
-    columns = ["row", "first", "passages", "copies", "text"]
-    passages = stored(around.select(*columns).mapInArrow(run, "row long, start long, passage long, copies long"), "passages")
-    again = passages.groupBy("passage").agg(F.sum("copies").alias("n")).where("n > 1")
-    return passages.join(again, "passage", "left_semi").select("row", "start", (F.col("start") + length).alias("end"))
+    columns = [*GROUP, "row", "first", "passages", "before", "copies", "text"]
+    return around.select(*columns).repartition(*GROUP).sortWithinPartitions(*GROUP).mapInArrow(run, "row long, start long, end long")
 
 
 def repeated_stretches(texts: DataFrame, length: int, together: int = SORTED_TOGETHER) -> DataFrame:
     """Stretches (row, start, end) of ``texts`` (row, body) covered by passages that occur again; they can overlap."""
-    same = Window.partitionBy("anchor")
-    alike = Window.partitionBy("anchor", "around")
-    repeated = (
-        list_anchors(texts, length)
-        .withColumn("copies", F.count("*").over(alike))
-        .withColumn("number", F.row_number().over(alike.orderBy("row", "first")))
-        .withColumn("all", F.count("*").over(same))
-        .where("all > 1")
-        .withColumn("fewest", F.min("copies").over(same))
-        .withColumn("different", F.sum(F.when(F.col("number") == 1, 1)).over(same))
-    )
-    repeated = stored(repeated.drop("all", "around"), "anchors")
-    settled = repeated.where("copies > 1").select("row", F.col("first").alias("start"), (F.col("first") + F.col("passages") - 1 + length).alias("end"))
-
-    unsettled = repeated.where("fewest = 1 and different > 1 and number = 1").drop("fewest", "number")
+    listed = stored(list_anchors(texts, length), "anchors")
+    place = ["row", "first", "passages", "before"]
+    # Counts are small however common an anchor is; rows of a common one are only ever joined with them, never gathered.
+    alike = listed.groupBy("anchor", "around").agg(F.count("*").alias("copies"), *(F.first(c).alias(c) for c in place))
+    alike = stored(alike, "surroundings-counts")
+    whole = (F.col("first") + F.col("passages") - 1 + length).alias("end")
+    copied = alike.where("copies > 1").select("anchor", "around")
+    settled = listed.join(copied, ["anchor", "around"], "left_semi").select("row", F.col("first").alias("start"), whole)
+
+    open_ones = alike.groupBy("anchor").agg(F.min("copies").alias("fewest"), F.count("*").alias("different")).where("fewest = 1 and different > 1")
+    unsettled = alike.join(open_ones.select("anchor"), "anchor", "left_semi").drop("around")
     wanted = unsettled.groupBy("row").agg(F.collect_list(F.struct(*[c for c in unsettled.columns if c != "row"])).alias("own"))
     body: Column = F.substring("body", F.col("one.first").cast("int") + 1, F.col("one.passages") - 1 + length)
     around = texts.join(wanted, "row").select("row", "body", F.explode("own").alias("one")).select("row", "one.*", body.alias("text"))
-    around = stored(around, "surroundings")
-    sorted_ones = sort_surroundings(around.where(F.col("different") <= together), length)
-    counted = compare_passages(around.where(F.col("different") > together), length)
-    return settled.unionAll(sorted_ones).unionAll(counted)
+    small, equal = part_surroundings(stored(around, "surroundings"), length, together)
+    found = settled
+    for group in small:
+        found = found.unionAll(sort_surroundings(group, length))
+    for group in equal:
+        start = F.col("first") + F.col("before") - F.col("low")
+        found = found.unionAll(group.select("row", start.alias("start"), (start + length).alias("end")))
+    return found
 
 
 def word_places(text: bytes) -> tuple[np.ndarray, np.ndarray]:
@@ -227,7 +246,7 @@ def word_hashes(text: bytes) -> bytes:
     """The hashes of a text's words in a row."""
     starts, ends = word_places(text)
     sums = byte_sums(np.frombuffer(text, np.uint8))
-    return mixed((sums[ends] - sums[starts]) * powers(len(text) + 1)[1][starts]).tobytes()
+    return mixed((sums[ends] - sums[starts]) * unpowers(starts)).tobytes()
 
 
 def repeated_words(texts: DataFrame, words: int, together: int = SORTED_TOGETHER) -> DataFrame:

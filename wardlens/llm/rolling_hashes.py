@@ -10,17 +10,30 @@ BYTES = np.random.default_rng(7).integers(0, 2**64, 256, np.uint64)
 SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
 UNBASE = np.uint64(pow(int(BASE), -1, 2**64))
 
-_powers = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
+#: Powers are kept for one block of places; those of other blocks follow by one more factor.
+BLOCK = 1 << 16
 
 
-def powers(count: int) -> tuple[np.ndarray, np.ndarray]:
-    """The first powers of the base and of its inverse modulo 2^64."""
-    if len(_powers[0]) < count:
-        for k, factor in enumerate((BASE, UNBASE)):
-            steps = np.full(max(count, 2 * len(_powers[0])), factor)
-            steps[0] = 1
-            _powers[k] = np.multiply.accumulate(steps)
-    return _powers[0][:count], _powers[1][:count]
+def first_powers(factor: np.uint64) -> np.ndarray:
+    steps = np.full(BLOCK, factor)
+    steps[0] = 1
+    return np.multiply.accumulate(steps)
+
+
+POWERS, UNPOWERS = first_powers(BASE), first_powers(UNBASE)
+
+
+def block_factors(base: np.uint64, count: int) -> np.ndarray:
+    """The powers of ``base`` at the start of each of ``count`` blocks."""
+    steps = np.full(max(count, 1), np.uint64(pow(int(base), BLOCK, 2**64)))
+    steps[0] = 1
+    return np.multiply.accumulate(steps)
+
+
+def unpowers(places: np.ndarray) -> np.ndarray:
+    """What turns a difference of running sums into a hash that doesn't depend on where it starts."""
+    blocks = places // BLOCK
+    return UNPOWERS[places % BLOCK] * block_factors(UNBASE, int(blocks.max(initial=0)) + 1)[blocks]
 
 
 def mixed(values: np.ndarray) -> np.ndarray:
@@ -33,8 +46,10 @@ def mixed(values: np.ndarray) -> np.ndarray:
 def byte_sums(data: np.ndarray) -> np.ndarray:
     """Running sums from which the hash of any stretch of ``data`` follows; one longer than ``data``."""
     sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(BYTES[data] * powers(len(data))[0], out=sums[1:])
-    return sums
+    for start, factor in zip(range(0, len(data), BLOCK), block_factors(BASE, len(data) // BLOCK + 1)):
+        part = data[start : start + BLOCK]
+        sums[start + 1 : start + 1 + len(part)] = BYTES[part] * POWERS[: len(part)] * factor
+    return np.cumsum(sums, out=sums)
 
 
 def shingle_sets(texts: list[bytes], words: int) -> list[np.ndarray]:
@@ -49,7 +64,7 @@ def shingle_sets(texts: list[bytes], words: int) -> list[np.ndarray]:
     edges = np.flatnonzero(inside[1:] != inside[:-1]) + 1
     starts, ends = edges[::2], edges[1::2]
     sums = byte_sums(data)
-    hashes = mixed((sums[ends] - sums[starts]) * powers(len(data))[1][starts])
+    hashes = mixed((sums[ends] - sums[starts]) * unpowers(starts))
     bounds = np.searchsorted(starts, np.cumsum([1] + [len(t) + 1 for t in texts]))
     runs = np.zeros(max(0, len(hashes) - words + 1), np.uint64)
     for k in range(words):

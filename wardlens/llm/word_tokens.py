@@ -15,7 +15,7 @@ from wardlens.llm.tables import Memo
 
 #: Separators that ``str.split`` takes for white space and the tokenizer doesn't.
 SEPARATORS = regex.compile("[\x1c-\x1f]")
-REMEMBERED = 250_000
+REMEMBERED = 60_000
 
 
 class WordTokenizer:
