@@ -211,7 +211,9 @@ def sort_surroundings(around: DataFrame, length: int) -> DataFrame:
 
 def repeated_stretches(texts: DataFrame, length: int, together: int = SORTED_TOGETHER) -> DataFrame:
     """Stretches (row, start, end) of ``texts`` (row, body) covered by passages that occur again; they can overlap."""
-    listed = stored(list_anchors(texts, length), "anchors")
+    anchors = list_anchors(texts, length)
+    common = stored(anchors.groupBy("anchor").count().where("count > 1").select("anchor"), "common-anchors")
+    listed = stored(anchors.join(common, "anchor", "left_semi"), "anchors")
     place = ["row", "first", "passages", "before"]
     # Counts are small however common an anchor is; rows of a common one are only ever joined with them, never gathered.
     alike = listed.groupBy("anchor", "around").agg(F.count("*").alias("copies"), *(F.first(c).alias(c) for c in place))
@@ -223,6 +225,7 @@ def repeated_stretches(texts: DataFrame, length: int, together: int = SORTED_TOG
     open_ones = alike.groupBy("anchor").agg(F.min("copies").alias("fewest"), F.count("*").alias("different")).where("fewest = 1 and different > 1")
     unsettled = alike.join(open_ones.select("anchor"), "anchor", "left_semi").drop("around")
     wanted = unsettled.groupBy("row").agg(F.collect_list(F.struct(*[c for c in unsettled.columns if c != "row"])).alias("own"))
+    wanted = stored(wanted, "wanted")  # Spark then knows its size and leaves the texts where they are if it can
     body: Column = F.substring("body", F.col("one.first").cast("int") + 1, F.col("one.passages") - 1 + length)
     around = texts.join(wanted, "row").select("row", "body", F.explode("own").alias("one")).select("row", "one.*", body.alias("text"))
     small, equal = part_surroundings(stored(around, "surroundings"), length, together)
@@ -250,25 +253,51 @@ def word_hashes(text: bytes) -> bytes:
 
 
 def repeated_words(texts: DataFrame, words: int, together: int = SORTED_TOGETHER) -> DataFrame:
-    """Stretches (row, start, end) of ``texts`` covered by runs of ``words`` words that occur again, whatever white space parts them."""
+    """Stretches (row, start, end) of ``texts`` in runs of ``words`` words that occur again, whatever white space parts them.
+
+    Places are counted in words.
+    """
 
     def encode(batch: pa.RecordBatch) -> dict[str, pa.Array]:
         return {"body": pa.array([word_hashes(t) for t in batch.column("body").to_pylist()], pa.binary())}
 
-    def locate(batches):
-        for batch in batches:
-            out = []
-            for r in batch.to_pylist():
-                starts, ends = word_places(r["body"])
-                out += [(r["row"], starts[run["first"]], ends[run["last"] - 1]) for run in r["own"]]
-            columns = zip(*out) if out else ([], [], [])
-            yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], names=["row", "start", "end"])
-
     stretches = repeated_stretches(add_columns(texts, encode, "body binary"), words * WORD, together)
     # Hashes can agree in a few bytes beyond the last equal word, so only whole words count.
-    whole = stretches.selectExpr("row", f"(start + {WORD - 1}) div {WORD} as first", f"end div {WORD} as last").where(F.col("last") - F.col("first") >= words)
-    own = whole.distinct().groupBy("row").agg(F.collect_list(F.struct("first", "last")).alias("own"))
-    return texts.join(own, "row").select("row", "body", "own").mapInArrow(locate, "row long, start long, end long")
+    whole = stretches.selectExpr("row", f"(start + {WORD - 1}) div {WORD} as start", f"end div {WORD} as end")
+    return whole.where(F.col("end") - F.col("start") >= words)
+
+
+def runs_by_row(stretches: DataFrame, name: str) -> DataFrame:
+    """For each ``_row`` its stretches, joined where they overlap or touch, as one array.
+
+    They are joined before they are gathered, so a text gets one entry for each run.
+    """
+    order = Window.partitionBy("row").orderBy("start", "end")
+    reached = F.max("end").over(order.rowsBetween(Window.unboundedPreceding, -1))
+    runs = (
+        stretches.withColumn("new", F.when(reached >= F.col("start"), 0).otherwise(1))
+        .withColumn("run", F.sum("new").over(order))
+        .groupBy("row", "run")
+        .agg(F.min("start").alias("start"), F.max("end").alias("end"))
+        .groupBy(F.col("row").alias("_row"))
+        .agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias(name))
+    )
+    return stored(runs, "runs")
+
+
+def merged_runs(text: bytes, in_bytes: list[dict], in_words: list[dict]) -> list[tuple[int, int]]:
+    """Runs counted in bytes and runs counted in words as runs of bytes, ascending and apart."""
+    runs = [(r["start"], r["end"]) for r in in_bytes]
+    if in_words:
+        starts, ends = word_places(text)
+        runs = sorted(runs + [(int(starts[r["start"]]), int(ends[r["end"] - 1])) for r in in_words])
+    joined: list[tuple[int, int]] = []
+    for start, end in runs:
+        if joined and start <= joined[-1][1]:
+            joined[-1] = joined[-1][0], max(end, joined[-1][1])
+        else:
+            joined.append((start, end))
+    return joined
 
 
 def remove_repeated(
@@ -288,34 +317,30 @@ def remove_repeated(
     row = F.xxhash64(F.col(key), F.col(text))
     body = F.coalesce(F.col(text), F.lit("")).cast("binary")
     texts = df.select(row.alias("row"), body.alias("body"))
-    stretches = repeated_stretches(texts, length, together)
+    joined = df.drop("removed").withColumn("_at", row)
+    found = {"_bytes": repeated_stretches(texts, length, together)}
     if words:
-        stretches = stretches.unionAll(repeated_words(texts, words, together))
-    # Overlapping stretches are joined before they are gathered, so a text gets one entry for each removed run.
-    order = Window.partitionBy("row").orderBy("start", "end")
-    reached = F.max("end").over(order.rowsBetween(Window.unboundedPreceding, -1))
-    runs = (
-        stretches.withColumn("new", F.when(reached >= F.col("start"), 0).otherwise(1))
-        .withColumn("run", F.sum("new").over(order))
-        .groupBy("row", "run")
-        .agg(F.min("start").alias("start"), F.max("end").alias("end"))
-        .groupBy("row")
-        .agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("removed"))
-        .withColumnRenamed("row", "_row")
-    )
+        found["_words"] = repeated_words(texts, words, together)
+    for name, stretches in found.items():
+        joined = joined.join(runs_by_row(stretches, name), F.col("_at") == F.col("_row"), "left").drop("_row")
+
+    names = list(found)
 
     def cut(batch: pa.RecordBatch) -> dict[str, pa.Array]:
-        kept, sizes = [], []
+        kept, sizes, removed = [], [], []
         texts = batch.column(text).fill_null("").cast(pa.binary())
-        for whole, removed in zip(texts.to_pylist(), batch.column("removed").to_pylist()):
+        in_runs = [batch.column(name).to_pylist() for name in names]
+        for whole, *runs in zip(texts.to_pylist(), *in_runs):
             at, parts = 0, []
-            for run in removed or []:
-                parts.append(whole[at : run["start"]])
-                at = run["end"]
+            runs = merged_runs(whole, *(r or [] for r in runs), *[[]] * (2 - len(runs)))
+            for start, end in runs:
+                parts.append(whole[at:start])
+                at = end
             kept.append(b"".join(parts) + whole[at:] if parts else whole)
             sizes.append(len(whole))
-        return {"kept_bytes": pa.array(kept, pa.binary()), "n_bytes": pa.array(sizes, pa.int64())}
+            removed.append([{"start": s, "end": e} for s, e in runs])
+        run = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
+        return {"kept_bytes": pa.array(kept, pa.binary()), "n_bytes": pa.array(sizes, pa.int64()), "removed": pa.array(removed, run)}
 
-    joined = df.drop("removed").withColumn("_at", row).join(runs, F.col("_at") == F.col("_row"), "left").drop("_at", "_row")
-    none = F.array().cast("array<struct<start:bigint,end:bigint>>")
-    return add_columns(joined.withColumn("removed", F.coalesce("removed", none)), cut, "kept_bytes binary, n_bytes long")
+    schema = "removed array<struct<start: bigint, end: bigint>>, kept_bytes binary, n_bytes long"
+    return add_columns(joined.drop("_at"), cut, schema).drop(*names)
