@@ -65,7 +65,7 @@ def duck(data_dir: str):
     import duckdb
 
     con = duckdb.connect()
-    for name in ("encounters", "intake_lines", "report_requests"):
+    for name in ("encounters", "intake_lines", "report_requests", "wards", "inpatient_stays"):
         path = f"{data_dir}/{name}.parquet"
         if os.path.exists(path):
             con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")

@@ -7,9 +7,10 @@ import re
 import tempfile
 from pathlib import Path
 
+import pytest
 from conftest import assert_same_rows, rows_of_spark
-from wardlens.plans import sections
-from wardlens.plans.serving import read_manifest, serve_report_requests
+from wardlens.plans import display, operations, sections
+from wardlens.plans.serving import read_manifest, serve_report_requests, served_request_figures
 from wardlens.schema import Period
 from wardlens.sources.tables import read_encounters
 
@@ -130,3 +131,38 @@ def test_periods_outside_the_data_are_answered_without_rows(spark, small_dir):
     assert beds[21].inpatient_bed_days == 0.0 and beds[22].bed_capacity == 10
     top = request_top_departments(req, enc).collect()
     assert {r.request_id for r in top} == {22} and len(top) == 2
+
+
+def test_each_request_gets_the_tiles_of_its_own_section(spark, small_dir):
+    encounters = read_encounters(spark, small_dir)
+    days = [r[0] for r in encounters.where("hour(admission_ts) + minute(admission_ts) = 0").select("admission_ts").distinct().orderBy("admission_ts").collect()]
+    start, middle, end = (days[k].date().isoformat() for k in (5, len(days) // 2, -5))
+    # Made-up requests: two of one section, a one-day period, and two that are not valid.
+    asked = [
+        (1, "Patients Trend", start, end, None),
+        (2, "Operating Performance", start, middle, 40),
+        (3, "Operating Performance", start, middle, None),
+        (4, "Patient Satisfaction", middle, end, None),
+        (5, "Financial Performance", start, end, None),
+        (6, "Patient Satisfaction", middle, middle, None),
+        (7, "Staffing", start, end, None),
+        (8, "Patients Trend", end, start, None),
+    ]
+    schema = "request_id long, section string, start_date string, end_date string, bed_capacity int"
+    requests = spark.createDataFrame(asked, schema).selectExpr(
+        "request_id", "section", "date(start_date) start_date", "date(end_date) end_date", "bed_capacity", "double(null) target_pct", "int(null) top_n"
+    )
+    found: dict[int, dict[str, tuple]] = {}
+    for r in served_request_figures(requests, encounters).collect():
+        found.setdefault(r.request_id, {})[r.figure] = (r.value, r.value_text)
+    assert {k: len(v) for k, v in found.items()} == {1: 3, 2: 4, 3: 4, 4: 4, 5: 3, 6: 4}
+    for request, _, first, last, beds in asked[:6]:
+        period = Period.of(first, last)
+        tiles = {r.tile: r.value_text for r in display.kpi_tiles_text(encounters, period).collect()}
+        for figure, (value, text) in found[request].items():
+            if figure == "bed_occupancy":
+                assert value == pytest.approx(operations.bed_occupancy(encounters, period, beds or 150).first().occupancy_pct)
+                assert float(text.rstrip("%")) == pytest.approx(value, abs=0.00501)
+            else:
+                assert text == tiles[figure]
+                assert (value is None) == (text is None or figure == "top_department")

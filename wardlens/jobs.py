@@ -9,10 +9,15 @@ the business parameters.
 
 from __future__ import annotations
 
+import logging
+import os
+import secrets
+
 from pyspark.sql import DataFrame, SparkSession
 
 from wardlens.plans import (
     analysis,
+    capacity,
     display,
     estimates,
     finance,
@@ -21,6 +26,7 @@ from wardlens.plans import (
     operations,
     patients,
     quality,
+    release,
     requests,
     satisfaction,
     sections,
@@ -30,8 +36,9 @@ from wardlens.plans import (
 from wardlens.schema import DEFAULT_BED_CAPACITY, DEFAULT_PERIOD, DEFAULT_TARGET_PCT, DEFAULT_TOP_N, Period
 from wardlens.session import output_dir
 from wardlens.sources import intake
+from wardlens.sources.monthly_mart import refresh_monthly_mart as bring_mart_up_to_date
 from wardlens.sources.runs import new_run_folder
-from wardlens.sources.tables import read_encounters, read_intake_lines, read_report_requests, table_path
+from wardlens.sources.tables import read_encounters, read_intake_lines, read_report_requests, read_table, table_path
 from wardlens.streaming import encounters as stream_enc
 from wardlens.streaming import intake as stream_intake
 
@@ -442,3 +449,43 @@ def department_daily_census(spark: SparkSession, data_dir: str, period: Period =
 
 def payer_mix_by_year(spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
     return volume.payer_mix_by_year(_enc(spark, data_dir), period)
+
+
+# Patients, beds and releases.
+
+
+def patient_pathways(spark: SparkSession, data_dir: str) -> DataFrame:
+    return patients.patient_pathways(_enc(spark, data_dir))
+
+
+def department_bed_shortages(spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
+    return capacity.department_bed_shortages(_enc(spark, data_dir), read_table(spark, data_dir, "wards"), period)
+
+
+def deidentified_encounter_release(spark: SparkSession, data_dir: str, k: int = 5, secret: str | None = None) -> DataFrame:
+    """Write an extract for sharing and the counts of withheld rows; return the extract.
+
+    The secret comes from the argument or from ``WARDLENS_RELEASE_SECRET``.
+    Without either a new one is drawn, so pseudonyms then differ from those of
+    every other release.
+    """
+    secret = secret or os.environ.get("WARDLENS_RELEASE_SECRET")
+    if not secret:
+        logging.getLogger(__name__).warning("no release secret is set: pseudonyms will not match other releases")
+        secret = secrets.token_hex(32)
+    folder = new_run_folder(output_dir(spark, "release", data_dir))
+    release.write_release(release.deidentified_encounters(_enc(spark, data_dir), secret, k), folder)
+    return spark.read.parquet(f"{folder}/encounters")
+
+
+def refresh_monthly_mart(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Add every day of landed files that the stored monthly table doesn't have yet; return the table."""
+    return bring_mart_up_to_date(spark, read_intake_lines(spark, data_dir), output_dir(spark, "monthly_mart", data_dir))
+
+
+def served_request_figures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the headline figures of every valid request beside its exports; return them."""
+    path = new_run_folder(f"{output_dir(spark, 'served_requests', data_dir)}/headline_figures")
+    figures = serving.served_request_figures(read_report_requests(spark, data_dir), _enc(spark, data_dir))
+    figures.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)

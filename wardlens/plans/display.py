@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -75,10 +77,32 @@ FROM ({PERIOD_ROWS})
 """
 
 
-def _tiles(df: DataFrame, tiles: list[tuple[str, Column]]) -> DataFrame:
-    return df.select(
-        F.inline(F.array(*[F.struct(F.lit(name).alias("tile"), text.alias("value_text")) for name, text in tiles]))
-    )
+def _percent(c: Column) -> Column:
+    return F.concat(format_fixed(c, 2), F.lit("%"))
+
+
+#: How each metric tile shows its figure. A missing figure gives a null text.
+TILE_TEXT: dict[str, Callable[[Column], Column]] = {
+    "total_patients": lambda c: F.format_number(c, 0),
+    "avg_patients_per_day": lambda c: format_fixed(c, 1),
+    "avg_age": lambda c: format_fixed(c, 1),
+    "avg_length_of_stay": lambda c: F.concat(format_fixed(c, 1), F.lit(" days")),
+    "readmission_rate": lambda c: F.concat(format_percent_short(c), F.lit("%")),
+    "avg_treatment_cost": format_money,
+    "bed_occupancy": lambda c: F.concat(format_percent_short(c), F.lit("%")),
+    "satisfaction_rate": _percent,
+    "avg_waiting_time": lambda c: F.concat(format_fixed(c, 1), F.lit(" min")),
+    "total_revenue": lambda c: format_money(c, "B"),
+    "revenue_per_inpatient_day": format_money,
+    "revenue_per_outpatient_visit": format_money,
+    "top_department": lambda c: c,
+    "top_department_rate": _percent,
+}
+
+
+def _tiles(df: DataFrame, columns: dict[str, str]) -> DataFrame:
+    shown = [F.struct(F.lit(tile).alias("tile"), TILE_TEXT[tile](F.col(c)).alias("value_text")) for tile, c in columns.items()]
+    return df.select(F.inline(F.array(*shown)))
 
 
 def kpi_tiles_text(encounters: DataFrame, period: Period = DEFAULT_PERIOD) -> DataFrame:
@@ -87,36 +111,27 @@ def kpi_tiles_text(encounters: DataFrame, period: Period = DEFAULT_PERIOD) -> Da
     Rounding works on the exact binary value of each double, ties to even, so
     2.675 shows as 2.67. A missing figure gives a null text.
     """
-    f = headline_figures(encounters, period)
-    c = F.col
     figures = _tiles(
-        f,
-        [
-            ("total_patients", F.format_number(c("total_patients"), 0)),
-            ("avg_patients_per_day", format_fixed(c("avg_patients_per_day"), 1)),
-            ("avg_age", format_fixed(c("avg_age"), 1)),
-            ("avg_length_of_stay", F.concat(format_fixed(c("avg_length_of_stay"), 1), F.lit(" days"))),
-            ("readmission_rate", F.concat(format_percent_short(c("readmission_rate_pct")), F.lit("%"))),
-            ("avg_treatment_cost", format_money(c("avg_treatment_cost"))),
-            ("satisfaction_rate", F.concat(format_fixed(c("satisfaction_rate_pct"), 2), F.lit("%"))),
-            ("avg_waiting_time", F.concat(format_fixed(c("avg_waiting_minutes"), 1), F.lit(" min"))),
-            ("total_revenue", format_money(c("total_revenue_billions"), "B")),
-            ("revenue_per_inpatient_day", format_money(c("revenue_per_inpatient_day"))),
-            ("revenue_per_outpatient_visit", format_money(c("revenue_per_outpatient_visit"))),
-        ],
+        headline_figures(encounters, period),
+        {
+            "total_patients": "total_patients",
+            "avg_patients_per_day": "avg_patients_per_day",
+            "avg_age": "avg_age",
+            "avg_length_of_stay": "avg_length_of_stay",
+            "readmission_rate": "readmission_rate_pct",
+            "avg_treatment_cost": "avg_treatment_cost",
+            "satisfaction_rate": "satisfaction_rate_pct",
+            "avg_waiting_time": "avg_waiting_minutes",
+            "total_revenue": "total_revenue_billions",
+            "revenue_per_inpatient_day": "revenue_per_inpatient_day",
+            "revenue_per_outpatient_visit": "revenue_per_outpatient_visit",
+        },
     )
     # A global aggregate over the (zero- or one-row) winner always yields one row.
     best = top_satisfaction_department(encounters, period).agg(
         F.max("department").alias("department"), F.max("satisfaction_rate_pct").alias("rate")
     )
-    leader = _tiles(
-        best,
-        [
-            ("top_department", c("department")),
-            ("top_department_rate", F.concat(format_fixed(c("rate"), 2), F.lit("%"))),
-        ],
-    )
-    return figures.unionByName(leader)
+    return figures.unionByName(_tiles(best, {"top_department": "department", "top_department_rate": "rate"}))
 
 
 def _money_sql(expr: str, suffix: str = "") -> str:

@@ -12,12 +12,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from wardlens.functions.cleaning import strip_outer_space
 from wardlens.operators.aggregate import aggregate_by, money_total
 from wardlens.plans.common import charge, is_inpatient
 from wardlens.plans.sql_terms import CHARGE
+from wardlens.schema import PLACEHOLDER_PATIENT
 
 # Gap that separates care episodes and the readmission horizon: 30 days.
 HORIZON_DAYS = 30
+DAY_MICROS = 86_400_000_000
 
 
 def patient_visit_summary(encounters: DataFrame) -> DataFrame:
@@ -156,3 +159,59 @@ SELECT patient_id, CAST(SUM(rows) AS BIGINT) AS visits, COUNT(*) AS episodes,
        CAST(MAX(rows) AS BIGINT) AS longest_episode_visits, MIN(first_ts) AS first_admission_ts
 FROM s GROUP BY patient_id
 """
+
+
+def patient_pathways(encounters: DataFrame) -> DataFrame:
+    """How often an encounter in one department is followed by one in another within 30 days.
+
+    Patients and departments are compared without case and outer spaces, and
+    rows that tell the same patient, time and department count once. The
+    placeholder for unregistered walk-ins stands for many people and is left
+    out, so no window holds more than one person's visits. Moves are counted
+    per patient before they are counted per pair of departments.
+    """
+    visits = (
+        encounters.select(
+            F.upper(strip_outer_space("patient_id")).alias("patient"),
+            F.upper(strip_outer_space("department")).alias("from_department"),
+            "admission_ts",
+        )
+        .where((F.col("patient") != PLACEHOLDER_PATIENT) & F.col("from_department").isNotNull() & F.col("admission_ts").isNotNull())
+        .distinct()
+    )
+    order = Window.partitionBy("patient").orderBy("admission_ts", "from_department")
+    steps = visits.select(
+        "patient",
+        "from_department",
+        F.lead("from_department").over(order).alias("to_department"),
+        F.timestamp_diff("MICROSECOND", F.col("admission_ts"), F.lead("admission_ts").over(order)).alias("micros"),
+    )
+    moves = steps.where((F.col("from_department") != F.col("to_department")) & (F.col("micros") <= HORIZON_DAYS * DAY_MICROS))
+    pairs = (
+        moves.groupBy("from_department", "to_department", "patient")
+        .agg(F.count("*").alias("moves"), F.sum("micros").alias("micros"))
+        .groupBy("from_department", "to_department")
+        .agg(F.sum("moves").alias("moves"), F.count("*").alias("patients"), F.sum("micros").alias("micros"))
+    )
+    leaving = F.sum("moves").over(Window.partitionBy("from_department"))
+    return pairs.select(
+        "from_department",
+        "to_department",
+        "moves",
+        "patients",
+        (F.col("micros") / F.col("moves") / F.lit(float(DAY_MICROS))).alias("avg_days"),
+        (F.col("moves") / leaving * F.lit(100.0)).alias("share_pct"),
+    )
+
+
+PATIENT_PATHWAYS_SQL = """
+WITH space AS (SELECT ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13) AS chars),
+visits AS (SELECT DISTINCT upper(trim(patient_id, chars)) AS patient, upper(trim(department, chars)) AS d, admission_ts AS t
+           FROM encounters, space WHERE patient_id IS NOT NULL AND department IS NOT NULL AND admission_ts IS NOT NULL),
+steps AS (SELECT patient, d, t, LEAD(d) OVER w AS next_d, LEAD(t) OVER w AS next_t FROM visits
+          WHERE patient <> 'P0000000000' WINDOW w AS (PARTITION BY patient ORDER BY t, d)),
+pairs AS (SELECT d AS from_department, next_d AS to_department, COUNT(*) AS moves, COUNT(DISTINCT patient) AS patients,
+                 AVG(epoch(next_t - t)) / 86400 AS avg_days
+          FROM steps WHERE d <> next_d AND next_t - t <= INTERVAL 720 HOUR GROUP BY ALL)
+SELECT *, moves * 100.0 / SUM(moves) OVER (PARTITION BY from_department) AS share_pct FROM pairs
+"""

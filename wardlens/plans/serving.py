@@ -15,6 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -24,6 +25,7 @@ from wardlens.functions.bands import band_by_ranges, band_position
 from wardlens.functions.calendar import month_start, year_month
 from wardlens.operators.periods import daily_measures, day_range, period_days
 from wardlens.plans.common import answer, charge, flag, is_inpatient, is_outpatient
+from wardlens.plans.display import TILE_TEXT
 from wardlens.plans.operations import occupancy_band
 from wardlens.plans.requests import validate_report_requests
 from wardlens.plans.sections import SECTION_EXPORTS, SECTION_FIGURES, TEXT_PERCENT_EXPORTS, Export, percent_text
@@ -401,6 +403,60 @@ REQUEST_FIGURES: dict[str, Builder] = {
     "financial_kpis": _financial_kpis,
 }
 
+# The tiles of each section by report, with the column that holds their number.
+REQUEST_TILES: dict[str, dict[str, dict[str, str]]] = {
+    "Patients Trend": {
+        "patient_kpis": {"total_patients": "total_patients", "avg_patients_per_day": "avg_patients_per_day", "avg_age": "avg_age"},
+    },
+    "Operating Performance": {
+        "operating_kpis": {
+            "avg_length_of_stay": "avg_length_of_stay",
+            "readmission_rate": "readmission_rate_pct",
+            "avg_treatment_cost": "avg_treatment_cost",
+        },
+        "bed_occupancy": {"bed_occupancy": "occupancy_pct"},
+    },
+    "Patient Satisfaction": {
+        "satisfaction_kpis": {"satisfaction_rate": "satisfaction_rate_pct", "avg_waiting_time": "avg_waiting_minutes"},
+        "top_satisfaction_department": {"top_department": "department", "top_department_rate": "satisfaction_rate_pct"},
+    },
+    "Financial Performance": {
+        "financial_kpis": {
+            "total_revenue": "total_revenue_billions",
+            "revenue_per_inpatient_day": "revenue_per_inpatient_day",
+            "revenue_per_outpatient_visit": "revenue_per_outpatient_visit",
+        },
+    },
+}
+
+
+def served_request_figures(requests: DataFrame, encounters: DataFrame) -> DataFrame:
+    """The headline figures of every valid request's section, as number and as display text.
+
+    One row per request and tile, over the request's own period and bed
+    capacity. A figure that can't be given keeps its row with nulls.
+    """
+    valid = validate_report_requests(requests, encounters).where("is_valid").select("request_id")
+    all_params = request_parameters(requests).join(valid, "request_id", "left_semi")
+    span = day_range(encounters)
+    parts = []
+    for section, reports in REQUEST_TILES.items():
+        params = all_params.where(F.col("section") == section)
+        days = period_days(params, within=span)
+        for report, tiles in reports.items():
+            rows = params.select("request_id").join(REQUEST_FIGURES[report](encounters, days, params), "request_id", "left")
+            shown = [
+                F.struct(
+                    F.lit(tile).alias("figure"),
+                    (F.lit(None) if column == "department" else F.col(column)).cast("double").alias("value"),
+                    TILE_TEXT[tile](F.col(column)).alias("value_text"),
+                )
+                for tile, column in tiles.items()
+            ]
+            parts.append(rows.select("request_id", F.inline(F.array(*shown))))
+    return reduce(DataFrame.unionAll, parts)
+
+
 REQUEST_EXPORTS: dict[str, Builder] = {
     "patients_data.csv": _patients_data,
     "patients_per_department_display.csv": _patients_per_department,

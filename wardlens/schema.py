@@ -51,6 +51,9 @@ TEXT_COLUMNS = [f.name for f in ENCOUNTER_SCHEMA.fields if isinstance(f.dataType
 # Money is exact: cents in a decimal, summed without rounding error.
 MONEY_TYPE = "decimal(18,2)"
 
+# Patient id that stands for every unregistered walk-in.
+PLACEHOLDER_PATIENT = "P0000000000"
+
 INPATIENT = "INPATIENT"
 OUTPATIENT = "OUTPATIENT"
 

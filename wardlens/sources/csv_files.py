@@ -9,7 +9,7 @@ from urllib.parse import unquote
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wardlens.functions.cleaning import null_if_missing_token
+from wardlens.functions.cleaning import charge_amount, null_if_missing_token
 from wardlens.schema import ENCOUNTER_SCHEMA, EXPORT_HEADERS
 
 # Date formats accepted in exported files besides ``yyyy-MM-dd HH:mm:ss``, tried in this order.
@@ -27,7 +27,7 @@ def parse_timestamp(text: Column, formats: Sequence[str] = DATE_FORMATS) -> Colu
 
     Impossible dates such as ``2019-02-30`` give null rather than rolling over.
     """
-    timed = F.when(text.rlike(r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"), text.try_cast("timestamp_ntz"))
+    timed = F.when(text.rlike(r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\.\d{1,6})?$"), text.try_cast("timestamp_ntz"))
     return F.coalesce(timed, *[F.try_to_date(text, fmt).cast("timestamp_ntz") for fmt in formats])
 
 
@@ -43,7 +43,7 @@ def files_by_header(spark: SparkSession, path: str) -> list[list[str]]:
 
 
 def read_encounters_csv(
-    spark: SparkSession, path: str, date_formats: Sequence[str] = DATE_FORMATS, strict_dates: bool = True, multi_line: bool = False
+    spark: SparkSession, path: str, date_formats: Sequence[str] = DATE_FORMATS, strict_dates: bool = True, multi_line: bool = True
 ) -> DataFrame:
     """Load headed encounter CSV files as the raw encounter table.
 
@@ -54,8 +54,8 @@ def read_encounters_csv(
 
     A date that no format fits raises an error when the rows are read, since
     its row would silently leave every report; with ``strict_dates=False`` it
-    becomes null. ``multi_line`` allows line breaks inside quoted fields, at
-    the price of reading each file in one task.
+    becomes null. Quoted fields may hold line breaks, so each file is read in
+    one task; where no field does, ``multi_line=False`` lets large files be split.
     """
 
     def encounters(source: str | list[str]) -> DataFrame:
@@ -79,6 +79,14 @@ def read_encounters_csv(
     return reduce(DataFrame.unionAll, map(encounters, files_by_header(spark, path) or [path]))
 
 
+def load_encounter_exports(spark: SparkSession, path: str) -> DataFrame:
+    """All exports under ``path`` as one typed table, with charges as exact cents.
+
+    Text stays as it was written, outer spaces and line breaks included.
+    """
+    return read_encounters_csv(spark, path).withColumn("charges", charge_amount("charges"))
+
+
 def write_report_csv(df: DataFrame, path: str, order_by: Sequence[str | Column] = (), ordinal: str | None = None) -> None:
     """Write a report as one headed CSV file in the new folder ``path``.
 

@@ -45,6 +45,12 @@ def children(spark: SparkSession, path: str) -> list[str]:
     return sorted(str(s.getPath().getName()) for s in fs.listStatus(hpath) if s.isDirectory())
 
 
+def matching(spark: SparkSession, pattern: str) -> list[str]:
+    """Paths that fit a pattern with ``*`` in place of names, found with one request per level."""
+    fs, hpath = _fs(spark, pattern)
+    return [str(s.getPath().toString()) for s in fs.globStatus(hpath) or []]
+
+
 def is_complete(spark: SparkSession, folder: str) -> bool:
     """True when a Spark write to ``folder`` has committed."""
     return exists(spark, f"{folder.rstrip('/')}/_SUCCESS")
