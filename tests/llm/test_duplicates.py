@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from helpers import documents, prose
 
+import corpus_pipeline
 from corpus_pipeline import cut_repeated_passages, drop_exact_copies
 from wardlens.llm.exact_copies import find_copies, golomb_decode, golomb_encode
 from wardlens.llm.near_vectors import link_vectors
@@ -187,3 +188,17 @@ def test_pipeline_keeps_one_of_rows_stored_twice(spark):
     kept = drop_exact_copies(spark, twice, "")
     assert sorted(r.doc_id for r in kept.collect()) == [1, 2, 3]
     assert kept.columns == df.columns
+
+
+def test_whole_pipeline_with_odd_rows(spark, tmp_path):
+    texts = [prose(k) for k in range(60)] + [None, "", prose(3), prose(4) + " more", "x"]
+    df = documents(spark, texts)
+    df.unionAll(df.where("doc_id < 5")).write.parquet(f"{tmp_path}/documents.parquet")
+    labels = spark.createDataFrame([(k, 1, 0) for k in range(0, 60, 2)] + [(1, None, None)], "doc_id long, quality int, toxic int")
+    labels.write.parquet(f"{tmp_path}/labels.parquet")
+    pieces = corpus_pipeline.run(spark, str(tmp_path)).toPandas()
+    assert not pieces.duplicated(["doc_id", "piece"]).any()
+    assert {*range(60)} - {*pieces.doc_id} <= {3, 4} and 62 not in set(pieces.doc_id)
+    df.where("false").write.parquet(f"{tmp_path}/none/documents.parquet")
+    labels.where("false").write.parquet(f"{tmp_path}/none/labels.parquet")
+    assert corpus_pipeline.run(spark, f"{tmp_path}/none").count() == 0

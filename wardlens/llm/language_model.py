@@ -145,15 +145,30 @@ class CommonCosts:
         return np.where(known, self.costs[place], 0), known
 
 
+def most_common(costs: DataFrame) -> DataFrame:
+    """The n-grams above some frequency, chosen so that at most ``COMMON`` are.
+
+    Only the numbers of n-grams by order of magnitude come to the driver to find it.
+    """
+    magnitude = F.floor(F.log2("n") * 16)
+    left, least = COMMON, None
+    for r in costs.groupBy(magnitude.alias("magnitude")).count().orderBy(F.desc("magnitude")).collect():
+        left -= r["count"]
+        if left < 0:
+            break
+        least = r["magnitude"]
+    return costs.where(F.lit(False) if least is None else magnitude >= least)
+
+
 def score_texts(df: DataFrame, costs: DataFrame, key: str = "doc_id", lang: str = "lang", text: str = "text") -> DataFrame:
     """``key``, ``lang``, ``taught``, ``chars`` and ``surprise``, the mean negative log-probability of a character (0 for no text).
 
     ``costs`` holds ``gram``, ``n`` and ``cost`` for every n-gram of the texts.
     """
-    common = costs.orderBy(F.desc("n"), "gram").limit(COMMON).toArrow().sort_by("gram")
+    common = most_common(costs).select("gram", "cost").toArrow().sort_by("gram")
     grams, known_costs = (common.column(c).to_numpy() for c in ("gram", "cost"))
-    # Without any n-gram there is no text to look up either; the table just can't be empty.
-    grams, known_costs = (grams, known_costs.astype(np.float32)) if len(grams) else (np.array([-1]), np.zeros(1, np.float32))
+    # The table can't be empty; an n-gram of no cost that no text holds changes nothing.
+    grams, known_costs = (grams, known_costs) if len(grams) else (np.array([-1]), np.zeros(1))
     table = None
 
     def work(batch: pa.RecordBatch) -> dict[str, pa.Array]:

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from wardlens.llm.rolling_hashes import SPACE, byte_sums, mixed, unpowers
 from wardlens.llm.suffix_sort import sort_strings
-from wardlens.llm.tables import add_columns, stored
+from wardlens.llm.tables import add_columns, concluded, stored
 
 #: Bytes hashed at a time; longer texts are taken in overlapping parts.
 PART = 1 << 18
@@ -274,7 +274,7 @@ def runs_by_row(stretches: DataFrame, name: str) -> DataFrame:
     """
     order = Window.partitionBy("row").orderBy("start", "end")
     reached = F.max("end").over(order.rowsBetween(Window.unboundedPreceding, -1))
-    runs = (
+    return (
         stretches.withColumn("new", F.when(reached >= F.col("start"), 0).otherwise(1))
         .withColumn("run", F.sum("new").over(order))
         .groupBy("row", "run")
@@ -282,7 +282,6 @@ def runs_by_row(stretches: DataFrame, name: str) -> DataFrame:
         .groupBy(F.col("row").alias("_row"))
         .agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias(name))
     )
-    return stored(runs, "runs")
 
 
 def merged_runs(text: bytes, in_bytes: list[dict], in_words: list[dict]) -> list[tuple[int, int]]:
@@ -318,13 +317,13 @@ def remove_repeated(
     body = F.coalesce(F.col(text), F.lit("")).cast("binary")
     texts = df.select(row.alias("row"), body.alias("body"))
     joined = df.drop("removed").withColumn("_at", row)
-    found = {"_bytes": repeated_stretches(texts, length, together)}
+    ways = {"_bytes": lambda: repeated_stretches(texts, length, together)}
     if words:
-        found["_words"] = repeated_words(texts, words, together)
-    for name, stretches in found.items():
-        joined = joined.join(runs_by_row(stretches, name), F.col("_at") == F.col("_row"), "left").drop("_row")
-
-    names = list(found)
+        ways["_words"] = lambda: repeated_words(texts, words, together)
+    for name, find in ways.items():
+        runs = concluded(lambda: runs_by_row(find(), name), "runs")
+        joined = joined.join(runs, F.col("_at") == F.col("_row"), "left").drop("_row")
+    names = list(ways)
 
     def cut(batch: pa.RecordBatch) -> dict[str, pa.Array]:
         kept, sizes, removed = [], [], []

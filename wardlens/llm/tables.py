@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from contextvars import ContextVar
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -12,6 +13,10 @@ from wardlens.session import shared_dir
 from wardlens.sources.runs import new_run_folder
 
 
+#: Folders stored so far by the work whose result ``concluded`` waits for.
+ON_THE_WAY: ContextVar[list[str] | None] = ContextVar("on_the_way", default=None)
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to a new folder in the shared checkpoint folder and read it back.
 
@@ -21,9 +26,31 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     spark = df.sparkSession
     folder = new_run_folder(f"{shared_dir(spark)}/wardlens/llm/{name}")
     df.write.option("compression", "zstd").parquet(folder)
+    if (on_the_way := ON_THE_WAY.get()) is not None:
+        on_the_way.append(folder)
     return spark.read.schema(df.schema).parquet(folder)
 
 
+def concluded(make: Callable[[], DataFrame], name: str) -> DataFrame:
+    """Store what ``make`` returns, then remove the tables that were stored while it worked.
+
+    For results much smaller than what leads to them. Nothing else may read
+    those tables later. An error leaves them in place.
+    """
+    on_the_way: list[str] = []
+    before = ON_THE_WAY.set(on_the_way)
+    try:
+        result = make()
+    finally:
+        ON_THE_WAY.reset(before)
+    kept = stored(result, name)
+    context = kept.sparkSession.sparkContext
+    for folder in on_the_way:
+        path = context._jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(context._jsc.hadoopConfiguration()).delete(path, True)
+    return kept
+
+
 def map_batches(df: DataFrame, work: Callable[[pa.RecordBatch], dict[str, pa.Array]], schema: str) -> DataFrame:
     """Replace each Arrow batch by the columns that ``work`` makes of it."""
     target = T._parse_datatype_string(schema)
