@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardlens.functions.bands import band_by_edges, band_by_ranges
@@ -17,9 +17,21 @@ from wardlens.functions.cleaning import charge_amount, normalized_answer, readmi
 from wardlens.sources.csv_files import DATE_FORMATS, parse_timestamp
 
 
-def parse_timestamps(df: DataFrame, cols: Sequence[str], formats: Sequence[str] = DATE_FORMATS) -> DataFrame:
-    """Replace text columns by zone-less timestamps; text that fits no format becomes null."""
-    return df.withColumns({c: parse_timestamp(F.col(c), formats) for c in cols})
+def parse_timestamps(df: DataFrame, cols: Sequence[str], formats: Sequence[str] = DATE_FORMATS, strict: bool = True) -> DataFrame:
+    """Replace text columns by zone-less timestamps.
+
+    Text that fits no format stops the job with an error that names it; with
+    ``strict=False`` it becomes null. Null stays null.
+    """
+
+    def parsed(name: str) -> Column:
+        value = parse_timestamp(F.col(name), formats)
+        if not strict:
+            return value
+        unread = F.raise_error(F.concat(F.lit(f"Unreadable date in {name}: "), F.col(name)))
+        return F.when(F.col(name).isNotNull() & value.isNull(), unread).otherwise(value)
+
+    return df.withColumns({c: parsed(c) for c in cols})
 
 
 def clean_flag(df: DataFrame, col: str, name: str | None = None) -> DataFrame:
