@@ -76,3 +76,12 @@ def test_redelivery_copies_quotes_and_odd_lines(spark):
     assert reasons == {4: "field_count", 5: "bad_date", 6: "field_count", 7: "bad_date"}
     summary = intake.intake_file_summary(_line_rows(spark, rows)).collect()
     assert [(r.deliveries, r.data_lines, r.accepted, r.rejected) for r in summary] == [(2, 6, 2, 4)]
+
+
+def test_files_without_a_header_are_quarantined(spark):
+    at = dt.datetime(2020, 1, 1)
+    # Made-up files: the first one lacks its line 1.
+    lines = [("a.csv", 2, "P1,2020-01-01", at), ("a.csv", 3, "", at), ("b.csv", 1, "PATIENT ID", at), ("b.csv", 2, "P2", at)]
+    landed = spark.createDataFrame(lines, "file_name string, line_no long, line string, received_ts timestamp_ntz")
+    found = {(r.file_name, r.line_no): r.reason for r in intake.parse_intake_lines(landed).collect()}
+    assert found == {("a.csv", 2): "field_count", ("b.csv", 2): None}

@@ -81,7 +81,12 @@ def parse_intake_lines(lines: DataFrame) -> DataFrame:
     data = taken.where((F.col("line_no") > 1) & (strip_outer_space(F.col("text")) != F.lit("")))
     # One header per file: a small table, broadcast when small; a file's
     # data lines are not shuffled together just to meet their header.
-    data = data.join(headers, "file_name").withColumn("fields", split_fields(F.col("text")))
+    # Without a header no field can be named, so every line of the file is rejected.
+    data = (
+        data.join(headers, "file_name", "left")
+        .withColumn("header", F.coalesce("header", F.array().cast("array<string>")))
+        .withColumn("fields", split_fields(F.col("text")))
+    )
 
     def field(header: str) -> Column:
         pos = F.array_position(F.col("header"), F.lit(header)).cast("int")
