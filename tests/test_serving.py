@@ -153,7 +153,7 @@ def test_each_request_gets_the_tiles_of_its_own_section(spark, small_dir):
         "request_id", "section", "date(start_date) start_date", "date(end_date) end_date", "bed_capacity", "double(null) target_pct", "int(null) top_n"
     )
     found: dict[int, dict[str, tuple]] = {}
-    for r in served_request_figures(requests, encounters).collect():
+    for r in served_request_figures(requests, encounters, tempfile.mkdtemp(prefix="wardlens-figures-")).collect():
         found.setdefault(r.request_id, {})[r.figure] = (r.value, r.value_text)
     assert {k: len(v) for k, v in found.items()} == {1: 3, 2: 4, 3: 4, 4: 4, 5: 3, 6: 4}
     for request, _, first, last, beds in asked[:6]:

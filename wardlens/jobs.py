@@ -486,6 +486,5 @@ def refresh_monthly_mart(spark: SparkSession, data_dir: str) -> DataFrame:
 def served_request_figures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the headline figures of every valid request beside its exports; return them."""
     path = new_run_folder(f"{output_dir(spark, 'served_requests', data_dir)}/headline_figures")
-    figures = serving.served_request_figures(read_report_requests(spark, data_dir), _enc(spark, data_dir))
-    figures.write.mode("errorifexists").parquet(path)
-    return spark.read.parquet(path)
+    figures = serving.served_request_figures(read_report_requests(spark, data_dir), _enc(spark, data_dir), path)
+    return serving.stored(figures, f"{path}/figures")

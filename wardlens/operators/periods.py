@@ -1,73 +1,93 @@
 """Totals over many periods at once.
 
 A batch of requests, each with its own inclusive period, is answered in one
-job. The fact rows are first reduced to one row per admission day (and group
-keys), keeping each additive measure twice: over all rows of the day, and
-over the rows at exactly midnight. Each request is expanded into its days and
-equi-joined to those daily rows; its end day contributes only the midnight
-part, since a time of day on the end date falls outside the period. The work
-after the single scan grows with request-days times groups, not with rows.
+job. Time is cut into slots, two a day: exactly midnight, and the rest of the
+day. The fact rows are added up once per slot and group, and those sums again
+in blocks of 8, 64, 512 and more slots. A period is then put together from the
+few largest blocks that fill it, as a year is counted in months and days, so
+it meets some dozens of blocks however long it is, and never its single days.
+Blocks are only added, never subtracted: sums of floating numbers stay as
+exact as over the rows themselves, and one bad value harms no other period.
 """
 
 from __future__ import annotations
 
-import datetime as dt
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+#: Each block holds 2**3 blocks of the level below; the largest span 359 years.
+BITS = 3
+LEVELS = 7
 
-def daily_measures(rows: DataFrame, keys: Sequence[str], measures: Mapping[str, Column], ts: str = "admission_ts") -> DataFrame:
-    """One row per admission day and keys, with ``<name>`` and ``<name>__mid`` sums.
+
+def time_slot(ts: str = "admission_ts") -> Column:
+    """The number of a row's slot: even at exactly midnight, odd later that day."""
+    day = F.to_date(F.col(ts))
+    later = (F.col(ts) != day.cast("timestamp_ntz")).cast("bigint")
+    return F.unix_date(day).cast("bigint") * 2 + later
+
+
+def slot_day() -> Column:
+    """The day of a row with a ``slot``."""
+    return F.date_from_unix_date(F.shiftright("slot", 1).cast("int"))
+
+
+def slot_sums(rows: DataFrame, keys: Sequence[str], measures: Mapping[str, Column], ts: str = "admission_ts") -> DataFrame:
+    """One row per time slot and keys, with the sum of each measure.
 
     ``measures`` maps a name to a per-row additive value (1 for a count, the
     value or null for a sum). Rows without a timestamp are dropped.
     """
-    midnight = F.col(ts) == F.to_date(F.col(ts)).cast("timestamp_ntz")
-    aggs = []
-    for name, value in measures.items():
-        aggs.append(F.sum(value).alias(name))
-        aggs.append(F.sum(F.when(midnight, value)).alias(f"{name}__mid"))
-    return (
-        rows.where(F.col(ts).isNotNull())
-        .groupBy(F.to_date(F.col(ts)).alias("day"), *keys)
-        .agg(*aggs)
-    )
-
-
-def day_range(rows: DataFrame, ts: str = "admission_ts") -> tuple[dt.date, dt.date] | None:
-    """First and last admission day of the rows (two scalars), or None when there are none."""
-    first, last = rows.agg(F.min(F.to_date(ts)), F.max(F.to_date(ts))).first()
-    return None if first is None else (first, last)
-
-
-def period_days(
-    requests: DataFrame, start: str = "start_date", end: str = "end_date", within: tuple[dt.date, dt.date] | None = None
-) -> DataFrame:
-    """Each request's days, with ``is_end`` marking its last day.
+    dated = rows.where(F.col(ts).isNotNull())
+    return dated.groupBy(time_slot(ts).alias("slot"), *keys).agg(*[F.sum(v).alias(n) for n, v in measures.items()])
 
-    Requests with a missing or reversed period have no days. With ``within``
-    (the data's first and last day), only days inside it are listed: a period
-    reaching decades past the data costs no more than the data's span.
+
+def _blocks(level: int, first: Column, after: Column) -> Column:
+    """Blocks ``first`` to before ``after`` of a level, as an array of (level, block)."""
+    numbers = F.when(first < after, F.sequence(first, after - 1)).otherwise(F.array().cast("array<bigint>"))
+    return F.transform(numbers, lambda n: F.struct(F.lit(level).alias("level"), n.alias("block")))
+
+
+def period_blocks(requests: DataFrame, start: str = "start_date", end: str = "end_date") -> DataFrame:
+    """The blocks that fill each request's period, as columns ``level`` and ``block``.
+
+    A period reaches from its first day to midnight of its last day, both
+    included. Requests with a missing or reversed period have no blocks.
     """
-    valid = requests.where(F.col(start).isNotNull() & F.col(end).isNotNull() & (F.col(start) <= F.col(end)))
-    lo, hi = F.col(start), F.col(end)
-    if within is not None:
-        lo, hi = F.greatest(lo, F.lit(within[0])), F.least(hi, F.lit(within[1]))
-    # A period wholly outside ``within`` has no days (sequence would count down).
-    days = valid.where(lo <= hi).withColumn("day", F.explode(F.sequence(lo, hi)))
-    return days.withColumn("is_end", F.col("day") == F.col(end))
+    valid = requests.where(F.col(start) <= F.col(end))
+    first = F.unix_date(F.col(start)).cast("bigint") * 2
+    after = F.unix_date(F.col(end)).cast("bigint") * 2 + 1
+    # Per level, the first block that lies wholly inside the period and the one after the last.
+    inside = [
+        (F.shiftright(first + (2 ** (BITS * level) - 1), BITS * level), F.shiftright(after, BITS * level))
+        for level in range(LEVELS)
+    ]
+    parts = [_blocks(LEVELS - 1, *inside[-1])]
+    for level in range(LEVELS - 1):
+        low, high = inside[level]
+        above_low, above_high = inside[level + 1]
+        larger_fit = above_low < above_high
+        parts.append(_blocks(level, low, F.when(larger_fit, above_low * 2**BITS).otherwise(high)))
+        parts.append(_blocks(level, F.when(larger_fit, above_high * 2**BITS).otherwise(high), high))
+    return valid.select("*", F.inline(F.concat(*parts)))
+
+
+def block_sums(sums: DataFrame, keys: Sequence[str], names: Sequence[str]) -> DataFrame:
+    """The sums of ``slot_sums`` per block of every level, and keys."""
+    levels = sums.withColumn("level", F.explode(F.sequence(F.lit(0), F.lit(LEVELS - 1))))
+    block = F.expr(f"shiftright(slot, {BITS} * level)").alias("block")
+    return levels.groupBy("level", block, *keys).agg(*[F.sum(n).alias(n) for n in names])
 
 
 def totals_per_period(
-    daily: DataFrame, request_days: DataFrame, request_keys: Sequence[str], keys: Sequence[str], names: Sequence[str]
+    sums: DataFrame, blocks: DataFrame, request_keys: Sequence[str], keys: Sequence[str], names: Sequence[str]
 ) -> DataFrame:
-    """Sum each measure over every request's period, per request and keys.
+    """Add up each measure over every request's period, per request and keys.
 
-    A (request, keys) pair appears when at least one day of the period has a
-    daily row for those keys.
+    ``sums`` comes from ``block_sums``, ``blocks`` from ``period_blocks``. A
+    (request, keys) pair appears when a row of those keys lies in the period.
     """
-    joined = request_days.select(*request_keys, "day", "is_end").join(daily, "day")
-    aggs = [F.sum(F.when(F.col("is_end"), F.col(f"{n}__mid")).otherwise(F.col(n))).alias(n) for n in names]
-    return joined.groupBy(*request_keys, *keys).agg(*aggs)
+    joined = blocks.select(*request_keys, "level", "block").join(sums, ["level", "block"])
+    return joined.groupBy(*request_keys, *keys).agg(*[F.sum(n).alias(n) for n in names])

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardlens.operators.filters import validate_period as check_period
-from wardlens.operators.periods import daily_measures, day_range, period_days, totals_per_period
+from wardlens.operators.periods import block_sums, period_blocks, slot_sums, totals_per_period
 from wardlens.plans.common import answer, charge, is_inpatient
 from wardlens.plans.operations import occupancy_band
 from wardlens.plans.sql_terms import ANSWER, CHARGE
@@ -66,9 +66,9 @@ FROM (SELECT request_id,
 """
 
 
-def _request_days(requests: DataFrame, encounters: DataFrame) -> DataFrame:
-    """Each valid request's days, limited to the days the encounters span."""
-    return period_days(requests, within=day_range(encounters))
+def _request_totals(requests: DataFrame, sums: DataFrame, keys: list[str], names: list[str]) -> DataFrame:
+    """The sums of each request's period, per request and keys."""
+    return totals_per_period(block_sums(sums, keys, names), period_blocks(requests), ["request_id"], keys, names)
 
 
 def _valid_requests(requests: DataFrame) -> DataFrame:
@@ -80,13 +80,12 @@ def _valid_requests(requests: DataFrame) -> DataFrame:
 
 def request_patient_kpis(requests: DataFrame, encounters: DataFrame) -> DataFrame:
     """Headline volume figures for every request's own period."""
-    daily = daily_measures(
+    sums = slot_sums(
         encounters.select("admission_ts", "age"),
         [],
         {"rows": F.lit(1).cast("bigint"), "age_sum": F.col("age"), "age_count": F.col("age").isNotNull().cast("bigint")},
     )
-    days = _request_days(requests, encounters)
-    totals = totals_per_period(daily, days, ["request_id"], [], ["rows", "age_sum", "age_count"])
+    totals = _request_totals(requests, sums, [], ["rows", "age_sum", "age_count"])
     valid = _valid_requests(requests).select("request_id", "start_date", "end_date")
     out = valid.join(totals, "request_id", "left")
     total = F.coalesce(F.col("rows"), F.lit(0)).cast("bigint")
@@ -118,9 +117,8 @@ LEFT JOIN (SELECT request_id, COUNT(*) AS n, AVG(age) AS avg_age FROM {_REQUEST_
 def request_bed_occupancy(requests: DataFrame, encounters: DataFrame) -> DataFrame:
     """Bed occupancy for every request's own period and bed capacity."""
     inpatient = encounters.where(is_inpatient()).select("admission_ts", "length_of_stay")
-    daily = daily_measures(inpatient, [], {"bed_days": F.col("length_of_stay")})
-    days = _request_days(requests, encounters)
-    totals = totals_per_period(daily, days, ["request_id"], [], ["bed_days"])
+    sums = slot_sums(inpatient, [], {"bed_days": F.col("length_of_stay")})
+    totals = _request_totals(requests, sums, [], ["bed_days"])
     valid = _valid_requests(requests).select("request_id", "start_date", "end_date", "bed_capacity")
     out = valid.join(totals, "request_id", "left")
     capacity = F.coalesce(F.col("bed_capacity"), F.lit(DEFAULT_BED_CAPACITY)).cast("int")
@@ -155,10 +153,8 @@ def request_department_revenue(requests: DataFrame, encounters: DataFrame) -> Da
     rows = encounters.where(F.col("department").isNotNull()).select(
         "admission_ts", "department", charge().alias("charge")
     )
-    daily = daily_measures(rows, ["department"], {"rows": F.lit(1).cast("bigint"), "revenue": F.col("charge")})
-    totals = totals_per_period(
-        daily, _request_days(requests, encounters), ["request_id"], ["department"], ["rows", "revenue"]
-    )
+    sums = slot_sums(rows, ["department"], {"rows": F.lit(1).cast("bigint"), "revenue": F.col("charge")})
+    totals = _request_totals(requests, sums, ["department"], ["rows", "revenue"])
     return totals.where(F.col("rows") > 0).select(
         "request_id", "department", F.coalesce(F.col("revenue"), F.lit(0).cast(MONEY_TYPE)).alias("revenue")
     )
@@ -189,12 +185,12 @@ WHERE rk <= n
 def request_satisfaction_by_department(requests: DataFrame, encounters: DataFrame) -> DataFrame:
     """Lenient satisfaction per department for every request's period and target."""
     rows = encounters.where(F.col("department").isNotNull()).select("admission_ts", "department", answer().alias("answer"))
-    daily = daily_measures(
+    sums = slot_sums(
         rows,
         ["department"],
         {"rows": F.lit(1).cast("bigint"), "yes": (F.col("answer") == F.lit("yes")).cast("bigint")},
     )
-    totals = totals_per_period(daily, _request_days(requests, encounters), ["request_id"], ["department"], ["rows", "yes"])
+    totals = _request_totals(requests, sums, ["department"], ["rows", "yes"])
     targets = requests.select(
         "request_id", F.coalesce(F.col("target_pct"), F.lit(DEFAULT_TARGET_PCT)).cast("double").alias("target_pct")
     )

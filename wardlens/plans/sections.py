@@ -1,8 +1,9 @@
 """The four dashboard sections as export jobs.
 
-A section checks its period, computes its headline figures and writes its
-five reports as headed CSV exports under one folder. It returns one row per
-export with the number of data rows written.
+A section reads the encounters of its period once and stores their sums. From
+those it checks the period, computes its headline figures and writes its five
+reports as headed CSV exports under one folder. It returns one row per export
+with the number of data rows written.
 """
 
 from __future__ import annotations
@@ -14,8 +15,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardlens.operators.filters import validate_period
+from wardlens.functions.calendar import period_bound
 from wardlens.plans import finance, operations, satisfaction, volume
+from wardlens.plans.common import period_rows
+from wardlens.plans.period_reports import REQUEST_EXPORTS, REQUEST_FIGURES, section_sums
 from wardlens.schema import DEFAULT_BED_CAPACITY, DEFAULT_PERIOD, DEFAULT_TARGET_PCT, DEFAULT_TOP_N, Period
 from wardlens.sources.csv_files import write_report_csv
 
@@ -36,6 +39,7 @@ class Export:
     parameter: str | None = None
 
     def build(self, encounters: DataFrame, period: Period, params: dict) -> DataFrame:
+        """The export's report on its own, straight from the encounters."""
         if self.parameter is None:
             return self.report(encounters, period)
         return self.report(encounters, period, params[self.parameter])
@@ -119,6 +123,28 @@ def percent_text(df: DataFrame) -> DataFrame:
     )
 
 
+def monthly_sums(encounters: DataFrame, section: str, period: Period) -> DataFrame:
+    """The section's sums over the period per month, with the admissions at exactly its two bounds."""
+    ts = F.col("admission_ts")
+    month = F.unix_date(F.trunc(ts, "month")).cast("bigint") * 2
+    bounds = {
+        "at_start": (ts == period_bound(period.start)).cast("bigint"),
+        "at_end": (ts == period_bound(period.end)).cast("bigint"),
+    }
+    return section_sums(period_rows(encounters, period), [section], month, bounds)
+
+
+def bounds_found(sums: DataFrame) -> DataFrame:
+    """``validate_period`` for an ordered period, answered from its monthly sums."""
+    found = sums.agg(
+        F.coalesce(F.sum("at_start") > 0, F.lit(False)).alias("start_found"),
+        F.coalesce(F.sum("at_end") > 0, F.lit(False)).alias("end_found"),
+    )
+    return found.select(
+        F.lit(True).alias("ordered"), "start_found", "end_found", (F.col("start_found") & F.col("end_found")).alias("is_valid")
+    )
+
+
 def run_section(
     encounters: DataFrame,
     section: str,
@@ -131,20 +157,31 @@ def run_section(
     """Check the period, compute the section's figures, write its five exports.
 
     A period whose start is after its end is refused with ``ValueError``
-    before anything runs. The check of both bounds against the admissions is
-    written first, to ``<out_dir>/period_check``; as on the dashboard, bounds
-    that do not occur do not stop the section. The figures go to
-    ``<out_dir>/figures/<report>`` and each export to ``<out_dir>/<export name>``.
+    before anything runs. The encounters are read once: their sums per month
+    and group go to ``<out_dir>/sums``, and all else is made from that small
+    table. The check of both bounds against the admissions goes to
+    ``<out_dir>/period_check``; as on the dashboard, bounds that do not occur do
+    not stop the section. The figures go to ``<out_dir>/figures/<report>`` and
+    each export to ``<out_dir>/<export name>``.
     """
     if section not in SECTION_EXPORTS:
         raise ValueError(f"unknown section {section!r}")
     period.require_ordered()
     spark = encounters.sparkSession
-    params = {"bed_capacity": bed_capacity, "target": target, "top_n": top_n}
-    write_report_csv(validate_period(encounters, period), f"{out_dir}/period_check")
+    monthly_sums(encounters, section, period).write.mode("errorifexists").parquet(f"{out_dir}/sums")
+    sums = spark.read.parquet(f"{out_dir}/sums")
+    write_report_csv(bounds_found(sums), f"{out_dir}/period_check")
+    params = spark.range(1).select(
+        F.col("id").alias("request_id"),
+        F.lit(period.start).alias("start_date"),
+        F.lit(period.end).alias("end_date"),
+        F.lit(bed_capacity).alias("bed_capacity"),
+        F.lit(float(target)).alias("target_pct"),
+        F.lit(top_n).alias("top_n"),
+    )
 
     def write(export: Export) -> tuple[str, int]:
-        df = export.build(encounters, period, params)
+        df = REQUEST_EXPORTS[export.name](sums, None, params).drop("request_id")
         if export.name in TEXT_PERCENT_EXPORTS:
             df = percent_text(df)
         df = df.persist()
@@ -155,16 +192,15 @@ def run_section(
             df.unpersist()
         return export.name, n
 
-    def write_figure(item: tuple[str, Callable[[DataFrame, Period, dict], DataFrame]]) -> None:
-        name, figure = item
-        write_report_csv(figure(encounters, period, params), f"{out_dir}/figures/{name}")
+    def write_figure(name: str) -> None:
+        write_report_csv(REQUEST_FIGURES[name](sums, None, params).drop("request_id"), f"{out_dir}/figures/{name}")
 
     # Figures and exports are independent jobs; submitted together, they share
     # the cluster instead of queueing behind each other.
     exports = SECTION_EXPORTS[section]
-    figures = SECTION_FIGURES[section]
+    figures = [name for name, _ in SECTION_FIGURES[section]]
     with ThreadPoolExecutor(max_workers=len(exports) + len(figures)) as pool:
-        done_figures = [pool.submit(write_figure, item) for item in figures]
+        done_figures = [pool.submit(write_figure, name) for name in figures]
         counts = list(pool.map(write, exports))
         for f in done_figures:
             f.result()

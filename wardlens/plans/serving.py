@@ -1,408 +1,34 @@
 """Serving many dashboard requests at once.
 
 Every valid request is answered with its own period and parameters, but the
-work is not a loop over requests: for each export, the encounter rows are
-reduced in one scan to one row per admission day and group (additive
-measures only), each request is expanded into its days, and one equi-join
-plus one aggregation yields that export for every request of the section.
-The headline figures of each request are found the same way. Everything is
-written partitioned by ``request_id``, so each request's files stay apart, and
-a manifest records the requests that are done (and
-the run folder holding them), so a rerun after a stop skips them.
+work is not a loop over requests: the encounters are added up once per half-day
+and group, each period is filled with a few blocks of those sums, and one
+equi-join plus one aggregation yields an export for every request of the
+section. The headline figures of each request are found the same way.
+Everything is written partitioned by ``request_id``, so each request's files
+stay apart, and a manifest records the requests that are done (and the run
+folder holding them), so a rerun after a stop skips them.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardlens.sources.csv_files import WRITE_OPTIONS
-from wardlens.functions.bands import band_by_ranges, band_position
-from wardlens.functions.calendar import month_start, year_month
-from wardlens.operators.periods import daily_measures, day_range, period_days
-from wardlens.plans.common import answer, charge, flag, is_inpatient, is_outpatient
+from wardlens.operators.periods import period_blocks
 from wardlens.plans.display import TILE_TEXT
-from wardlens.plans.operations import occupancy_band
+from wardlens.plans.period_reports import REQUEST_EXPORTS, REQUEST_FIGURES, section_block_sums
 from wardlens.plans.requests import validate_report_requests
 from wardlens.plans.sections import SECTION_EXPORTS, SECTION_FIGURES, TEXT_PERCENT_EXPORTS, Export, percent_text
-from wardlens.schema import (
-    COST_AGE_RANGES,
-    DEFAULT_BED_CAPACITY,
-    DEFAULT_TARGET_PCT,
-    DEFAULT_TOP_N,
-    LIKERT_LEVELS,
-    MONEY_TYPE,
-    MONTH_COLUMNS,
-    REVENUE_AGE_LABELS,
-    REVENUE_AGE_EDGES,
-)
+from wardlens.schema import DEFAULT_BED_CAPACITY, DEFAULT_TARGET_PCT, DEFAULT_TOP_N
 from wardlens.sources import runs
+from wardlens.sources.csv_files import WRITE_OPTIONS
 from wardlens.sources.runs import new_run_folder
 
-def _one() -> Column:
-    return F.lit(1).cast("bigint")
-
-
-def _flag(cond: Column) -> Column:
-    return F.when(cond, _one()).otherwise(F.lit(0).cast("bigint"))
-
-
-def request_totals(
-    rows: DataFrame,
-    days: DataFrame,
-    row_keys: list[str],
-    measures: Mapping[str, Column],
-    day_keys: Mapping[str, Column] | None = None,
-) -> DataFrame:
-    """Sum measures over each request's period, grouped by request and keys.
-
-    ``row_keys`` are columns of ``rows``; ``day_keys`` are computed from the
-    admission ``day`` after the join (year, month). Null row keys are dropped.
-    """
-    day_keys = dict(day_keys or {})
-    present = rows
-    for k in row_keys:
-        present = present.where(F.col(k).isNotNull())
-    daily = daily_measures(present, row_keys, measures)
-    joined = days.select("request_id", "day", "is_end").join(daily, "day")
-    if day_keys:
-        joined = joined.withColumns(day_keys)
-    sums = [F.sum(F.when(F.col("is_end"), F.col(f"{m}__mid")).otherwise(F.col(m))).alias(m) for m in measures]
-    return joined.groupBy("request_id", *row_keys, *day_keys).agg(*sums)
-
-
-def _share(df: DataFrame, col: str, name: str = "share_pct") -> DataFrame:
-    w = Window.partitionBy("request_id")
-    return df.withColumn(name, F.try_divide(F.col(col), F.sum(col).over(w)) * F.lit(100.0))
-
-
-def _money(col: str) -> Column:
-    return F.coalesce(F.col(col), F.lit(0).cast(MONEY_TYPE)).cast("double")
-
-
-def _ym() -> dict[str, Column]:
-    return {"year": F.year("day"), "month": F.month("day")}
-
-
-def _target(df: DataFrame, params: DataFrame) -> DataFrame:
-    out = df.join(params.select("request_id", "target_pct"), "request_id")
-    return out.withColumn("meets_target", F.col("satisfaction_rate_pct") >= F.col("target_pct"))
-
-
-def _rank(col: str) -> Column:
-    return F.row_number().over(Window.partitionBy("request_id").orderBy(F.desc(col), F.asc("department")))
-
-
-# Patients Trend.
-
-
-def _patients_data(enc, days, params):
-    t = request_totals(enc, days, [], {"rows": _one()}, _ym())
-    return t.where(F.col("rows") > 0).select("request_id", "year", "month", F.col("rows").alias("patients"))
-
-
-def _patients_per_department(enc, days, params):
-    t = request_totals(enc, days, ["department"], {"rows": _one()})
-    return t.where(F.col("rows") > 0).select("request_id", "department", F.col("rows").alias("patients"))
-
-
-def _admission_type_trend(enc, days, params):
-    rows = enc.where(F.col("admission_type").isNotNull())
-    t = request_totals(rows, days, [], {"rows": _one(), "inpatient": _flag(is_inpatient()), "outpatient": _flag(is_outpatient())}, _ym())
-    return t.where(F.col("rows") > 0).select(
-        "request_id", "year", "month", "inpatient", "outpatient", month_start(F.col("year"), F.col("month")).alias("month_start")
-    )
-
-
-def _payer_mix(enc, days, params):
-    t = request_totals(enc, days, ["payer"], {"rows": _one()}).where(F.col("rows") > 0)
-    return _share(t.select("request_id", "payer", F.col("rows").alias("patients")), "patients")
-
-
-def _department_month_volume(enc, days, params):
-    t = request_totals(enc, days, ["department"], {"rows": _one()}, {"month": F.month("day")})
-    t = t.where(F.col("rows") > 0)
-    cells = [F.coalesce(F.sum(F.when(F.col("month") == i + 1, F.col("rows"))), F.lit(0)).cast("bigint").alias(m) for i, m in enumerate(MONTH_COLUMNS)]
-    return t.groupBy("request_id", "department").agg(*cells)
-
-
-# Operating Performance.
-
-
-def _inpatient_by_department(enc, days, params):
-    rows = enc.where(is_inpatient())
-    t = request_totals(
-        rows,
-        days,
-        ["department"],
-        {
-            "rows": _one(),
-            "ids": _flag(F.col("patient_id").isNotNull()),
-            "los": F.col("length_of_stay"),
-            "los_n": _flag(F.col("length_of_stay").isNotNull()),
-        },
-    )
-    return t.where(F.col("rows") > 0).select(
-        "request_id",
-        "department",
-        F.col("ids").alias("total_admissions"),
-        F.try_divide(F.col("los"), F.col("los_n")).alias("avg_length_of_stay"),
-    )
-
-
-def _avg_stay_per_month(enc, days, params):
-    t = request_totals(
-        enc, days, [], {"rows": _one(), "los": F.col("length_of_stay"), "los_n": _flag(F.col("length_of_stay").isNotNull())}, _ym()
-    )
-    return t.where(F.col("rows") > 0).select(
-        "request_id", "year", "month", F.try_divide(F.col("los"), F.col("los_n")).alias("avg_length_of_stay")
-    )
-
-
-def _inpatient_days_by_payer(enc, days, params):
-    rows = enc.where(is_inpatient())
-    t = request_totals(rows, days, ["payer"], {"rows": _one(), "los": F.col("length_of_stay")}).where(F.col("rows") > 0)
-    t = t.select("request_id", "payer", F.coalesce(F.col("los"), F.lit(0.0)).alias("inpatient_days"))
-    return _share(t, "inpatient_days")
-
-
-def _avg_cost_by_age_group(enc, days, params):
-    rows = enc.withColumn("age_group", band_by_ranges(F.col("age"), COST_AGE_RANGES)).withColumn("charge", charge())
-    t = request_totals(
-        rows, days, ["age_group"], {"rows": _one(), "cost": F.col("charge"), "cost_n": _flag(F.col("charge").isNotNull())}
-    )
-    return t.where(F.col("rows") > 0).select(
-        "request_id", "age_group", F.try_divide(F.col("cost").cast("double"), F.col("cost_n")).alias("avg_treatment_cost")
-    )
-
-
-def _department_revenue_totals(enc, days):
-    rows = enc.withColumn("charge", charge())
-    t = request_totals(rows, days, ["department"], {"rows": _one(), "revenue": F.col("charge")}).where(F.col("rows") > 0)
-    return t.select("request_id", "department", F.coalesce(F.col("revenue"), F.lit(0).cast(MONEY_TYPE)).alias("revenue"))
-
-
-def _top_departments(enc, days, params):
-    t = _department_revenue_totals(enc, days).withColumn("rank", _rank("revenue"))
-    t = t.join(params.select("request_id", "top_n"), "request_id").where(F.col("rank") <= F.col("top_n"))
-    return t.select("request_id", "department", F.col("revenue").cast("double").alias("revenue"))
-
-
-# Patient Satisfaction.
-
-
-def _lenient(enc, days, keys, day_keys=None):
-    rows = enc.withColumn("answer", answer())
-    return request_totals(
-        rows,
-        days,
-        keys,
-        {"rows": _one(), "yes": _flag(F.col("answer") == "yes"), "no": _flag(F.col("answer") == "no")},
-        day_keys,
-    ).where(F.col("rows") > 0)
-
-
-def _rate(col: str) -> Column:
-    return F.try_divide(F.col(col), F.col("rows")) * F.lit(100.0)
-
-
-def _split_by_year(enc, days, params):
-    t = _lenient(enc, days, [], {"year": F.year("day")})
-    t = t.select("request_id", "year", _rate("yes").alias("satisfaction_rate_pct"), _rate("no").alias("dissatisfaction_rate_pct"))
-    return _target(t, params)
-
-
-def _rate_by_year(enc, days, params):
-    t = _lenient(enc, days, [], {"year": F.year("day")})
-    return _target(t.select("request_id", "year", _rate("yes").alias("satisfaction_rate_pct")), params)
-
-
-def _likert(enc, days, params):
-    measures = {"answered": _flag(F.col("likert").isNotNull())}
-    measures.update({f"level_{i}": _flag(F.col("likert") == lv) for i, lv in enumerate(LIKERT_LEVELS)})
-    t = request_totals(enc, days, [], measures)
-    levels = F.array(
-        *[
-            F.struct(F.lit(i + 1).alias("position"), F.lit(lv).alias("response"), F.nullif(F.col(f"level_{i}"), F.lit(0)).alias("responses"))
-            for i, lv in enumerate(LIKERT_LEVELS)
-        ]
-    )
-    # Requests whose period has no rows still get their five rows.
-    full = params.select("request_id").join(t, "request_id", "left")
-    out = full.select("request_id", "answered", F.inline(levels))
-    return out.select(
-        "request_id", "position", "response", "responses",
-        (F.try_divide(F.col("responses"), F.col("answered")) * F.lit(100.0)).alias("share_pct"),
-    )
-
-
-def _satisfaction_counts(enc, days, params):
-    rows = enc.withColumn("answer", answer())
-    t = request_totals(rows, days, [], {"yes": _flag(F.col("answer") == "yes"), "no": _flag(F.col("answer") == "no")})
-    full = params.select("request_id").join(t, "request_id", "left")
-    yes, no = F.coalesce(F.col("yes"), F.lit(0)).cast("bigint"), F.coalesce(F.col("no"), F.lit(0)).cast("bigint")
-    total = yes + no
-    pairs = F.array(
-        F.struct(F.lit("Satisfied").alias("category"), yes.alias("responses"), (F.try_divide(yes, total) * F.lit(100.0)).alias("share_pct")),
-        F.struct(F.lit("Unsatisfied").alias("category"), no.alias("responses"), (F.try_divide(no, total) * F.lit(100.0)).alias("share_pct")),
-    )
-    return full.select("request_id", F.inline(pairs))
-
-
-def _satisfaction_by_department(enc, days, params):
-    t = _lenient(enc, days, ["department"])
-    return _target(t.select("request_id", "department", _rate("yes").alias("satisfaction_rate_pct")), params)
-
-
-# Financial Performance.
-
-
-def _department_revenue(enc, days, params):
-    t = _department_revenue_totals(enc, days).withColumn("revenue_rank", _rank("revenue"))
-    t = t.join(params.select("request_id", "top_n"), "request_id")
-    return t.select(
-        "request_id", "department", F.col("revenue").cast("double").alias("revenue"), "revenue_rank",
-        (F.col("revenue_rank") <= F.col("top_n")).alias("is_top"),
-    )
-
-
-def _revenue_share_by(key: str):
-    def build(enc, days, params):
-        rows = enc.withColumn("charge", charge())
-        t = request_totals(rows, days, [key], {"rows": _one(), "revenue": F.col("charge")}).where(F.col("rows") > 0)
-        return _share(t.select("request_id", key, _money("revenue").alias("revenue")), "revenue")
-
-    return build
-
-
-def _revenue_by_month(enc, days, params):
-    rows = enc.withColumn("charge", charge())
-    t = request_totals(rows, days, [], {"rows": _one(), "revenue": F.col("charge")}, _ym()).where(F.col("rows") > 0)
-    return t.select("request_id", year_month(F.col("year"), F.col("month")).alias("year_month"), _money("revenue").alias("revenue"))
-
-
-def _revenue_by_age_group(enc, days, params):
-    rows = enc.withColumn("band", band_position(F.col("age"), REVENUE_AGE_EDGES)).withColumn("charge", charge())
-    measures = {f"band_{i}": F.when(F.col("band") == i, F.col("charge")) for i in range(1, len(REVENUE_AGE_LABELS) + 1)}
-    t = request_totals(rows, days, [], measures)
-    full = params.select("request_id").join(t, "request_id", "left")
-    bands = F.array(
-        *[
-            F.struct(F.lit(i).alias("position"), F.lit(label).alias("age_group"), _money(f"band_{i}").alias("revenue"))
-            for i, label in enumerate(REVENUE_AGE_LABELS, 1)
-        ]
-    )
-    return full.select("request_id", F.inline(bands))
-
-
-# Headline figures: one row per request, also for a period without rows.
-
-
-def _period_totals(enc, days, params, measures):
-    return params.join(request_totals(enc, days, [], measures), "request_id", "left")
-
-
-def _period_length() -> Column:
-    return F.datediff("end_date", "start_date") + 1
-
-
-def _with_count(name: str, value: Column) -> dict[str, Column]:
-    """The measures that give a mean: the values' sum and how many there are."""
-    return {name: value, f"{name}_n": _flag(value.isNotNull())}
-
-
-def _mean(name: str) -> Column:
-    return F.try_divide(F.col(name).cast("double"), F.col(f"{name}_n"))
-
-
-def _patient_kpis(enc, days, params):
-    t = _period_totals(enc, days, params, {"rows": _one(), **_with_count("age", F.col("age"))})
-    total = F.coalesce(F.col("rows"), F.lit(0)).cast("bigint")
-    return t.select(
-        "request_id",
-        total.alias("total_patients"),
-        (total / _period_length()).alias("avg_patients_per_day"),
-        _mean("age").alias("avg_age"),
-    )
-
-
-def _operating_kpis(enc, days, params):
-    rows = enc.withColumns({"flag": flag(), "charge": charge()})
-    measures = {
-        **_with_count("los", F.col("length_of_stay")),
-        **_with_count("flags", F.col("flag")),
-        **_with_count("cost", F.col("charge")),
-    }
-    return _period_totals(rows, days, params, measures).select(
-        "request_id",
-        _mean("los").alias("avg_length_of_stay"),
-        (_mean("flags") * F.lit(100.0)).alias("readmission_rate_pct"),
-        _mean("cost").alias("avg_treatment_cost"),
-    )
-
-
-def _bed_occupancy(enc, days, params):
-    t = _period_totals(enc.where(is_inpatient()), days, params, {"los": F.col("length_of_stay")})
-    t = t.select(
-        "request_id",
-        F.coalesce(F.col("los"), F.lit(0.0)).alias("inpatient_bed_days"),
-        (F.col("bed_capacity").cast("bigint") * _period_length()).alias("available_bed_days"),
-    )
-    pct = F.try_divide(F.col("inpatient_bed_days"), F.col("available_bed_days").cast("double")) * F.lit(100.0)
-    return t.withColumn("occupancy_pct", pct).withColumn("occupancy_band", occupancy_band(F.col("occupancy_pct")))
-
-
-def _strict_answers() -> dict[str, Column]:
-    return {"yes": _flag(F.col("satisfaction") == "Yes"), "answered": _flag(F.col("satisfaction").isNotNull())}
-
-
-def _strict_rate() -> Column:
-    return (F.try_divide(F.col("yes"), F.col("answered")) * F.lit(100.0)).alias("satisfaction_rate_pct")
-
-
-def _satisfaction_kpis(enc, days, params):
-    t = _period_totals(enc, days, params, {**_strict_answers(), **_with_count("wait", F.col("waiting_minutes"))})
-    return t.select("request_id", _strict_rate(), _mean("wait").alias("avg_waiting_minutes"))
-
-
-def _top_satisfaction_department(enc, days, params):
-    t = request_totals(enc, days, ["department"], _strict_answers()).select("request_id", "department", _strict_rate())
-    rated = t.where(F.col("satisfaction_rate_pct").isNotNull()).withColumn("rank", _rank("satisfaction_rate_pct"))
-    return rated.where(F.col("rank") == 1).drop("rank")
-
-
-def _financial_kpis(enc, days, params):
-    rows = enc.withColumn("charge", charge())
-    measures = {
-        "revenue": F.col("charge"),
-        "inpatient": F.when(is_inpatient(), F.col("charge")),
-        "los": F.when(is_inpatient(), F.col("length_of_stay")),
-        "outpatient": F.when(is_outpatient(), F.col("charge")),
-        "visits": _flag(is_outpatient()),
-    }
-    return _period_totals(rows, days, params, measures).select(
-        "request_id",
-        (_money("revenue") / F.lit(1e9)).alias("total_revenue_billions"),
-        F.try_divide(_money("inpatient"), F.col("los")).alias("revenue_per_inpatient_day"),
-        F.try_divide(_money("outpatient"), F.col("visits")).alias("revenue_per_outpatient_visit"),
-    )
-
-
-Builder = Callable[[DataFrame, DataFrame, DataFrame], DataFrame]
-
-REQUEST_FIGURES: dict[str, Builder] = {
-    "patient_kpis": _patient_kpis,
-    "operating_kpis": _operating_kpis,
-    "bed_occupancy": _bed_occupancy,
-    "satisfaction_kpis": _satisfaction_kpis,
-    "top_satisfaction_department": _top_satisfaction_department,
-    "financial_kpis": _financial_kpis,
-}
-
 # The tiles of each section by report, with the column that holds their number.
 REQUEST_TILES: dict[str, dict[str, dict[str, str]]] = {
     "Patients Trend": {
@@ -430,21 +56,28 @@ REQUEST_TILES: dict[str, dict[str, dict[str, str]]] = {
 }
 
 
-def served_request_figures(requests: DataFrame, encounters: DataFrame) -> DataFrame:
+def stored(df: DataFrame, path: str) -> DataFrame:
+    """Write a table into a new folder and read it back, so that no later job computes it again."""
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
+def served_request_figures(requests: DataFrame, encounters: DataFrame, out_dir: str) -> DataFrame:
     """The headline figures of every valid request's section, as number and as display text.
 
     One row per request and tile, over the request's own period and bed
-    capacity. A figure that can't be given keeps its row with nulls.
+    capacity. A figure that can't be given keeps its row with nulls. The valid
+    requests and the sums they are answered from are stored in ``out_dir``.
     """
     valid = validate_report_requests(requests, encounters).where("is_valid").select("request_id")
-    all_params = request_parameters(requests).join(valid, "request_id", "left_semi")
-    span = day_range(encounters)
+    all_params = stored(request_parameters(requests).join(valid, "request_id", "left_semi"), f"{out_dir}/requests")
+    sums = stored(section_block_sums(encounters, REQUEST_TILES), f"{out_dir}/sums")
     parts = []
     for section, reports in REQUEST_TILES.items():
         params = all_params.where(F.col("section") == section)
-        days = period_days(params, within=span)
+        blocks = period_blocks(params)
         for report, tiles in reports.items():
-            rows = params.select("request_id").join(REQUEST_FIGURES[report](encounters, days, params), "request_id", "left")
+            rows = params.select("request_id").join(REQUEST_FIGURES[report](sums, blocks, params), "request_id", "left")
             shown = [
                 F.struct(
                     F.lit(tile).alias("figure"),
@@ -457,30 +90,6 @@ def served_request_figures(requests: DataFrame, encounters: DataFrame) -> DataFr
     return reduce(DataFrame.unionAll, parts)
 
 
-REQUEST_EXPORTS: dict[str, Builder] = {
-    "patients_data.csv": _patients_data,
-    "patients_per_department_display.csv": _patients_per_department,
-    "patients_per_month.csv": _admission_type_trend,
-    "payer_mix.csv": _payer_mix,
-    "patient_volume_with_month_names.csv": _department_month_volume,
-    "inpatient_admissions_by_department.csv": _inpatient_by_department,
-    "average_length_of_stay_per_month.csv": _avg_stay_per_month,
-    "inpatient_stays_by_payer.csv": _inpatient_days_by_payer,
-    "average_treatment_costs_by_age_group.csv": _avg_cost_by_age_group,
-    "top_10_departments_generating_top_income.csv": _top_departments,
-    "satisfaction_unsatisfaction_rates.csv": _split_by_year,
-    "satisfaction_rates.csv": _rate_by_year,
-    "likert_scale_distribution.csv": _likert,
-    "satisfaction_unsatisfaction_counts.csv": _satisfaction_counts,
-    "satisfaction_rate_per_department.csv": _satisfaction_by_department,
-    "departmental_revenue.csv": _department_revenue,
-    "admission_type_revenue.csv": _revenue_share_by("admission_type"),
-    "revenue_trends.csv": _revenue_by_month,
-    "revenue_payer.csv": _revenue_share_by("payer"),
-    "revenue_by_age_group.csv": _revenue_by_age_group,
-}
-
-
 def request_parameters(requests: DataFrame) -> DataFrame:
     """Each request's parameters with defaults filled in."""
     return requests.select(
@@ -494,14 +103,14 @@ def request_parameters(requests: DataFrame) -> DataFrame:
     )
 
 
-def section_exports_for_requests(encounters: DataFrame, days: DataFrame, params: DataFrame, section: str) -> dict[str, DataFrame]:
+def section_exports_for_requests(sums: DataFrame, blocks: DataFrame, params: DataFrame, section: str) -> dict[str, DataFrame]:
     """Each export of ``section`` for every request in ``params``, keyed by export name.
 
-    ``days`` lists the days of each request's period (see ``period_days``).
+    ``sums`` comes from ``section_block_sums``; ``blocks`` fill each request's period (see ``period_blocks``).
     """
     out = {}
     for export in SECTION_EXPORTS[section]:
-        df = REQUEST_EXPORTS[export.name](encounters, days, params)
+        df = REQUEST_EXPORTS[export.name](sums, blocks, params)
         out[export.name] = percent_text(df) if export.name in TEXT_PERCENT_EXPORTS else df
     return out
 
@@ -544,7 +153,9 @@ def serve_report_requests(requests: DataFrame, encounters: DataFrame, out_dir: s
     Requests are validated first; invalid ones write nothing. Each run writes
     into a new folder ``<out_dir>/run-.../<export name>/request_id=<id>/``, with
     the headline figures in ``<out_dir>/run-.../figures/<report>/request_id=<id>/``.
-    An export without rows is a file with only its header. Once a section's exports are written, appends them to the manifest
+    An export without rows is a file with only its header. The encounters are
+    read twice: to check the requests, and to store the sums from which all
+    requests are answered. Once a section's exports are written, appends them to the manifest
     ``<out_dir>/_manifest``. Requests already in the manifest are not redone;
     a request stopped half-way is redone in the next run's folder. Nothing
     is ever deleted or replaced: the manifest says which folder to read.
@@ -552,18 +163,17 @@ def serve_report_requests(requests: DataFrame, encounters: DataFrame, out_dir: s
     spark = encounters.sparkSession
     manifest_path = f"{out_dir.rstrip('/')}/_manifest"
     run = new_run_folder(out_dir)
-    valid = validate_report_requests(requests, encounters).where("is_valid").select("request_id")
+    valid = stored(validate_report_requests(requests, encounters).where("is_valid").select("request_id"), f"{run}/valid")
     done = read_manifest(spark, out_dir).groupBy("request_id").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= 5)
     todo = request_parameters(requests).join(valid, "request_id", "left_semi").join(done, "request_id", "left_anti")
     todo = todo.persist()
-    span = day_range(encounters)
     try:
-        for section in SECTION_EXPORTS:
+        asked = [r.section for r in todo.where(F.col("section").isin(list(SECTION_EXPORTS))).select("section").distinct().collect()]
+        if asked:
+            sums = stored(section_block_sums(encounters, asked), f"{run}/sums")
+        for section in asked:
             params = todo.where(F.col("section") == section)
-            if params.isEmpty():
-                continue
-
-            days = period_days(params, within=span)
+            blocks = period_blocks(params)
 
             def write(export: Export, df: DataFrame, params: DataFrame = params) -> DataFrame:
                 name = export.name
@@ -589,11 +199,11 @@ def serve_report_requests(requests: DataFrame, encounters: DataFrame, out_dir: s
 
             # A section's figures and exports are independent jobs; submitted together
             # they share the cluster. The manifest is appended only once all are written.
-            exports = section_exports_for_requests(encounters, days, params, section)
+            exports = section_exports_for_requests(sums, blocks, params, section)
             figures = [name for name, _ in SECTION_FIGURES[section]]
             with ThreadPoolExecutor(max_workers=len(exports) + len(figures)) as pool:
                 shown = [
-                    pool.submit(write_per_request, REQUEST_FIGURES[f](encounters, days, params), params, f"{run}/figures/{f}")
+                    pool.submit(write_per_request, REQUEST_FIGURES[f](sums, blocks, params), params, f"{run}/figures/{f}")
                     for f in figures
                 ]
                 counts = list(pool.map(write, SECTION_EXPORTS[section], exports.values()))
