@@ -14,9 +14,11 @@ import corpus_pipeline
 from corpus_pipeline import cut_repeated_passages, drop_exact_copies
 from wardlens.llm.exact_copies import find_copies, golomb_decode, golomb_encode
 from wardlens.llm.near_vectors import link_vectors
+from wardlens.llm.queries import document_near_copies
 from wardlens.llm.repeated_passages import remove_repeated
 from wardlens.llm.shingle_join import link_documents
 from wardlens.llm.suffix_sort import common_prefix, sort_strings
+from wardlens.session import shared_dir
 
 
 def smallest_reachable(nodes, links):
@@ -202,3 +204,17 @@ def test_whole_pipeline_with_odd_rows(spark, tmp_path):
     df.where("false").write.parquet(f"{tmp_path}/none/documents.parquet")
     labels.where("false").write.parquet(f"{tmp_path}/none/labels.parquet")
     assert corpus_pipeline.run(spark, f"{tmp_path}/none").count() == 0
+
+
+def test_near_copies_leave_only_their_result(spark, tmp_path):
+    """Texts are made up for the test."""
+    texts = [(i, " ".join(f"w{(i // 2) * 40 + k}" for k in range(40 + i % 2))) for i in range(40)]
+    spark.createDataFrame(texts, "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    before = shared_dir(spark)
+    spark.conf.set("spark.checkpoint.dir", f"{tmp_path}/shared")
+    try:
+        found = document_near_copies(spark, str(tmp_path))
+        assert {r.doc_id: r.component_id for r in found.collect()} == {i: i - i % 2 for i in range(40)}
+    finally:
+        spark.conf.set("spark.checkpoint.dir", before)
+    assert {p.parent.parent.name for p in tmp_path.glob("shared/wardlens/llm/*/*/_SUCCESS")} == {"near-copies"}
