@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from wardlens.functions.cleaning import strip_outer_space
 from wardlens.operators.aggregate import aggregate_by, money_total
-from wardlens.plans.common import charge, is_inpatient
+from wardlens.plans.common import charge, dealt, is_inpatient
 from wardlens.plans.sql_terms import CHARGE
 from wardlens.schema import PLACEHOLDER_PATIENT
 
@@ -121,9 +121,12 @@ def episode_grouping(encounters: DataFrame, gap_days: int = HORIZON_DAYS) -> Dat
     one row per admission day (first and last time, row count); the per-patient
     window then runs over days, not rows.
     """
+    rows = encounters.count()
+    admitted = encounters.where(F.col("patient_id").isNotNull() & F.col("admission_ts").isNotNull())
+    admitted = admitted.select("patient_id", "admission_ts", F.to_date("admission_ts").alias("day"))
     days = (
-        encounters.where(F.col("patient_id").isNotNull() & F.col("admission_ts").isNotNull())
-        .groupBy("patient_id", F.to_date("admission_ts").alias("day"))
+        dealt(admitted, rows, "patient_id", "day")
+        .groupBy("patient_id", "day")
         .agg(
             F.min("admission_ts").alias("first_ts"),
             F.max("admission_ts").alias("last_ts"),
@@ -132,7 +135,7 @@ def episode_grouping(encounters: DataFrame, gap_days: int = HORIZON_DAYS) -> Dat
     )
     w = Window.partitionBy("patient_id").orderBy("day")
     gap = F.col("first_ts") > F.lag("last_ts").over(w) + F.make_dt_interval(F.lit(gap_days))
-    opened = days.withColumn("opens", F.when(gap, 1).otherwise(0))
+    opened = dealt(days, rows, "patient_id").withColumn("opens", F.when(gap, 1).otherwise(0))
     numbered = opened.withColumn(
         "episode", F.sum("opens").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
     )
