@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from wardlens.functions.cleaning import charge_amount, is_blank, normalized_answer, readmission_flag
+from wardlens.plans.common import dealt
 from wardlens.plans.sql_terms import ANSWER, CHARGE, READMISSION_FLAG
 from wardlens.schema import ENCOUNTER_COLUMNS, ENCOUNTER_SCHEMA, LIKERT_LEVELS
 from wardlens.sources.runs import new_run_folder
@@ -139,7 +140,9 @@ def duplicate_encounter_rows(encounters: DataFrame) -> DataFrame:
     Grouping treats null as equal to null, so rows with missing fields are
     matched too.
     """
-    grouped = encounters.groupBy(*ENCOUNTER_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
+    # Grouping has its own form of floating numbers, so rows are dealt by all other columns.
+    keys = [f.name for f in ENCOUNTER_SCHEMA.fields if not isinstance(f.dataType, T.DoubleType)]
+    grouped = dealt(encounters, encounters.count(), *keys).groupBy(*ENCOUNTER_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
     return grouped.where(F.col("copies") >= 2)
 
 
