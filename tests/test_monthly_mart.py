@@ -86,3 +86,28 @@ def test_lists_of_files_are_joined(spark, lines, monkeypatch):
 
 def test_no_lines(spark, lines):
     assert refresh_monthly_mart(spark, lines.where("false"), tempfile.mkdtemp(prefix="mart-")).count() == 0
+
+
+def test_days_that_are_caught_up_together_are_stored_one_by_one_in_few_jobs(spark, lines):
+    folder = tempfile.mkdtemp(prefix="mart-")
+    days = sorted(r[0] for r in lines.select(F.to_date("received_ts")).distinct().collect())
+    several = lines.unionByName(
+        lines.where(F.to_date("received_ts") == days[0])
+        .crossJoin(spark.range(1, 41))
+        .withColumn("file_name", F.concat("file_name", F.lit("-made-up-"), F.col("id").cast("string")))
+        .withColumn("received_ts", F.expr("received_ts - make_dt_interval(int(id))"))
+        .drop("id")
+    ).persist()
+    context = spark.sparkContext
+    context.setJobGroup("catching-up", "40 more days")
+    table = refresh_monthly_mart(spark, several, folder)
+    jobs = len(context.statusTracker().getJobIdsForGroup("catching-up"))
+    context.setLocalProperty("spark.jobGroup.id", None)
+    assert jobs < 40
+    assert rows(table) == at_once(several)
+    mart = MonthlyMart(spark, folder)
+    assert len(mart.days_done()) == len(days) + 40
+    middle = spark.read.parquet(*[f"{folder}/totals/{mart.runs()[0]}/of_day={days[0]}"]).drop("of_month")
+    upto = at_once(several.where(F.to_date("received_ts") <= days[0]))
+    months = {(r.year, r.month) for r in middle.select("year", "month").distinct().collect()}
+    assert rows(middle.withColumn("revenue", F.col("revenue").cast("double"))) == [r for r in upto if r[:2] in months]

@@ -1,17 +1,18 @@
 """A stored monthly department table that is kept current day by day.
 
-Every daily run adds the CSV files that landed on its day. It writes new totals
-only for the months those files touch, then a list of the files as its last
-step. That list makes the run count: totals without one are ignored, so a run
-stopped half-way leaves no trace and can simply be made again. Readers take
-each month from the latest run that wrote it. Nothing is ever replaced.
+Every day adds the CSV files that landed on it: new totals, only for the months
+those files touch. A run stores the totals of all days that are still missing,
+usually one, each as of its own day, then a list of the files as its last step.
+That list makes the run count: totals without one are ignored, so a run stopped
+half-way leaves no trace and can simply be made again. Readers take each month
+from the latest day that wrote it. Nothing is ever replaced.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wardlens.plans.common import is_inpatient, month, year
@@ -48,18 +49,20 @@ class MonthlyMart:
         self.spark, self.folder = spark, folder
 
     def runs(self) -> list[str]:
-        """Names of the finished runs, ``<day>_<run>``, in order."""
+        """Names of the finished runs, ``<last day>_<run>``, in order."""
         return sorted(path.split("/")[-2] for path in matching(self.spark, f"{self.folder}/files/*/_SUCCESS"))
 
     def days_done(self) -> set[dt.date]:
-        return {dt.date.fromisoformat(name.split("_")[0]) for name in self.runs()}
+        done = set(self.runs())
+        paths = [path.split("/")[-2:] for path in matching(self.spark, f"{self.folder}/days/*/day=*")]
+        return {dt.date.fromisoformat(part.split("=")[1]) for run, part in paths if run in done}
 
     def month_folders(self) -> dict[str, str]:
-        """For each month the folder of the latest finished run that wrote it."""
+        """For each month the folder of the latest day of a finished run that wrote it."""
         done = set(self.runs())
         latest: dict[str, str] = {}
-        for path in sorted(matching(self.spark, f"{self.folder}/totals/*/of_month=*")):
-            run, part = path.split("/")[-2:]
+        for path in sorted(matching(self.spark, f"{self.folder}/totals/*/of_day=*/of_month=*")):
+            run, _, part = path.split("/")[-3:]
             if run in done:
                 latest[part.split("=")[1]] = path
         return latest
@@ -79,35 +82,50 @@ class MonthlyMart:
         empty = self.spark.createDataFrame([], "file_name string")
         return (self.spark.read.schema("file_name string").parquet(*lists) if lists else empty), len(lists) >= LISTS
 
-    def add_day(self, day: dt.date, added: DataFrame, months: list[str], files: DataFrame, lists_joined: bool = False) -> None:
-        """Add one day's totals to the months they belong to, then the files they came from.
+    def totals_by_day(self, added: DataFrame, months: list[str]) -> DataFrame:
+        """For each day the whole table of every month that it adds to, as of that day (``of_day``).
+
+        ``added`` holds the totals of each day's own lines, ``months`` the months there.
+        """
+        before = self.month_folders()
+        earlier = self.read([before[m] for m in months if m in before]).withColumn("of_day", F.lit(None).cast("date"))
+        own = added.withColumn("of_day", F.col("last_changed"))
+        parts = earlier.unionByName(own)
+        # A department without new lines still belongs to the month's table of that day.
+        cells = own.select("of_day", "year", "month").distinct().join(parts.select(*KEYS).distinct(), ["year", "month"])
+        parts = parts.unionByName(cells, allowMissingColumns=True)
+        sums = [F.sum(c).alias(c) for c in ("encounters", "inpatient_days", "revenue")]
+        daily = parts.groupBy("of_day", *KEYS).agg(*sums, F.max("last_changed").alias("last_changed"))
+        so_far = Window.partitionBy(*KEYS).orderBy("of_day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        return daily.select(
+            "of_day",
+            *KEYS,
+            F.sum("encounters").over(so_far).alias("encounters"),
+            F.sum("inpatient_days").over(so_far).alias("inpatient_days"),
+            F.sum("revenue").over(so_far).cast(MONEY_TYPE).alias("revenue"),
+            F.max("last_changed").over(so_far).alias("last_changed"),
+        ).where("of_day is not null and encounters is not null")
+
+    def add_days(self, days: list[dt.date], added: DataFrame, months: list[str], files: DataFrame, lists_joined: bool = False) -> None:
+        """Add the totals of some days to the months they belong to, then the files they came from.
 
         Days must be added in order: a file counts with its first delivery.
         """
-        name = f"{day}_{new_run_name()}{'_all' if lists_joined else ''}"
+        name = f"{max(days)}_{new_run_name()}{'_all' if lists_joined else ''}"
         if months:
-            before = self.month_folders()
-            totals = (
-                self.read([before[m] for m in months if m in before])
-                .unionByName(added)
-                .groupBy(*KEYS)
-                .agg(
-                    F.sum("encounters").alias("encounters"),
-                    F.sum("inpatient_days").alias("inpatient_days"),
-                    F.sum("revenue").cast(MONEY_TYPE).alias("revenue"),
-                    F.max("last_changed").alias("last_changed"),
-                )
-            )
-            by_month = totals.withColumn("of_month", of_month()).repartition("of_month")
-            by_month.write.mode("errorifexists").partitionBy("of_month").parquet(f"{self.folder}/totals/{name}")
+            by_month = self.totals_by_day(added, months).withColumn("of_month", of_month()).repartition("of_month")
+            by_month.write.mode("errorifexists").partitionBy("of_day", "of_month").parquet(f"{self.folder}/totals/{name}")
+        listed = self.spark.createDataFrame([(day, 1) for day in days], "day date, runs int")
+        listed.coalesce(1).write.mode("errorifexists").partitionBy("day").parquet(f"{self.folder}/days/{name}")
         files.select("file_name").coalesce(1).write.mode("errorifexists").parquet(f"{self.folder}/files/{name}")
 
 
 def refresh_monthly_mart(spark: SparkSession, lines: DataFrame, folder: str) -> DataFrame:
-    """Make the daily runs that are still missing, oldest day first, and return the table.
+    """Add the days that are still missing and return the table.
 
-    All missing days are parsed together, into small totals for each day, so
-    catching up after a pause reads the landed lines once.
+    All missing days are parsed together, into small totals for each day, and
+    stored together. So catching up after a pause reads the landed lines once,
+    in a number of jobs that doesn't depend on the number of days.
     """
     mart = MonthlyMart(spark, folder)
     landed = {r[0] for r in lines.select(F.to_date("received_ts")).distinct().collect()}
@@ -117,15 +135,8 @@ def refresh_monthly_mart(spark: SparkSession, lines: DataFrame, folder: str) ->
         new = lines.where(F.col("received_ts") >= F.lit(missing[0])).join(seen, "file_name", "left_anti")
         staged = new_run_folder(f"{folder}/staged")
         landed_totals(new).coalesce(1).write.parquet(f"{staged}/totals")
-        first = new.groupBy("file_name").agg(F.to_date(F.min("received_ts")).alias("day"))
-        first.coalesce(1).write.parquet(f"{staged}/files")
+        new.select("file_name").distinct().coalesce(1).write.parquet(f"{staged}/files")
         totals, files = spark.read.parquet(f"{staged}/totals"), spark.read.parquet(f"{staged}/files")
-        months: dict[dt.date, list[str]] = {}
-        for day, name in totals.select("last_changed", of_month()).distinct().collect():
-            months.setdefault(day, []).append(name)
-        for day in missing:
-            own = files.where(F.col("day") == day).select("file_name")
-            own = own.unionAll(seen) if join_lists else own
-            mart.add_day(day, totals.where(F.col("last_changed") == day), months.get(day, []), own, join_lists)
-            join_lists = False
+        months = [r[0] for r in totals.select(of_month()).distinct().collect()]
+        mart.add_days(missing, totals, months, files.unionAll(seen) if join_lists else files, join_lists)
     return mart.read().withColumn("revenue", F.col("revenue").cast("double"))
