@@ -16,7 +16,7 @@ from wardlens.schema import Period
 from wardlens.sources import intake
 from wardlens.sources.tables import read_encounters, read_intake_lines
 from wardlens.streaming import encounters as streams
-from wardlens.streaming.intake import run_intake
+from wardlens.streaming.intake import IntakeState, run_intake
 
 WHOLE = Period.of("1900-01-01", "2100-12-31")
 
@@ -86,3 +86,10 @@ def test_intake_stream_takes_earliest_delivery_whatever_the_arrival_order(spark,
     state = run_intake(spark, source, state_dir, max_files_per_trigger=1)
     assert_same_rows(rows_of_spark(state.file_status()), rows_of_spark(intake.intake_file_summary(lines)))
     assert_same_rows(rows_of_spark(state.encounters()), rows_of_spark(intake.ingest_encounter_csv(lines)))
+
+
+def test_staged_lines_take_one_file_for_each_bucket(spark, small_dir):
+    folder = tempfile.mkdtemp(prefix="wardlens-state-")
+    IntakeState(spark, folder).process_batch(read_intake_lines(spark, small_dir).repartition(6), 0)
+    buckets = glob.glob(f"{folder}/staged/*/bucket=*")
+    assert buckets and len(glob.glob(f"{folder}/staged/*/bucket=*/*.parquet")) == len(buckets)

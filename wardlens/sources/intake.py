@@ -88,18 +88,26 @@ def parse_intake_lines(lines: DataFrame) -> DataFrame:
         .withColumn("fields", split_fields(F.col("text")))
     )
 
+    # One step after the other, each over columns of the one before: nested in
+    # one expression, the fields would be searched anew wherever their text is used.
+    stored = ["file_name", "line_no", "line", "received_ts"]
+
     def field(header: str) -> Column:
         pos = F.array_position(F.col("header"), F.lit(header)).cast("int")
-        return null_if_missing_token(F.when(pos > 0, F.try_element_at(F.col("fields"), pos)))
+        return F.when(pos > 0, F.try_element_at(F.col("fields"), pos))
+
+    shape_ok = F.col("text").rlike(WELL_FORMED_LINE) & (F.size("fields") == F.size("header"))
+    texts = data.select(*stored, shape_ok.alias("shape_ok"), *[field(header).alias(name) for header, name in EXPORT_HEADERS.items()])
+    texts = texts.select(*stored, "shape_ok", *[null_if_missing_token(F.col(name)).alias(name) for name in EXPORT_HEADERS.values()])
 
     typed = {}
-    bad_dates = []
-    for header, name in EXPORT_HEADERS.items():
+    dates = []
+    for name in EXPORT_HEADERS.values():
         dtype = ENCOUNTER_SCHEMA[name].dataType.simpleString()
-        text = field(header)
+        text = F.col(name)
         if dtype == "timestamp_ntz":
             value = parse_timestamp(text)
-            bad_dates.append(text.isNotNull() & value.isNull())
+            dates.append(name)
         elif name == "charges":
             value = charge_amount(text)
         elif dtype == "double":
@@ -109,14 +117,11 @@ def parse_intake_lines(lines: DataFrame) -> DataFrame:
             value = text
         typed[name] = value
 
-    shape_ok = F.col("text").rlike(WELL_FORMED_LINE) & (F.size("fields") == F.size("header"))
-    reason = (
-        F.when(~shape_ok, F.lit(FIELD_COUNT))
-        .when(bad_dates[0] | bad_dates[1], F.lit(BAD_DATE))
-    )
-    parsed = data.select(
-        "file_name", "line_no", "line", "received_ts", reason.alias("reason"), *[v.alias(k) for k, v in typed.items()]
-    )
+    given = [F.col(name).isNotNull().alias(f"{name}_given") for name in dates]
+    values = texts.select(*stored, "shape_ok", *given, *[v.alias(k) for k, v in typed.items()])
+    bad_dates = [F.col(f"{name}_given") & F.col(name).isNull() for name in dates]
+    reason = F.when(~F.col("shape_ok"), F.lit(FIELD_COUNT)).when(bad_dates[0] | bad_dates[1], F.lit(BAD_DATE))
+    parsed = values.withColumn("reason", reason)
     keep = F.col("reason").isNull()
     return parsed.select(
         "file_name",

@@ -100,12 +100,16 @@ class IntakeState:
     def _path(self, table: str) -> str:
         return f"{self.dir}/{table}"
 
-    def _write(self, df: DataFrame, table: str, epoch_id: int, partition_by: str | None = None) -> None:
+    def _write(self, df: DataFrame, table: str, epoch_id: int, partition_by: str | None = None) -> DataFrame:
+        """Write one epoch of a table to a new folder; return it as stored."""
         folder = f"{self._path(table)}/epoch-{epoch_id:012d}-{uuid.uuid4().hex[:8]}"
-        writer = df.withColumn("epoch", F.lit(epoch_id).cast("long")).write.mode("errorifexists")
+        df = df.withColumn("epoch", F.lit(epoch_id).cast("long"))
         if partition_by:
-            writer = writer.partitionBy(partition_by)
-        writer.parquet(folder)
+            # Else every task would write a small file for each value. Large values still get several tasks.
+            df.hint("rebalance", partition_by).write.mode("errorifexists").partitionBy(partition_by).parquet(folder)
+        else:
+            df.write.mode("errorifexists").parquet(folder)
+        return self.spark.read.schema(df.schema).parquet(folder)
 
     def _epochs(self, table: str, up_to: int | None = None) -> list[str]:
         """One committed folder per epoch (up to ``up_to``)."""
@@ -142,31 +146,23 @@ class IntakeState:
         return self.spark.read.schema(STAGED_SCHEMA).parquet(*paths)
 
     def process_batch(self, batch: DataFrame, epoch_id: int) -> None:
-        """Stage the batch's lines, then re-derive and write the state of the files it touched."""
-        batch = batch.persist()
+        """Stage the batch's lines, then re-derive and write the state of the files it touched.
+
+        Each step reads what the one before it stored, so nothing has to stay
+        in memory, nor is worked out again when it doesn't fit there.
+        """
+        if batch.isEmpty():
+            return
+        landed = self._write(batch.withColumn("bucket", file_bucket()), "staged", epoch_id, partition_by="bucket")
+        touched = landed.select("file_name", "bucket").distinct().persist()
         try:
-            if batch.isEmpty():
-                return
-            batch = batch.withColumn("bucket", file_bucket())
-            self._write(batch, "staged", epoch_id, partition_by="bucket")
-            touched = batch.select("file_name", "bucket").distinct().persist()
             buckets = [r.bucket for r in touched.select("bucket").distinct().collect()]
             staged = self._read_staged(epoch_id, buckets)
-            lines = (
-                staged.join(touched.select("file_name"), "file_name", "left_semi")
-                .select(*INTAKE_SCHEMA.fieldNames())
-                .persist()
-            )
-            try:
-                parsed = intake.parse_intake_lines(lines).persist()
-                self._write(parsed, "parsed", epoch_id)
-                self._write(intake.intake_file_summary(lines, parsed), "status", epoch_id)
-                parsed.unpersist()
-            finally:
-                lines.unpersist()
-                touched.unpersist()
+            lines = staged.join(touched.select("file_name"), "file_name", "left_semi").select(*INTAKE_SCHEMA.fieldNames())
+            parsed = self._write(intake.parse_intake_lines(lines), "parsed", epoch_id)
+            self._write(intake.intake_file_summary(lines, parsed), "status", epoch_id)
         finally:
-            batch.unpersist()
+            touched.unpersist()
 
     def start(self, source: str, available_now: bool = True, max_files_per_trigger: int | None = None) -> StreamingQuery:
         """Start the intake query over landed lines stored as Parquet under ``source``."""
