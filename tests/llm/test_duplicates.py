@@ -5,6 +5,7 @@ import random
 import re
 from collections import Counter
 from itertools import combinations
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -210,11 +211,8 @@ def test_near_copies_leave_only_their_result(spark, tmp_path):
     """Texts are made up for the test."""
     texts = [(i, " ".join(f"w{(i // 2) * 40 + k}" for k in range(40 + i % 2))) for i in range(40)]
     spark.createDataFrame(texts, "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
-    before = shared_dir(spark)
-    spark.conf.set("spark.checkpoint.dir", f"{tmp_path}/shared")
-    try:
-        found = document_near_copies(spark, str(tmp_path))
-        assert {r.doc_id: r.component_id for r in found.collect()} == {i: i - i % 2 for i in range(40)}
-    finally:
-        spark.conf.set("spark.checkpoint.dir", before)
-    assert {p.parent.parent.name for p in tmp_path.glob("shared/wardlens/llm/*/*/_SUCCESS")} == {"near-copies"}
+    shared = Path(shared_dir(spark).removeprefix("file:"), "wardlens", "llm")
+    before = set(shared.glob("*/*/_SUCCESS"))
+    found = document_near_copies(spark, str(tmp_path))
+    assert {r.doc_id: r.component_id for r in found.collect()} == {i: i - i % 2 for i in range(40)}
+    assert [p.parent.parent.name for p in set(shared.glob("*/*/_SUCCESS")) - before] == ["near-copies"]
