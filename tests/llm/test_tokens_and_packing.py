@@ -11,7 +11,7 @@ from helpers import documents, prose
 
 from wardlens.llm.sentencepiece_table import encode_texts
 from wardlens.llm.sequence_packing import fill_one, pack_sequences
-from wardlens.llm.word_tokens import token_pieces
+from wardlens.llm.word_tokens import WordTokenizer, token_pieces
 
 PIECES = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
 WORDS = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
@@ -48,6 +48,17 @@ def test_pieces_hold_the_ids_of_the_tokenizer(spark, texts):
         assert sum(pieces, []) == library.encode(text or "", add_special_tokens=False).ids + [0]
 
 
+def test_few_words_need_the_whole_tokenizer(monkeypatch):
+    """Its steps before the merge model take several times as long as the model itself. The words are made up for the test."""
+    tokenizer = WordTokenizer(open(WORDS, encoding="utf-8").read())
+    words = ["Éaôn", "thoûre,", "anque", "ONTI###", "ÿŸßŒž.&%", "dogs'", "ŉa"]
+    directly, asked = tokenizer.encode_directly, []
+    expected = [directly(w) for w in words]
+    monkeypatch.setattr(tokenizer, "encode_directly", lambda text: asked.append(text) or directly(text))
+    assert [tokenizer.encode(w) for w in words] == expected
+    assert sorted(asked) == ["###", "'", ",", ".&%"]
+
+
 def test_smallest_document_gives_way_to_two_that_fit_better():
     left = np.zeros(11, np.int64)
     left[[6, 3, 2]] = [1, 1, 2]
