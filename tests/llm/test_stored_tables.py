@@ -2,7 +2,9 @@
 
 import time
 
-from wardlens.llm.tables import stored
+import pyarrow as pa
+
+from wardlens.llm.tables import map_batches, stored
 
 
 def test_a_stored_table_leaves_no_shuffle_files(spark):
@@ -14,3 +16,12 @@ def test_a_stored_table_leaves_no_shuffle_files(spark):
         time.sleep(0.2)
     assert disk.getAllFiles().size() <= held
     assert numbers.count() == 1000
+
+
+def test_batches_are_worked_on_a_few_rows_at_a_time(spark):
+    def size(batch: pa.RecordBatch) -> dict[str, pa.Array]:
+        return {"id": batch.column("id"), "together": pa.array([batch.num_rows] * batch.num_rows)}
+
+    rows = map_batches(spark.range(0, 2500, 1, 1), size, "id long, together long", rows=1000).collect()
+    assert [r.id for r in rows] == list(range(2500))
+    assert {r.together for r in rows} == {1000, 500}
