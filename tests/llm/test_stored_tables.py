@@ -25,3 +25,12 @@ def test_batches_are_worked_on_a_few_rows_at_a_time(spark):
     rows = map_batches(spark.range(0, 2500, 1, 1), size, "id long, together long", rows=1000).collect()
     assert [r.id for r in rows] == list(range(2500))
     assert {r.together for r in rows} == {1000, 500}
+
+
+def test_long_texts_go_to_python_in_small_batches(spark):
+    def size(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array([batch.nbytes])], names=["size"])
+
+    texts = spark.range(0, 4000, 1, 1).selectExpr("repeat('long text ', 1000) as text")
+    assert max(r.size for r in stored(texts.mapInArrow(size, "size long"), "sizes").collect()) < 8 * 2**20
