@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from wardlens.functions.formatting import format_money
 from wardlens.operators import format_measures
@@ -46,3 +48,20 @@ def test_line_breaks_inside_quotes(spark, tmp_path):
 def test_measures_as_text(spark):
     row = format_measures(spark.createDataFrame([(1234.5, 12.345)], "revenue double, share double"), {"revenue": format_money, "share": 1}).first()
     assert (row.revenue, row.share) == ("$1,234.50", "12.3")
+
+
+def test_large_files_are_split_unless_quotes_hold_line_breaks(spark, tmp_path):
+    rows = [f'P{i},"Ear, ""Nose"" {i}"' for i in range(3000)]
+    write(tmp_path, "a.csv", ["patient_id", "department"], *rows)
+    write(tmp_path, "b.csv", ["patient_id", "department"], 'Q1,"Ear\nNose"', *rows)
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "20000")
+    try:
+        table = read_encounters_csv(spark, str(tmp_path))
+        tasks = table.select(F.spark_partition_id().alias("task"), "patient_id", "department").collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    found = Counter((r.patient_id, r.department) for r in tasks)
+    assert found == Counter({("Q1", "Ear\nNose"): 1} | {(f"P{i}", f'Ear, "Nose" {i}'): 2 for i in range(3000)})
+    assert sorted(Counter(r.task for r in tasks).values())[-1] == 3001
+    assert len({r.task for r in tasks}) > 3

@@ -31,15 +31,21 @@ def parse_timestamp(text: Column, formats: Sequence[str] = DATE_FORMATS) -> Colu
     return F.coalesce(timed, *[F.try_to_date(text, fmt).cast("timestamp_ntz") for fmt in formats])
 
 
-def files_by_header(spark: SparkSession, path: str) -> list[list[str]]:
-    """The files under ``path``, those with the same header line together."""
+def files_by_layout(spark: SparkSession, path: str) -> list[tuple[list[str], bool]]:
+    """The files under ``path``, those with the same header line together, and whether each of their lines can be read alone.
+
+    A line break inside quotes leaves an odd number of quotes on its line.
+    Lines of white space count as rows only where a file is read whole.
+    """
     lines = spark.read.text(path).select("value", "_metadata.file_path", "_metadata.file_block_start")
     # The task that reads the start of a file meets its lines in order.
-    lines = lines.withColumn("place", F.monotonically_increasing_id())
-    first = F.min_by("value", "place")
-    headers = lines.where("file_block_start = 0").groupBy("file_path").agg(first.alias("header"))
-    layouts = headers.groupBy("header").agg(F.sort_array(F.collect_list("file_path")).alias("files")).orderBy("header")
-    return [[unquote(f) for f in row.files] for row in layouts.collect()]
+    place = F.when(F.col("file_block_start") == 0, F.monotonically_increasing_id())
+    quotes = F.length("value") - F.length(F.replace("value", F.lit('"'), F.lit("")))
+    alone = (quotes % 2 == 0) & ~F.col("value").rlike(r"^[\x00-\x20]+$")
+    lines = lines.select("file_path", "value", place.alias("place"), alone.alias("alone"))
+    files = lines.groupBy("file_path").agg(F.min_by("value", "place").alias("header"), F.bool_and("alone").alias("alone"))
+    layouts = files.groupBy("header", "alone").agg(F.sort_array(F.collect_list("file_path")).alias("files")).orderBy("header", "alone")
+    return [([unquote(f) for f in row.files], row.alone) for row in layouts.collect()]
 
 
 def read_encounters_csv(
@@ -54,12 +60,14 @@ def read_encounters_csv(
 
     A date that no format fits raises an error when the rows are read, since
     its row would silently leave every report; with ``strict_dates=False`` it
-    becomes null. Quoted fields may hold line breaks, so each file is read in
-    one task; where no field does, ``multi_line=False`` lets large files be split.
+    becomes null. A file with line breaks inside quoted fields is read in one
+    task; large files without any are split. With ``multi_line=False`` all are,
+    and every line break ends a row.
     """
 
-    def encounters(source: str | list[str]) -> DataFrame:
-        raw = spark.read.csv(source, header=True, inferSchema=False, escape='"', multiLine=multi_line, enforceSchema=False)
+    def encounters(source: str | list[str], alone: bool) -> DataFrame:
+        whole = multi_line and not alone
+        raw = spark.read.csv(source, header=True, inferSchema=False, escape='"', multiLine=whole, enforceSchema=False)
         cols = []
         for header, name in EXPORT_HEADERS.items():
             dtype = ENCOUNTER_SCHEMA[name].dataType.simpleString()
@@ -76,7 +84,7 @@ def read_encounters_csv(
             cols.append(value.alias(name))
         return raw.select(*cols)
 
-    return reduce(DataFrame.unionAll, map(encounters, files_by_header(spark, path) or [path]))
+    return reduce(DataFrame.unionAll, [encounters(*layout) for layout in files_by_layout(spark, path) or [(path, False)]])
 
 
 def load_encounter_exports(spark: SparkSession, path: str) -> DataFrame:
