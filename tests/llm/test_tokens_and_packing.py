@@ -59,6 +59,17 @@ def test_few_words_need_the_whole_tokenizer(monkeypatch):
     assert sorted(asked) == ["###", "'", ",", ".&%"]
 
 
+def test_new_words_of_many_texts_are_encoded_in_one_call(monkeypatch):
+    """A call for each word takes longer than encoding it."""
+    tokenizer = WordTokenizer(open(WORDS, encoding="utf-8").read())
+    made_up = [prose(seed, 200) for seed in range(20)] + ["", "Éaôn thoûre,"]
+    calls, learn = [], tokenizer.learn_letters
+    monkeypatch.setattr(tokenizer, "learn_letters", lambda words: calls.append(words) or learn(words))
+    for _ in range(2):
+        assert list(tokenizer.encode_all(made_up)) == [tokenizer.encode_directly(t) for t in made_up]
+    assert len(calls) == 1 and len(calls[0]) == len(set(calls[0])) > 1
+
+
 def test_smallest_document_gives_way_to_two_that_fit_better():
     left = np.zeros(11, np.int64)
     left[[6, 3, 2]] = [1, 1, 2]
