@@ -167,6 +167,13 @@ def test_probabilities_sum_to_one(spark):
         assert abs(total - 1) < 1e-9 and least > 0
 
 
+def test_each_length_of_grams_has_a_plan_of_its_own(spark):
+    """One plan for all takes much of the driver's memory."""
+    counts = count_grams(documents(spark, [prose(i, 60) for i in range(20)]))
+    chances = Model(counts).chances(counts)
+    assert chances._jdf.queryExecution().optimizedPlan().toString().count("Join ") <= 3
+
+
 def test_rare_grams_cost_the_same_as_common_ones(spark, monkeypatch):
     table = documents(spark, [prose(i, 50) for i in range(30)] * 2)
     trusted = table.select("doc_id")
